@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _EPS = 1e-15
 _TINY = 1e-300
@@ -59,7 +60,7 @@ def chi2_survival(statistic: float, dof: float) -> float | None:
     return _upper_fraction(a, x)
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def chi2_survival_udf(statistic: pd.Series, dof: pd.Series) -> pd.Series:
     """Vectorised chi-squared upper tail for a column of statistics."""
     out = [chi2_survival(s, d) if pd.notna(s) and pd.notna(d) else None

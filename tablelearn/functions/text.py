@@ -13,6 +13,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablelearn.functions.checks import col_of
 
@@ -39,7 +40,7 @@ def clean_list(items) -> list[str] | None:
     return list(seen)
 
 
-@F.pandas_udf("array<string>")
+@F.pandas_udf(T.ArrayType(T.StringType()))
 def clean_item_lists(lists: pd.Series) -> pd.Series:
     return pd.Series([clean_list(x) for x in lists])
 

@@ -197,3 +197,20 @@ def pipe_first_line(spark: SparkSession, data_dir: str) -> DataFrame:
 PIPE_FIRST_LINE_SQL = """
 SELECT path, regexp_replace(arg_min(line, line_no), '\r$', '') AS first_line FROM raw_lines GROUP BY path
 """
+
+
+PARSE_LIBSVM_SQL = f"""
+WITH s AS (SELECT line_id, regexp_split_to_array({_STRIP}, '[ \t]+') AS tok FROM raw_lines
+           WHERE starts_with(path, 'ml/libsvm/')),
+p AS (SELECT line_id, tok[1] AS lab, tok[2:] AS pairs FROM s),
+q AS (SELECT line_id, lab, pairs,
+             list_transform(pairs, lambda x: TRY_CAST(split_part(x, ':', 1) AS INTEGER)) AS idx,
+             list_transform(pairs, lambda x: TRY_CAST(split_part(x, ':', 2) AS DOUBLE)) AS vals
+      FROM p WHERE regexp_full_match(lab, '{_DEC}')
+        AND coalesce(list_bool_and(list_transform(pairs, lambda x: regexp_full_match(x, '0*[1-9][0-9]*:{_DEC}'))), true)),
+g AS (SELECT * FROM q
+      WHERE coalesce(list_bool_and(list_transform(idx, lambda i: i IS NOT NULL)), true)
+        AND (len(idx) <= 1 OR list_bool_and(list_transform(range(2, len(idx) + 1), lambda k: idx[k] > idx[k - 1]))))
+SELECT line_id, CAST(lab AS DOUBLE) AS label, list_transform(idx, lambda i: i - 1) AS indices, vals AS "values",
+       CAST(coalesce((SELECT max(list_max(idx)) FROM g), 0) AS INTEGER) AS width FROM g
+"""

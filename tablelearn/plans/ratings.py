@@ -327,6 +327,17 @@ def take_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return drawn.select("draw", *RATING_COLS)
 
 
+TAKE_SAMPLE_SQL = f"""
+WITH k AS (SELECT *, {_row_key_sql()} AS row_key FROM ratings),
+h AS (SELECT *, {_uniform_sql('row_key', TAKE_SEED + 1)} AS h FROM k),
+num AS (SELECT *, row_number() OVER (ORDER BY h, row_key) - 1 AS row_no FROM h),
+n AS (SELECT count(*) AS n FROM ratings),
+d AS (SELECT CAST(i AS INTEGER) AS draw, CAST(floor({_uniform_sql('i::VARCHAR', TAKE_SEED)} * n.n) AS BIGINT) AS row_no
+      FROM range(1000) t(i), n)
+SELECT draw, user_id, item_id, rating, rated_at, loaded_at FROM d JOIN num USING (row_no)
+"""
+
+
 def ratings_with_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inner join of rating rows with catalogue title and genre."""
     cat = catalogue(spark, data_dir).select("item_id", "title", "genre")
