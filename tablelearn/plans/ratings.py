@@ -354,7 +354,7 @@ FROM ratings r JOIN item_catalog c ON r.item_id = c.item_id
 
 def cogroup_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item on either side: its non-null rating values (sorted) and its titles."""
-    r = ratings(spark, data_dir).where(F.col("rating").isNotNull())
+    r = ratings(spark, data_dir).select("item_id", "rating")
     return cogroup(r, catalogue(spark, data_dir), "item_id", "rating", "title", "ratings", "titles")
 
 

@@ -49,11 +49,20 @@ def test_combine_by_key_independent_of_partitioning(spark):
         assert math.isclose(var, want.loc[k, "<lambda_0>"], abs_tol=1e-9)
 
 
+def test_combine_by_key_scalar_steps_match_vectorised(spark):
+    scalar = keyed.MergeableAggregate(keyed.SPREAD.state_schema, keyed.SPREAD.output_schema,
+                                      keyed.SPREAD.create, keyed.SPREAD.merge, keyed.SPREAD.finish)
+    df = spark.createDataFrame([(i % 4, float(i * i % 17)) for i in range(300)], "k int, v double").repartition(5)
+    a = sorted(tuple(round(x, 9) for x in r) for r in keyed.combine_by_key(df, ["k"], "v", scalar).collect())
+    b = sorted(tuple(round(x, 9) for x in r) for r in keyed.combine_by_key(df, ["k"], "v", keyed.SPREAD).collect())
+    assert a == b
+
+
 def test_cogroup_missing_sides_are_empty(spark):
-    a = spark.createDataFrame([(1, 1.0), (1, 2.0), (2, 3.0)], "k int, v double")
+    a = spark.createDataFrame([(1, 1.0), (1, 2.0), (2, 3.0), (4, None)], "k int, v double")
     b = spark.createDataFrame([(2, "x"), (3, "y")], "k int, t string")
     out = {r["k"]: (r["vs"], r["ts"]) for r in keyed.cogroup(a, b, "k", "v", "t", "vs", "ts").collect()}
-    assert out == {1: ([1.0, 2.0], []), 2: ([3.0], ["x"]), 3: ([], ["y"])}
+    assert out == {1: ([1.0, 2.0], []), 2: ([3.0], ["x"]), 3: ([], ["y"]), 4: ([], [])}
 
 
 def test_index_by_key_many_buckets(spark):
