@@ -148,3 +148,24 @@ def magnitude(c) -> Column:
 def squared_distance(a, b) -> Column:
     return F.aggregate(F.zip_with(col_of(a), col_of(b), lambda x, y: (x - y) * (x - y)), F.lit(0.0),
                        lambda acc, x: acc + x)
+
+
+def tabulate(width: int, fn) -> Column:
+    """A vector whose element k is ``fn(k)`` for a Column index k (0-based)."""
+    return F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda k: fn(k).cast("double"))
+
+
+def uniform_vector(width: int, key, seed: int) -> Column:
+    """``width`` keyed uniform draws in (0, 1), fixed by the row key and seed."""
+    from tablelearn.functions.keyed_random import uniform
+
+    k = col_of(key).cast("string")
+    return F.transform(F.sequence(F.lit(0), F.lit(width - 1)),
+                       lambda j: uniform(F.concat_ws(":", k, j.cast("string")), seed))
+
+
+def expand_to(c, high) -> Column:
+    """The integers c, c + 1, ..., high, or an empty array when c > high (for explode)."""
+    x = col_of(c)
+    hi = high if isinstance(high, Column) else F.lit(high)
+    return F.when(x <= hi, F.sequence(x, hi)).otherwise(F.array().cast("array<int>"))

@@ -1,0 +1,27 @@
+"""Set operations with SQL null semantics made explicit."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+
+
+def union_all(*frames: DataFrame) -> DataFrame:
+    """Concatenation by column name; repeats kept."""
+    return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def intersection(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Rows present on both sides, each once."""
+    return a.intersect(b)
+
+
+def subtract(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Rows of ``a`` with no equal row in ``b`` (nulls equal); surviving repeats are kept."""
+    cond = reduce(lambda x, y: x & y, [a[c].eqNullSafe(b[c]) for c in a.columns])
+    return a.join(b, cond, "left_anti")
+
+
+def distinct_rows(a: DataFrame) -> DataFrame:
+    return a.distinct()

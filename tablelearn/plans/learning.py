@@ -28,7 +28,9 @@ from tablelearn.functions.text import tokens
 from tablelearn.operators.learning import (
     LinearWeights, dense_vectors, gradient_descent_least_squares, sparse_vectors,
 )
+from tablelearn.operators import metrics
 from tablelearn.operators.sampling import split_column
+from tablelearn.operators.sgd import HINGE, LOGISTIC, sgd_fit, sparse_margin
 from tablelearn.plans.ratings import merge_current, ratings
 from tablelearn.plans.statistics import embedding_width, valid_embeddings
 from tablelearn.plans.vectors import WIDTH, valid_vectors
@@ -96,6 +98,38 @@ def sparse_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sparse_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct valid sparse examples as 0-based index and value arrays."""
+    sp = read_table(spark, data_dir, "sparse_points").where(
+        F.col("label").isin(0.0, 1.0)
+        & (F.size("indices") == F.size("values"))
+        & strictly_ascending("indices")
+        & F.forall("indices", lambda i: (i >= 1) & (i <= SPARSE_WIDTH))
+        & finite_vector("values")
+    ).dropDuplicates(["point_id"])
+    return sp.select("point_id", "label", F.transform("indices", lambda i: i - 1).alias("idx"), "values")
+
+
+def logistic_sgd_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic regression by mini-batch gradient descent (100 steps, step 1, half the rows per step)."""
+    train, test = _split(sparse_arrays(spark, data_dir), "point_id", 0.6)
+    w, _ = sgd_fit(train, "point_id", "idx", "values", "label", SPARSE_WIDTH, LOGISTIC,
+                   iterations=100, step=1.0, fraction=0.5, reg=0.0)
+    margin = sparse_margin("idx", "values", w)
+    return test.select("point_id", "label", F.when(1.0 / (1.0 + F.exp(-margin)) > 0.5, 1.0).otherwise(0.0)
+                       .alias("prediction"))
+
+
+def svm_sgd_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear SVM by subgradient descent (100 steps, step 1, L2 0.01, full batches), with margins."""
+    train, test = _split(sparse_arrays(spark, data_dir), "point_id", 0.6)
+    w, _ = sgd_fit(train, "point_id", "idx", "values", "label", SPARSE_WIDTH, HINGE,
+                   iterations=100, step=1.0, fraction=1.0, reg=0.01)
+    margin = sparse_margin("idx", "values", w)
+    return test.select("point_id", "label", F.when(margin > 0, 1.0).otherwise(0.0).alias("prediction"),
+                       margin.alias("margin"))
+
+
 def fit_logistic(spark, data_dir):
     train, test = _split(sparse_examples(spark, data_dir), "point_id", 0.6)
     model = LogisticRegression(family="binomial", fitIntercept=False, regParam=0.0, maxIter=100,
@@ -494,3 +528,72 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     sparse.unpersist()
     pairs.unpersist()
     return spark.createDataFrame(results, "model string, rows_scored bigint, mismatches bigint")
+
+
+# ------------------------------------------------------------ job reports
+
+def _saved_and_reloaded(model, loader, path: str, rows: DataFrame, key: list[str]) -> bool:
+    """Save ``model`` to ``path``, load it back and check it scores ``rows`` identically."""
+    model.write().overwrite().save(path)
+    _, mismatches = _mismatches(model.transform(rows), loader.load(path).transform(rows), key)
+    return mismatches == 0
+
+
+def logistic_regression_report(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+    """Test micro precision; model saved to ``out_dir/model`` and reloaded with equal predictions."""
+    model, test = fit_logistic(spark, data_dir)
+    scored = model.transform(test)
+    return {"precision": metrics.micro_precision(scored),
+            "reloaded_equal": _saved_and_reloaded(model, LogisticRegressionModel, f"{out_dir}/model", test,
+                                                  ["point_id"])}
+
+
+def svm_report(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+    """Test accuracy (reported as accuracy); model saved and reloaded."""
+    scored = svm_job(spark, data_dir)
+    model, test = fit_svm(spark, data_dir)
+    return {"accuracy": metrics.accuracy(scored),
+            "reloaded_equal": _saved_and_reloaded(model, LinearSVCModel, f"{out_dir}/model", test, ["point_id"])}
+
+
+def naive_bayes_report(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+    model, test = fit_naive_bayes(spark, data_dir)
+    scored = model.transform(test)
+    return {"accuracy": metrics.accuracy(scored, label="category"),
+            "reloaded_equal": _saved_and_reloaded(model, NaiveBayesModel, f"{out_dir}/model", test, ["doc_id"])}
+
+
+def decision_tree_report(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+    """Test error rate, the readable tree written as text, model saved and reloaded."""
+    model, test = fit_tree(spark, data_dir)
+    scored = model.transform(test)
+    spark.createDataFrame([(line,) for line in model.toDebugString.splitlines()], "line string") \
+        .coalesce(1).write.mode("overwrite").text(f"{out_dir}/tree")
+    return {"error_rate": metrics.error_rate(scored), "depth": model.depth,
+            "reloaded_equal": _saved_and_reloaded(model, DecisionTreeClassificationModel, f"{out_dir}/model", test,
+                                                  ["point_id"])}
+
+
+def isotonic_report(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+    """Test mean squared error against the label; model saved and reloaded."""
+    train, test = _split(weighted_points(spark, data_dir), "point_id", 0.6)
+    model = fit_isotonic(train)
+    scored = model.transform(test)
+    return {"mse": metrics.mse(scored),
+            "reloaded_equal": _saved_and_reloaded(model, IsotonicRegressionModel, f"{out_dir}/model", test,
+                                                  ["point_id"])}
+
+
+def als_report(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+    """Training mean squared error; model saved and reloaded with equal predictions."""
+    pairs = current_pairs(spark, data_dir).persist()
+    model = fit_als(pairs, "user_id", "item_id", "rating")
+    report = {"mse": metrics.mse(model.transform(pairs), label="rating"),
+              "reloaded_equal": _saved_and_reloaded(model, ALSModel, f"{out_dir}/model", pairs,
+                                                    ["user_id", "item_id"])}
+    pairs.unpersist()
+    return report
+
+
+def als_holdout_report(spark: SparkSession, data_dir: str) -> dict:
+    return {"mse": metrics.mse(als_holdout_evaluation(spark, data_dir), label="rating")}

@@ -461,36 +461,23 @@ SELECT count(*) AS n, avg((p - rating) * (p - rating)) AS mse, sqrt(avg((p - rat
 """
 
 
-EXACT_BELOW = 200
-
-
 def approx_distinct_raters_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item, the number of distinct users with a valid rating.
 
-    A HyperLogLog++ sketch (1% relative error) estimates every item; items
-    whose estimate is small are counted exactly from distinct pairs, so small
-    counts are exact while large items never ship their user lists.
+    Counted exactly with a two-phase distinct aggregate: (item, user) pairs
+    are de-duplicated map-side and shuffled by pair, so a hot item's users
+    spread over every partition.  Spark's HyperLogLog++ keeps a dense sketch
+    of about 12 KB per item and partition, which costs more than the pairs
+    when most items are small, and it is not exact for small counts.
     """
     v = valid_ratings(spark, data_dir).select("item_id", "user_id")
-    est = v.groupBy("item_id").agg(F.approx_count_distinct("user_id", 0.01).alias("_est"))
-    small = est.where(F.col("_est") <= EXACT_BELOW).select("item_id")
-    exact = (
-        v.join(broadcast_if_small(small), "item_id", "left_semi")
-        .distinct()
-        .groupBy("item_id")
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return est.join(exact, "item_id", "left").select(
-        "item_id", F.coalesce("_exact", "_est").cast("bigint").alias("raters")
-    )
+    return v.groupBy("item_id").agg(F.countDistinct("user_id").alias("raters"))
 
 
-EXACT_DISTINCT_RATERS_BY_ITEM_SQL = """
+APPROX_DISTINCT_RATERS_BY_ITEM_SQL = """
 SELECT item_id, count(DISTINCT user_id) AS raters FROM ratings
 WHERE rating IS NOT NULL AND rating BETWEEN 1 AND 5 GROUP BY item_id
 """
-
-
 def approx_rating_percentiles_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per normalised genre, approximate median and 90th percentile of valid ratings.
 
