@@ -52,10 +52,17 @@ def index_by_buckets(df: DataFrame, bucket: str, order_cols, index_col: str) ->
     )
 
 
+MAX_BUCKETS = 100_000
+
+
 def range_bucket(df: DataFrame, key: str, rows_per_bucket: int = 1_000_000) -> DataFrame:
-    """Add ``_bucket``: contiguous ranges of ``key`` holding about ``rows_per_bucket`` rows."""
+    """Add ``_bucket``: contiguous ranges of ``key`` holding about ``rows_per_bucket`` rows.
+
+    At most 100,000 buckets, so the quantile sketch and the offset table stay
+    small however large the table grows.
+    """
     n = df.count()
-    buckets = max(1, math.ceil(n / rows_per_bucket))
+    buckets = min(MAX_BUCKETS, max(1, math.ceil(n / rows_per_bucket)))
     if buckets == 1:
         return df.withColumn("_bucket", F.lit(0.0))
     probs = [i / buckets for i in range(1, buckets)]

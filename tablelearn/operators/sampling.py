@@ -31,13 +31,61 @@ def row_key(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int, key: str | None = None) -> DataFrame:
-    """Keep each row independently with probability ``fraction``."""
+    """Keep each row independently with probability ``fraction``.
+
+    ``key`` names a column (or a stored-row identity) that is unique per row;
+    without one, copies of identical rows are numbered first.
+    """
     if key is not None:
         return df.where(uniform(F.col(key), seed) < fraction)
     keyed = row_key(df)
     return keyed.where(uniform(F.col("_row_key"), seed) < fraction).drop("_row_key")
 
 
+def stored_row_key(file_col: str = "_file", row_col: str = "_row") -> "F.Column":
+    """'<file name>:<row index>': the identity of a stored row."""
+    return F.concat_ws(":", F.col(file_col), F.col(row_col).cast("string"))
+
+
+def draw_positions(total: int, n: int, seed: int) -> list[int]:
+    """Row numbers floor(u(d) * total) of draws d = 0..n-1 (keyed, as ``uniform``)."""
+    import hashlib
+
+    out = []
+    for d in range(n):
+        digest = hashlib.md5(f"{seed}:{d}".encode()).hexdigest()
+        out.append(int((int(digest[:8], 16) + 0.5) / 4294967296.0 * total))
+    return out
+
+
+def take_from_files(df: DataFrame, n: int, seed: int, draw_col: str = "draw",
+                    file_col: str = "_file", row_col: str = "_row") -> DataFrame:
+    """Exactly ``n`` uniform draws with replacement from a table read with row positions.
+
+    Stored rows are numbered by file (in name order) and row index, using one
+    small per-file count; each draw's number maps to a (file, row) pair on the
+    driver, and one broadcast join of the n draws fetches the rows.
+    """
+    import bisect
+
+    spark = df.sparkSession
+    counts = sorted((r[0], r[1]) for r in df.groupBy(file_col).count().collect())
+    total = sum(c for _, c in counts)
+    if total == 0 or n <= 0:
+        return df.limit(0).withColumn(draw_col, F.lit(None).cast("int"))
+    starts, acc = [], 0
+    for _, c in counts:
+        starts.append(acc)
+        acc += c
+    picks = []
+    for d, g in enumerate(draw_positions(total, n, seed)):
+        f = bisect.bisect_right(starts, g) - 1
+        picks.append((d, counts[f][0], g - starts[f]))
+    draws = spark.createDataFrame(picks, f"{draw_col} int, {file_col} string, {row_col} long")
+    draws = F.broadcast(draws) if n <= 2_000_000 else draws
+    return df.join(draws, [file_col, row_col])
+
+
 def split_column(key, weights: Sequence[float], seed: int) -> "F.Column":
     """The 0-based part index of a weighted seeded split, from a keyed draw."""
     total = float(sum(weights))

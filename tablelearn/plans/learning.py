@@ -450,7 +450,8 @@ def als_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Factorisation trained on 80% of current pairs, scored on the rest (unknown ids dropped)."""
     pairs = current_pairs(spark, data_dir)
     tagged = pairs.withColumn("_part", split_column(
-        F.concat_ws(":", F.col("user_id").cast("string"), F.col("item_id").cast("string")), [0.8, 0.2], SPLIT_SEED))
+        F.concat_ws(":", F.col("user_id").cast("string"), F.col("item_id").cast("string")), [0.8, 0.2], SPLIT_SEED)
+    ).persist()
     train = tagged.where("_part = 0").drop("_part").persist()
     test = tagged.where("_part = 1").drop("_part")
     model = fit_als(train, "user_id", "item_id", "rating")

@@ -102,12 +102,18 @@ def normalize_basket_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RANGE_START, RANGE_STEP, RANGE_SLICES = 1, 1, 3
+ROWS_PER_SLICE = 50_000_000
 
 
 def range_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One integer per ratings row: start, start + step, ... spread over the slices."""
+    """One integer per ratings row: start, start + step, ... spread over the slices.
+
+    At least three slices; large ranges get one more slice per 50 million
+    values, which changes only the layout, never the rows.
+    """
     c = read_table(spark, data_dir, "ratings").count()
-    return generate.integer_range(spark, RANGE_START, RANGE_STEP, c, RANGE_SLICES)
+    slices = max(RANGE_SLICES, c // ROWS_PER_SLICE + 1)
+    return generate.integer_range(spark, RANGE_START, RANGE_STEP, c, slices)
 
 
 RANGE_TABLE_SQL = f"SELECT {RANGE_START} + k * {RANGE_STEP} AS id FROM range((SELECT count(*) FROM ratings)) t(k)"

@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.checks import strip_space, valid_rating
-from tablelearn.functions.timeparts import utc_day_number, utc_micros, utc_month
+from tablelearn.functions.timeparts import utc_hour_number, utc_micros, utc_month
 from tablelearn.operators.joins import broadcast_if_small
 from tablelearn.operators.keyed import (
     SPREAD, cogroup, combine_by_key, group_values, latest_per_key, two_level_aggregate,
 )
 from tablelearn.operators.rows import pair_with_previous, positions_by_sort, top_k
-from tablelearn.operators.sampling import bernoulli_sample, take_with_replacement
-from tablelearn.sources.tables import read_table
+from tablelearn.operators.sampling import bernoulli_sample, stored_row_key, take_from_files
+from tablelearn.sources.tables import read_table, read_table_with_position
 
 RATING_COLS = ["user_id", "item_id", "rating", "rated_at", "loaded_at"]
 SAMPLE_SEED = 0
@@ -152,7 +152,7 @@ def consecutive_rating_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid rating with the same user's previous valid rating in time."""
     order = ["rated_at", "loaded_at", "item_id", "rating"]
     paired = pair_with_previous(
-        valid_ratings(spark, data_dir), ["user_id"], order, utc_day_number("rated_at"),
+        valid_ratings(spark, data_dir), ["user_id"], order, utc_hour_number("rated_at"),
         ["item_id", "rating"],
     )
     return paired.where(F.col("seq") > 1).select(
@@ -299,23 +299,29 @@ FROM ratings WHERE rating IS NOT NULL AND rating BETWEEN 1 AND 5
 """
 
 
-def _row_key_sql() -> str:
-    return ("concat_ws(':', user_id::VARCHAR, item_id::VARCHAR, coalesce(rating::VARCHAR, 'null'), "
-            "epoch_us(rated_at)::VARCHAR, epoch_us(loaded_at)::VARCHAR, "
-            "(row_number() OVER (PARTITION BY user_id, item_id, rating, rated_at, loaded_at))::VARCHAR)")
-
-
 def _uniform_sql(key: str, seed: int) -> str:
     return f"((('0x' || substr(md5('{seed}:' || {key}), 1, 8))::UBIGINT + 0.5) / 4294967296.0)"
 
 
+def positioned_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating rows with the identity of each stored row (file name, row index)."""
+    return read_table_with_position(spark, data_dir, "ratings").select(*RATING_COLS, "_file", "_row")
+
+
 def sample_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A seeded Bernoulli sample of about 10% of rating rows, copies drawn independently."""
-    return bernoulli_sample(ratings(spark, data_dir), 0.1, SAMPLE_SEED)
+    """A seeded Bernoulli sample of about 10% of rating rows, copies drawn independently.
+
+    Each stored row is drawn by a keyed uniform of its file and row index, so
+    the sample is one filtered scan with no shuffle, and re-runs give the same
+    rows under any partitioning.
+    """
+    rows = positioned_ratings(spark, data_dir).withColumn("_key", stored_row_key())
+    return bernoulli_sample(rows, 0.1, SAMPLE_SEED, key="_key").select(*RATING_COLS)
 
 
+# The reference SQL numbers rows in stored order, as a single-file table scan keeps it.
 SAMPLE_RATINGS_SQL = f"""
-WITH k AS (SELECT *, {_row_key_sql()} AS row_key FROM ratings)
+WITH k AS (SELECT *, 'ratings.parquet:' || (row_number() OVER () - 1)::VARCHAR AS row_key FROM ratings)
 SELECT user_id, item_id, rating, rated_at, loaded_at FROM k
 WHERE {_uniform_sql('row_key', SAMPLE_SEED)} < 0.1
 """
@@ -323,14 +329,12 @@ WHERE {_uniform_sql('row_key', SAMPLE_SEED)} < 0.1
 
 def take_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly 1000 uniform draws of rating rows, with replacement."""
-    drawn = take_with_replacement(ratings(spark, data_dir), 1000, TAKE_SEED, "draw")
+    drawn = take_from_files(positioned_ratings(spark, data_dir), 1000, TAKE_SEED, "draw")
     return drawn.select("draw", *RATING_COLS)
 
 
 TAKE_SAMPLE_SQL = f"""
-WITH k AS (SELECT *, {_row_key_sql()} AS row_key FROM ratings),
-h AS (SELECT *, {_uniform_sql('row_key', TAKE_SEED + 1)} AS h FROM k),
-num AS (SELECT *, row_number() OVER (ORDER BY h, row_key) - 1 AS row_no FROM h),
+WITH num AS (SELECT *, row_number() OVER () - 1 AS row_no FROM ratings),
 n AS (SELECT count(*) AS n FROM ratings),
 d AS (SELECT CAST(i AS INTEGER) AS draw, CAST(floor({_uniform_sql('i::VARCHAR', TAKE_SEED)} * n.n) AS BIGINT) AS row_no
       FROM range(1000) t(i), n)

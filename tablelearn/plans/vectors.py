@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.functions import vectors as V
 from tablelearn.functions.checks import finite_vector
-from tablelearn.functions.timeparts import utc_day_number
+from tablelearn.functions.timeparts import utc_hour_number
 from tablelearn.operators.rows import pair_with_previous
 from tablelearn.sources.tables import read_table
 
@@ -197,11 +197,11 @@ SELECT vec_id, list_transform(features, lambda x: CAST(sign(x) AS DOUBLE)) AS si
 def batch_vector_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Within each load batch, each vector minus the previous one in time.
 
-    Batches are few and large, so rows are windowed per (batch, UTC day of
-    observed_at) and the day borders are stitched with a per-day summary.
+    Batches are few and large, so rows are windowed per (batch, UTC hour of
+    observed_at) and the hour borders are stitched with a per-hour summary.
     """
     v = valid_vectors(spark, data_dir)
-    paired = pair_with_previous(v, ["batch"], ["observed_at", "vec_id"], utc_day_number("observed_at"),
+    paired = pair_with_previous(v, ["batch"], ["observed_at", "vec_id"], utc_hour_number("observed_at"),
                                 ["vec_id", "features"])
     return paired.where(F.col("seq") > 1).select(
         "batch", "vec_id", "prev_vec_id",
@@ -218,20 +218,27 @@ FROM p WHERE prev_vec_id IS NOT NULL
 """
 
 
+INLINE_CENTROIDS = 1_000
+
+
 def vector_batch_centroid_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance from every valid vector to every non-empty batch's centroid.
 
-    Centroids are one mean vector per batch; their count is checked before
-    they are inlined into the scan as a literal array, so the pairing is a
-    map-side expansion of each vector with no join.
+    Centroids are one mean vector per batch.  Up to 1,000 of them are inlined
+    into the scan as a literal array, so the pairing is a map-side expansion
+    with no join; more are broadcast to a nested-loop pairing.  The output is
+    every pair by definition, so it grows as vectors times batches.
     """
     v = valid_vectors(spark, data_dir)
     sums = v.groupBy("batch").agg(
         F.count(F.lit(1)).alias("n"),
         *[F.sum(F.col("features")[k]).alias(f"s{k}") for k in range(WIDTH)],
     )
-    if sums.count() > 100_000:
-        raise ValueError("too many batches to pair with every vector")
+    centroid_cols = [(F.col(f"s{k}") / F.col("n")).alias(f"c{k}") for k in range(WIDTH)]
+    if sums.count() > INLINE_CENTROIDS:
+        centres = sums.select("batch", F.array(*centroid_cols).alias("c"))
+        pairs = v.select("vec_id", "features").crossJoin(F.broadcast(centres))
+        return pairs.select("vec_id", "batch", F.sqrt(V.squared_distance("features", "c")).alias("distance"))
     rows = sums.collect()
     centroids = F.array(*[
         F.struct(F.lit(r["batch"]).alias("batch"),

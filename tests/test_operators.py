@@ -245,3 +245,18 @@ def test_pipe_keeps_first_line_per_bucket(spark):
         "path string, line_no int, line string")
     got = {r["path"]: r["first_line"] for r in first_lines(df, "path", "line_no", "line").collect()}
     assert got == {"a": "first", "b": "", "c": " pad "}
+
+
+def test_take_from_files_uses_stored_positions(spark, tmp_path):
+    from tablelearn.sources.tables import read_table_with_position
+    from tablelearn.operators.sampling import take_from_files
+
+    path = str(tmp_path / "t")
+    spark.createDataFrame([(i % 7,) for i in range(500)], "x int").repartition(4).write.parquet(f"{path}.parquet")
+    rows = read_table_with_position(spark, str(tmp_path), "t")
+    a = take_from_files(rows, 300, 5).select("draw", "x", "_file", "_row").collect()
+    b = take_from_files(rows.repartition(9), 300, 5).select("draw", "x", "_file", "_row").collect()
+    assert sorted(a) == sorted(b)
+    assert sorted(r["draw"] for r in a) == list(range(300))
+    stored = {(r["_file"], r["_row"]): r["x"] for r in rows.collect()}
+    assert all(stored[(r["_file"], r["_row"])] == r["x"] for r in a)
