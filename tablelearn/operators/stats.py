@@ -162,22 +162,35 @@ def cosine_from_gram(g: np.ndarray) -> np.ndarray:
     return cos
 
 
-def dimsum_similarities(df: DataFrame, key: str, vector: str, d: int, threshold: float, seed: int = 7) -> DataFrame:
+Z_99 = 2.5758293035489
+
+
+def dimsum_similarities(df: DataFrame, key: str, vector: str, d: int, threshold: float, seed: int = 7,
+                        tolerance: float = 0.2, z: float = Z_99) -> DataFrame:
     """Sampled column cosine similarities (DIMSUM, Zadeh and Carlsson).
 
-    With gamma = 10 ln(d) / threshold, a cell of column k is kept with
-    probability min(1, sqrt(gamma) / |c_k|) and scaled by 1 / min(sqrt(gamma),
-    |c_k|); pair products of kept cells are summed.  Draws are keyed by
-    (key, column), so the estimate does not depend on partitioning.
-    Threshold 0 gives the exact values.
+    Columns are first scaled by their largest magnitude, which leaves every
+    cosine unchanged and puts entries in [-1, 1] as the method assumes.  With
+    gamma = max(10 ln(d) / threshold, (z / tolerance)^2), a cell of column k is
+    kept with probability min(1, sqrt(gamma) / |c_k|) and scaled by
+    1 / min(sqrt(gamma), |c_k|); pair products of kept cells are summed.  The
+    variance of each estimate is then at most 1 / gamma, so estimates lie
+    within ``tolerance`` with the confidence of ``z`` (99% by default).  Draws
+    are keyed by (key, column), so the estimate does not depend on
+    partitioning.  Threshold 0 gives the exact values.
     """
-    norms_row = df.agg(*[F.sqrt(F.sum(F.col(vector)[k] * F.col(vector)[k])).alias(f"n{k}") for k in range(d)]).collect()[0]
-    norms = np.array([norms_row[f"n{k}"] or 0.0 for k in range(d)])
+    col = F.col(vector)
+    row = df.agg(*[F.max(F.abs(col[k])).alias(f"m{k}") for k in range(d)],
+                 *[F.sqrt(F.sum(col[k] * col[k])).alias(f"n{k}") for k in range(d)]).collect()[0]
+    scale = np.array([row[f"m{k}"] or 0.0 for k in range(d)])
+    scale = np.where(scale > 0, scale, 1.0)
+    norms = np.array([row[f"n{k}"] or 0.0 for k in range(d)]) / scale
     if threshold <= 0:
         p = np.ones(d)
         q = norms.copy()
     else:
-        sg = math.sqrt(10.0 * math.log(d) / threshold)
+        gamma = max(10.0 * math.log(d) / threshold, (z / tolerance) ** 2)
+        sg = math.sqrt(gamma)
         with np.errstate(divide="ignore"):
             p = np.minimum(1.0, np.where(norms > 0, sg / norms, 1.0))
         q = np.minimum(sg, norms)
@@ -188,7 +201,7 @@ def dimsum_similarities(df: DataFrame, key: str, vector: str, d: int, threshold:
         for pdf in batches:
             if pdf.empty:
                 continue
-            x = np.vstack(pdf["_v"].to_numpy()).astype("float64")
+            x = np.vstack(pdf["_v"].to_numpy()).astype("float64") / scale
             u = np.vstack(pdf["_u"].to_numpy()).astype("float64")
             y = np.where(u < p, x / q_safe, 0.0)
             total += y.T @ y

@@ -215,6 +215,18 @@ def test_dimsum_threshold_zero_is_exact(spark):
         assert math.isclose(v, g[i, j] / math.sqrt(g[i, i] * g[j, j]), abs_tol=1e-9)
 
 
+def test_dimsum_accuracy_on_scaled_columns(spark):
+    rng = np.random.default_rng(8)
+    base = rng.normal(size=(20000, 1))
+    x = np.hstack([base * 50 + rng.normal(size=(20000, 1)) * 20, base * 3 + rng.normal(size=(20000, 1)),
+                   rng.normal(size=(20000, 1)) * 1000])
+    df = spark.createDataFrame([(i, [float(v) for v in row]) for i, row in enumerate(x)], "k long, f array<double>")
+    est = {(r["i"], r["j"]): r["cosine"] for r in stats.dimsum_similarities(df, "k", "f", 3, 0.5).collect()}
+    g = x.T @ x
+    exact = g[0, 1] / math.sqrt(g[0, 0] * g[1, 1])
+    assert exact > 0.5 and abs(est[(0, 1)] - exact) <= 0.2
+
+
 def test_least_squares_rank_deficient(spark):
     # A rank-2 system whose minimum-norm solution is (-0.5, 0, 0.5).
     a = [[1.0, 2.0, 3.0], [4.0, 5.0, 6.0], [7.0, 8.0, 9.0]]
