@@ -34,7 +34,7 @@ from tablelearn.operators.sgd import HINGE, LOGISTIC, sgd_fit, sparse_margin
 from tablelearn.plans.ratings import merge_current, ratings
 from tablelearn.plans.statistics import embedding_width, valid_embeddings
 from tablelearn.plans.vectors import WIDTH, valid_vectors
-from tablelearn.session import checkpoint_root, new_work_dir
+from tablelearn.session import checkpoint_root, new_work_dir, remove_own_folder
 from tablelearn.sources.tables import read_table
 
 SPLIT_SEED = 11
@@ -528,6 +528,7 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
                                         ["user_id", "item_id"])))
     sparse.unpersist()
     pairs.unpersist()
+    remove_own_folder(spark, root)
     return spark.createDataFrame(results, "model string, rows_scored bigint, mismatches bigint")
 
 

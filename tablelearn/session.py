@@ -35,3 +35,12 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the checkpoint folder for one run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/tablelearn-{purpose}-{uuid.uuid4().hex}"
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``new_work_dir`` created earlier in this run."""
+    if "/tablelearn-" not in path:
+        raise ValueError("only folders made by new_work_dir are removed")
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)

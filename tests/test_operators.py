@@ -252,6 +252,7 @@ def test_clean_list_is_idempotent():
 
 
 def test_pipe_keeps_first_line_per_bucket(spark):
+    # Made-up file lines, one with a stray carriage return.
     df = spark.createDataFrame(
         [("a", 2, "second"), ("a", 1, "first\r"), ("b", 1, ""), ("b", 2, "x"), ("c", 5, " pad ")],
         "path string, line_no int, line string")

@@ -26,6 +26,7 @@ def test_rating_lines(spark):
 
 
 def test_labeled_points(spark):
+    # Made-up lines; all but two are deliberately malformed.
     texts = ["1.5,1 2 3 4 5 6 7 8", "1.5,1 2 3", "1.5 1 2 3 4 5 6 7 8", "x,1 2 3 4 5 6 7 8", "2,1  2 3 4 5 6 7 8"]
     p = tl.parse_labeled_points(_lines(spark, "ml/points/a.data", texts))
     good = {r["line_id"]: (r["label"], r["features"]) for r in p.good.collect()}
@@ -33,6 +34,7 @@ def test_labeled_points(spark):
 
 
 def test_libsvm(spark):
+    # Made-up sparse lines, some deliberately malformed.
     texts = ["1 3:0.5 10:1", "0", "1 10:1 3:0.5", "1 0:1", "1 3:x", "1 3:1 3:2"]
     p = tl.parse_libsvm(_lines(spark, "ml/libsvm/a.txt", texts))
     good = {r["line_id"]: (r["label"], r["indices"], r["values"]) for r in p.good.collect()}
@@ -41,6 +43,7 @@ def test_libsvm(spark):
 
 
 def test_dense_and_weighted_and_baskets(spark):
+    # Made-up lines, some deliberately malformed.
     d = tl.parse_dense_vectors(_lines(spark, "ml/kmeans/a.txt", ["0 0.1\t2", "1 2", "1 2 3 4", "a b c"]),
                                {"ml/kmeans/": 3})
     assert [r["features"] for r in d.good.collect()] == [[0.0, 0.1, 2.0]]
