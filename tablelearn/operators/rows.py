@@ -82,14 +82,22 @@ def index_by_key(df: DataFrame, key: str, index_col: str = "idx",
     return index_by_buckets(range_bucket(df, key, rows_per_bucket), "_bucket", [key], index_col)
 
 
+ROWS_PER_SORTED_PARTITION = 2_000_000
+
+
 def positions_by_sort(df: DataFrame, order_cols, index_col: str = "position") -> DataFrame:
     """0-based positions of a global sort on several columns.
 
     Rows equal in every sort column must be interchangeable (identical rows),
-    so any order among them gives the same result.
+    so any order among them gives the same result.  The range partitions are
+    sized from the row count (about two million rows each), so partitions
+    stay small however large the table grows.
     """
-    checkpoint_root(df.sparkSession)
-    fixed = df.orderBy(*order_cols).checkpoint(eager=True)
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    shuffle_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(shuffle_parts, math.ceil(df.count() / ROWS_PER_SORTED_PARTITION))
+    fixed = df.repartitionByRange(parts, *order_cols).sortWithinPartitions(*order_cols).checkpoint(eager=True)
     ided = fixed.withColumn("_part", F.spark_partition_id()).withColumn(
         "_in_part", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
     )

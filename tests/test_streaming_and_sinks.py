@@ -62,3 +62,27 @@ def test_ingest_rerun_loads_each_line_once(spark):
     assert first["loaded"] > 0 and second == {"loaded": 0, "quarantined": 0}
     loaded = spark.read.parquet(os.path.join(out, "ratings"))
     assert loaded.count() == loaded.select("line_id").distinct().count() == first["loaded"]
+
+
+def test_item_daily_stream_sets_late_rows_aside(spark):
+    work = tempfile.mkdtemp(prefix="daily-test-")
+    r, paths = _split_by_arrival(spark, 2, os.path.join(work, "staging"))
+    source = os.path.join(work, "source")
+    os.makedirs(source)
+    table, late, cp = (os.path.join(work, x) for x in ("table", "late", "cp"))
+    for step, p in enumerate(paths):
+        for f in os.listdir(p):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(p, f), os.path.join(source, f"{step}-{f}"))
+        for q in rs.start_item_daily_stats(spark, source, table, late, cp):
+            q.awaitTermination()
+    got = sorted((row["item_id"], row["day"], row["n"], round(row["total"], 6))
+                 for row in rs.read_item_daily_stats(spark, table).collect())
+    valid = r.where("rating between 1 and 5")
+    lag = F.unix_micros("loaded_at") - F.unix_micros("rated_at")
+    on_time = valid.where(lag <= 7 * 86_400_000_000)
+    want = sorted((row["item_id"], row["day"], row["n"], round(row["t"], 6)) for row in on_time.groupBy(
+        "item_id", F.to_date(F.from_utc_timestamp("rated_at", "UTC")).alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("t")).collect())
+    assert got == want
+    assert spark.read.parquet(late).count() == valid.where(lag > 7 * 86_400_000_000).count()
