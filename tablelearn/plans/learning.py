@@ -28,7 +28,7 @@ from tablelearn.functions.text import tokens
 from tablelearn.operators.learning import (
     LinearWeights, dense_vectors, gradient_descent_least_squares, sparse_vectors,
 )
-from tablelearn.operators import metrics
+from tablelearn.operators import bayes, metrics
 from tablelearn.operators.sampling import split_column
 from tablelearn.operators.sgd import HINGE, LOGISTIC, sgd_fit, sparse_margin
 from tablelearn.plans.ratings import merge_current, ratings
@@ -214,15 +214,22 @@ def naive_bayes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Document quality from word counts over every distinct term, naive Bayes, 40% test part."""
+    """Document quality from word counts over every distinct term, naive Bayes, 40% test part.
+
+    Terms stay on the executors: training and scoring are joins and
+    aggregates over (document, term, count) rows (``operators.bayes``).
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text").where(F.col("text").isNotNull())
     labels = read_table(spark, data_dir, "labels").select("doc_id", "quality").where(F.col("quality").isin(0, 1))
     kept = docs.join(labels, "doc_id").select("doc_id", "quality", tokens("text").alias("terms"))
-    vocab = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=1 << 30, minDF=1.0).fit(kept)
-    vectors = vocab.transform(kept).withColumn("label", F.col("quality").cast("double"))
-    train, test = _split(vectors, "doc_id", 0.6)
-    model = NaiveBayes(smoothing=1.0, modelType="multinomial").fit(train)
-    return model.transform(test).select("doc_id", "quality", F.col("prediction").cast("int").alias("prediction"))
+    counts = bayes.term_counts(kept, "doc_id", "terms").persist()
+    vocabulary = counts.select("term").distinct().count()
+    train, test = _split(kept.select("doc_id", "quality"), "doc_id", 0.6)
+    train_counts = counts.join(train.select("doc_id"), "doc_id", "left_semi")
+    test_counts = counts.join(test.select("doc_id"), "doc_id", "left_semi")
+    predicted = bayes.fit_and_score(train_counts, train, test_counts, "doc_id", "quality", vocabulary, 1.0)
+    return test.join(predicted, "doc_id", "left").select(
+        "doc_id", "quality", F.col("prediction").cast("int").alias("prediction"))
 
 
 # ------------------------------------------------------------ isotonic regression

@@ -73,3 +73,32 @@ def test_kmeans_two_clusters(spark):
     assert np.allclose(centres, [[0.1] * 3, [9.1] * 3])
     cost = assign_nearest(df, "features", centres).agg(F.sum("sq_distance")).collect()[0][0]
     assert math.isclose(cost, 0.12, abs_tol=1e-9)
+
+
+def test_distributed_naive_bayes_matches_spark_ml(spark):
+    from pyspark.ml.classification import NaiveBayes
+    from pyspark.ml.feature import CountVectorizer
+
+    from tablelearn.operators import bayes
+
+    # A made-up corpus: class 1 favours "good" words, class 0 "bad" words.
+    rng = np.random.default_rng(6)
+    words0 = ["bad", "poor", "awful", "the", "a", "of"]
+    words1 = ["good", "great", "fine", "the", "a", "of"]
+    rows = []
+    for d in range(200):
+        y = d % 2
+        words = rng.choice(words1 if y else words0, size=rng.integers(1, 12)).tolist()
+        rows.append((d, y, words + (["rare%d" % d] if d % 7 == 0 else [])))
+    df = spark.createDataFrame(rows, "doc_id long, quality int, terms array<string>")
+    train, test = df.where("doc_id % 3 <> 0"), df.where("doc_id % 3 = 0")
+    counts = bayes.term_counts(df, "doc_id", "terms")
+    vocab = counts.select("term").distinct().count()
+    got = {r["doc_id"]: r["prediction"] for r in bayes.fit_and_score(
+        counts.join(train, "doc_id", "left_semi"), train.select("doc_id", "quality"),
+        counts.join(test, "doc_id", "left_semi"), "doc_id", "quality", vocab).collect()}
+    vec = CountVectorizer(inputCol="terms", outputCol="features").fit(df).transform(df) \
+        .withColumn("label", F.col("quality").cast("double"))
+    model = NaiveBayes(smoothing=1.0).fit(vec.where("doc_id % 3 <> 0"))
+    want = {r["doc_id"]: int(r["prediction"]) for r in model.transform(vec.where("doc_id % 3 = 0")).collect()}
+    assert got == want
