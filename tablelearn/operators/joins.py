@@ -20,15 +20,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def zip_by_position(left: DataFrame, right: DataFrame, key: str, pos_col: str = "pos") -> DataFrame:
-    """Pair the i-th row of each side in ascending ``key`` order.
+def zip_by_position(left: DataFrame, right: DataFrame, key: str, pos_col: str = "pos",
+                    right_key: str | None = None) -> DataFrame:
+    """Pair the i-th row of each side, each side in ascending order of its unique key.
 
     Both sides must have the same number of rows; otherwise a ValueError is
-    raised and nothing is returned.
+    raised and nothing is returned.  Rows are numbered with range buckets, so
+    neither side passes through a single task.
     """
     nl, nr = left.count(), right.count()
     if nl != nr:
         raise ValueError(f"cannot zip tables of {nl} and {nr} rows")
     li = index_by_key(left, key, pos_col)
-    ri = index_by_key(right, key, pos_col)
+    ri = index_by_key(right, right_key or key, pos_col)
     return li.join(ri, pos_col)

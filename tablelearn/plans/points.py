@@ -39,12 +39,8 @@ def zip_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("point_id").alias("left_id"), F.col("label").alias("left_label"))
     right = distinct_points(spark, data_dir, "weighted_points").select(
         F.col("point_id").alias("right_id"), F.col("label").alias("right_label"))
-    li = index_by_key(left, "left_id", "pos")
-    ri = index_by_key(right, "right_id", "pos")
-    nl, nr = left.count(), right.count()
-    if nl != nr:
-        raise ValueError(f"cannot zip tables of {nl} and {nr} rows")
-    return li.join(ri, "pos").select("pos", "left_id", "right_id", "left_label", "right_label")
+    zipped = zip_rows(left, right, "left_id", "pos", right_key="right_id")
+    return zipped.select("pos", "left_id", "right_id", "left_label", "right_label")
 
 
 def all_labelled_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from tablelearn.functions.checks import strip_space, valid_rating
 from tablelearn.functions.timeparts import utc_hour_number, utc_micros, utc_month
 from tablelearn.operators.joins import broadcast_if_small
 from tablelearn.operators.keyed import (
-    SPREAD, cogroup, combine_by_key, group_values, latest_per_key, two_level_aggregate,
+    SPREAD, cogroup, combine_by_key, group_values, latest_per_key, reduce_by_key, two_level_aggregate,
 )
 from tablelearn.operators.rows import pair_with_previous, positions_by_sort, top_k
 from tablelearn.operators.sampling import bernoulli_sample, stored_row_key, take_from_files
@@ -60,7 +60,7 @@ FROM ratings GROUP BY user_id
 
 def rating_totals_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum of each user's valid ratings."""
-    return valid_ratings(spark, data_dir).groupBy("user_id").agg(F.sum("rating").alias("total"))
+    return reduce_by_key(valid_ratings(spark, data_dir), ["user_id"], "rating", "total")
 
 
 RATING_TOTALS_BY_USER_SQL = """

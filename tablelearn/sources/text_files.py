@@ -17,3 +17,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def write_lines(lines: DataFrame, out_dir: str, order: str, column: str = "line") -> None:
     """Write one text line per row, sorted by ``order`` within each output file."""
     lines.sortWithinPartitions(order).select(column).write.mode("overwrite").text(out_dir)
+
+
+def read_libsvm_files(spark: SparkSession, path: str, num_features: int | None = None) -> DataFrame:
+    """LIBSVM files (``label i:v ...``, 1-based) as ``label`` and a sparse ``features`` vector.
+
+    Giving ``num_features`` skips the extra pass that finds the width.
+    """
+    reader = spark.read.format("libsvm")
+    if num_features:
+        reader = reader.option("numFeatures", str(num_features))
+    return reader.load(path)

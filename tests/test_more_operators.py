@@ -50,6 +50,17 @@ def test_text_round_trip(spark):
     assert sorted(r["line"] for r in back) == sorted(f"line {i}" for i in range(50))
 
 
+def test_libsvm_file_reader(spark):
+    from tablelearn.sources.text_files import read_libsvm_files
+
+    folder = tempfile.mkdtemp(prefix="libsvm-")
+    with open(os.path.join(folder, "a.txt"), "w") as fh:
+        fh.write("1 1:0.5 3:2\n0 2:1\n")
+    rows = sorted(read_libsvm_files(spark, folder, 4).collect(), key=lambda r: -r["label"])
+    assert rows[0]["features"].toArray().tolist() == [0.5, 0.0, 2.0, 0.0]
+    assert rows[1]["features"].size == 4
+
+
 def _numpy_sgd(idx, vals, y, width, loss, iters, step, reg, mask_fn):
     w = np.zeros(width)
     for t in range(1, iters + 1):
