@@ -131,3 +131,61 @@ def generate_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """As many two-class rows as sparse_points (d=3, eps=1, prob_one=0.5)."""
     n = read_table(spark, data_dir, "sparse_points").count()
     return generate.logistic(spark, n, d=3, eps=1.0, prob_one=0.5, seed=GENERATOR_SEED)
+
+
+def _u_sql(key: str) -> str:
+    return f"((('0x' || substr(md5('{GENERATOR_SEED}:' || {key}), 1, 8))::UBIGINT + 0.5) / 4294967296.0)"
+
+
+def _normal_sql(key: str) -> str:
+    first = _u_sql(key + " || ':a'")
+    second = _u_sql(key + " || ':b'")
+    return f"(sqrt(-2.0 * ln({first})) * cos(2.0 * pi() * {second}))"
+
+
+def _cluster_features_sql() -> str:
+    parts = []
+    for j in range(3):
+        centre = _normal_sql(f"'centre:' || cluster::VARCHAR || ':{j}'")
+        noise = _normal_sql(f"'point:' || id::VARCHAR || ':{j}'")
+        parts.append(f"{centre} * 1.0 + {noise}")
+    return ", ".join(parts)
+
+
+def _linear_sql() -> tuple[str, str]:
+    feats, dot = [], []
+    for j in range(3):
+        x_key = "'x:' || i::VARCHAR || ':" + str(j) + "'"
+        w_key = "'weight:" + str(j) + "'"
+        feats.append(_u_sql(x_key) + " * 2.0 - 1.0")
+        dot.append(f"features[{j + 1}] * ({_u_sql(w_key)} - 0.5)")
+    return ", ".join(feats), " + ".join(dot)
+
+
+def _logistic_features_sql() -> str:
+    parts = []
+    for j in range(3):
+        x_key = "'x:' || id::VARCHAR || ':" + str(j) + "'"
+        parts.append(_normal_sql(x_key) + " + label * 1.0")
+    return ", ".join(parts)
+
+
+
+GENERATE_CLUSTERS_SQL = f"""
+WITH n AS (SELECT count(*) AS n FROM dense_vectors),
+p AS (SELECT i AS id, CAST(i % 5 AS INTEGER) AS cluster FROM n, range(n.n) t(i))
+SELECT id, cluster, [{_cluster_features_sql()}] AS features FROM p
+"""
+
+GENERATE_LINEAR_SQL = f"""
+WITH n AS (SELECT count(*) AS n FROM regression_points),
+x AS (SELECT i AS id, [{_linear_sql()[0]}] AS features FROM n, range(n.n) t(i))
+SELECT id, {_linear_sql()[1]} + 0.0 + 1.0 * {_normal_sql("'noise:' || id::VARCHAR")} AS label, features FROM x
+"""
+
+GENERATE_LOGISTIC_SQL = f"""
+WITH n AS (SELECT count(*) AS n FROM sparse_points),
+y AS (SELECT i AS id, CAST(CASE WHEN {_u_sql("'label:' || i::VARCHAR")} < 0.5 THEN 1.0 ELSE 0.0 END AS DOUBLE) AS label
+      FROM n, range(n.n) t(i))
+SELECT id, label, [{_logistic_features_sql()}] AS features FROM y
+"""
