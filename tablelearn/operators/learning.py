@@ -20,6 +20,16 @@ from tablelearn.functions import vectors as V
 from tablelearn.operators.stats import collect_moments
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition a training table with fewer partitions than the cluster has cores.
+
+    Iterative trainers work partition by partition; a table stored as one
+    large file would otherwise train on a single core.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def sparse_vectors(indices: str, values: str, size: int) -> Column:
     """A sparse ML vector from 0-based index and value arrays (Arrow-batched)."""
 

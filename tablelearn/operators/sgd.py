@@ -7,7 +7,8 @@ w <- (1 - step_t * reg) w - step_t * mean batch gradient; stop after the first
 step with |w_new - w| < tol * max(|w_new|, 1).
 
 Each step is one distributed pass: every partition accumulates its sparse
-gradient with NumPy and emits a dense ``width`` vector, which Spark sums.
+gradient with NumPy and emits one dense ``width`` vector; the partials are
+summed like a tree aggregate.
 """
 
 from __future__ import annotations
@@ -25,10 +26,20 @@ LOGISTIC = "logistic"
 HINGE = "hinge"
 
 
+DIRECT_PARTIALS = 1024
+
+
 def _gradient_pass(batch: DataFrame, indices: str, values: str, label: str, w: np.ndarray, loss: str):
+    """Summed gradient and row count of one pass over ``batch``.
+
+    Each partition emits one partial gradient.  Up to 1,024 partitions the
+    partials are summed on the driver (width + 1 numbers each, no shuffle
+    stage); beyond that Spark sums them by coordinate first.
+    """
     width = len(w)
+    direct = batch.rdd.getNumPartitions() <= DIRECT_PARTIALS
 
-    def run(frames):
+    def partial(frames):
         g = np.zeros(width)
         n = 0
         for pdf in frames:
@@ -49,12 +60,20 @@ def _gradient_pass(batch: DataFrame, indices: str, values: str, label: str, w: n
                 signed = 2.0 * y - 1.0
                 mult = np.where(signed * margin < 1.0, -signed, 0.0)
             g += np.bincount(idx, weights=mult[row] * vals, minlength=width)
-        yield pd.DataFrame({"k": np.arange(width + 1, dtype="int32"), "v": np.concatenate([g, [float(n)]])})
+        if direct:
+            yield pd.DataFrame({"g": [g.tolist()], "n": [float(n)]})
+        else:
+            yield pd.DataFrame({"k": np.arange(width + 1, dtype="int32"), "v": np.concatenate([g, [float(n)]])})
 
-    parts = batch.select(indices, values, label).mapInPandas(run, "k int, v double")
-    sums = {r["k"]: r["v"] for r in parts.groupBy("k").agg(F.sum("v").alias("v")).collect()}
-    g = np.array([sums.get(k, 0.0) for k in range(width)])
-    return g, sums.get(width, 0.0)
+    cols = batch.select(indices, values, label)
+    if direct:
+        parts = cols.mapInPandas(partial, "g array<double>, n double").toPandas()
+        if parts.empty:
+            return np.zeros(width), 0.0
+        return np.sum(np.vstack(parts["g"].to_numpy()), axis=0), float(parts["n"].sum())
+    sums = {r["k"]: r["v"] for r in
+            cols.mapInPandas(partial, "k int, v double").groupBy("k").agg(F.sum("v").alias("v")).collect()}
+    return np.array([sums.get(k, 0.0) for k in range(width)]), sums.get(width, 0.0)
 
 
 def sgd_fit(df: DataFrame, key: str, indices: str, values: str, label: str, width: int, loss: str,

@@ -26,7 +26,7 @@ from tablelearn.functions import vectors as V
 from tablelearn.functions.checks import finite_vector, is_finite, non_negative_vector, strictly_ascending
 from tablelearn.functions.text import tokens
 from tablelearn.operators.learning import (
-    LinearWeights, dense_vectors, gradient_descent_least_squares, sparse_vectors,
+    LinearWeights, dense_vectors, gradient_descent_least_squares, sparse_vectors, spread,
 )
 from tablelearn.operators import bayes, metrics
 from tablelearn.operators.sampling import split_column
@@ -46,7 +46,7 @@ DOC_VOCABULARY = 1000
 
 
 def _split(df: DataFrame, key: str, train_share: float, seed: int = SPLIT_SEED):
-    tagged = df.withColumn("_part", split_column(key, [train_share, 1 - train_share], seed))
+    tagged = spread(df).withColumn("_part", split_column(key, [train_share, 1 - train_share], seed))
     return tagged.where("_part = 0").drop("_part"), tagged.where("_part = 1").drop("_part")
 
 
@@ -291,7 +291,7 @@ def assign_nearest(df: DataFrame, features: str, centres: list[list[float]]) ->
 
 
 def fit_kmeans(df: DataFrame, k: int, seed: int = FIT_SEED) -> KMeansModel:
-    data = df.select(dense_vectors("features").alias("features"))
+    data = spread(df.select(dense_vectors("features").alias("features")))
     return KMeans(k=k, maxIter=100, tol=1e-9, seed=seed, initMode="k-means||").fit(data)
 
 
@@ -358,7 +358,7 @@ def fit_lda(docs: DataFrame, k: int = LDA_TOPICS):
     checkpoint_root(docs.sparkSession)
     lda = LDA(k=k, optimizer="em", docConcentration=[5.0], topicConcentration=5.0, maxIter=20, seed=FIT_SEED,
               checkpointInterval=10, featuresCol="features")
-    return lda.fit(docs)
+    return lda.fit(spread(docs))
 
 
 def _topic_rows(model):
@@ -408,9 +408,10 @@ def documents_lda_topics(spark: SparkSession, data_dir: str, vocabulary: int = D
         "doc_id", tokens("text").alias("terms"))
     df = docs.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
     vocab = [r["term"] for r in df.orderBy(F.desc("count"), "term").limit(vocabulary).collect()]
+    in_vocabulary = F.array(*[F.lit(t) for t in vocab]) if vocab else F.array().cast("array<string>")
+    kept = docs.where(F.size(F.array_intersect("terms", in_vocabulary)) > 0)
     cv = CountVectorizerModel.from_vocabulary(vocab, inputCol="terms", outputCol="features")
-    vectors = cv.transform(docs).where(F.size(vector_to_array("features").alias("_a")) > 0)
-    vectors = vectors.where(F.exists(vector_to_array("features"), lambda x: x > 0))
+    vectors = cv.transform(kept).select("doc_id", "features").persist()
     model = fit_lda(vectors)
     return model.transform(vectors).select("doc_id", vector_to_array("topicDistribution").alias("mixture"))
 
@@ -442,7 +443,7 @@ def fit_als(train: DataFrame, user: str, item: str, rating: str) -> ALSModel:
         raise ValueError("user and item ids must fit in 32 bits for factorisation")
     als = ALS(rank=10, maxIter=20, regParam=0.01, implicitPrefs=False, userCol=user, itemCol=item,
               ratingCol=rating, seed=FIT_SEED, coldStartStrategy="drop", checkpointInterval=10)
-    return als.fit(train)
+    return als.fit(spread(train))
 
 
 def als_recommender_job(spark: SparkSession, data_dir: str) -> DataFrame:

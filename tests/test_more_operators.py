@@ -111,3 +111,14 @@ def test_sgd_mini_batches_do_not_depend_on_layout(spark):
     a, _ = sgd_fit(df.repartition(1), "k", "idx", "v", "y", 5, LOGISTIC, iterations=10, fraction=0.5)
     b, _ = sgd_fit(df.repartition(7), "k", "idx", "v", "y", 5, LOGISTIC, iterations=10, fraction=0.5)
     assert np.allclose(a, b, atol=1e-12)
+
+
+def test_sgd_shuffle_and_direct_sums_agree(spark, monkeypatch):
+    from tablelearn.operators import sgd as sgd_module
+
+    rows = [(k, [k % 7, 7 + k % 3], [1.0, 0.5], float(k % 2)) for k in range(120)]
+    df = spark.createDataFrame(rows, "k long, idx array<int>, v array<double>, y double").repartition(4)
+    direct, _ = sgd_fit(df, "k", "idx", "v", "y", 10, HINGE, iterations=15, reg=0.01)
+    monkeypatch.setattr(sgd_module, "DIRECT_PARTIALS", 0)
+    shuffled, _ = sgd_module.sgd_fit(df, "k", "idx", "v", "y", 10, HINGE, iterations=15, reg=0.01)
+    assert np.allclose(direct, shuffled, atol=1e-12)
