@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from tablelearn.operators.rows import index_by_key
 
 
-def rows_to_cells(df: DataFrame, key: str, values: str, keep_key: bool = False) -> DataFrame:
+def rows_to_cells(df: DataFrame, key: str, values: str, keep_key: bool = False, n: int | None = None) -> DataFrame:
     """Number rows by ``key`` and emit one cell per element (zeros included)."""
-    numbered = index_by_key(df.select(key, values), key, "i")
+    numbered = index_by_key(df.select(key, values), key, "i", n=n)
     cols = ["i", F.col("_p.pos").cast("bigint").alias("j"), F.col("_p.col").alias("v")]
     if keep_key:
         cols.append(key)

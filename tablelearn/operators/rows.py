@@ -55,13 +55,13 @@ def index_by_buckets(df: DataFrame, bucket: str, order_cols, index_col: str) ->
 MAX_BUCKETS = 100_000
 
 
-def range_bucket(df: DataFrame, key: str, rows_per_bucket: int = 1_000_000) -> DataFrame:
+def range_bucket(df: DataFrame, key: str, rows_per_bucket: int = 1_000_000, n: int | None = None) -> DataFrame:
     """Add ``_bucket``: contiguous ranges of ``key`` holding about ``rows_per_bucket`` rows.
 
     At most 100,000 buckets, so the quantile sketch and the offset table stay
-    small however large the table grows.
+    small however large the table grows.  ``n`` may pass a known row count.
     """
-    n = df.count()
+    n = df.count() if n is None else n
     buckets = min(MAX_BUCKETS, max(1, math.ceil(n / rows_per_bucket)))
     if buckets == 1:
         return df.withColumn("_bucket", F.lit(0.0))
@@ -77,9 +77,9 @@ def range_bucket(df: DataFrame, key: str, rows_per_bucket: int = 1_000_000) -> D
 
 
 def index_by_key(df: DataFrame, key: str, index_col: str = "idx",
-                 rows_per_bucket: int = 1_000_000) -> DataFrame:
+                 rows_per_bucket: int = 1_000_000, n: int | None = None) -> DataFrame:
     """Consecutive 0-based numbers in ascending order of a unique numeric key."""
-    return index_by_buckets(range_bucket(df, key, rows_per_bucket), "_bucket", [key], index_col)
+    return index_by_buckets(range_bucket(df, key, rows_per_bucket, n), "_bucket", [key], index_col)
 
 
 ROWS_PER_SORTED_PARTITION = 2_000_000

@@ -22,8 +22,8 @@ r AS (SELECT row_number() OVER (ORDER BY vec_id) - 1 AS i, vec_id, features FROM
 a AS (SELECT i, k - 1 AS j, features[k] AS v, vec_id FROM r CROSS JOIN range(1, 7) t(k))"""
 
 
-def measurement_cells(spark: SparkSession, data_dir: str, keep_key: bool = False) -> DataFrame:
-    return M.rows_to_cells(valid_vectors(spark, data_dir), "vec_id", "features", keep_key)
+def measurement_cells(spark: SparkSession, data_dir: str, keep_key: bool = False, m: int | None = None) -> DataFrame:
+    return M.rows_to_cells(valid_vectors(spark, data_dir), "vec_id", "features", keep_key, n=m)
 
 
 def _row_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ MAT_SELECT_SQL = f"WITH {CELLS_CTE} SELECT i, v FROM a WHERE j = 1"
 def mat_reshape(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reshaped to 3m x 2 in column-major order."""
     m = _rows(spark, data_dir)
-    return M.reshape(measurement_cells(spark, data_dir), m, 3 * m)
+    return M.reshape(measurement_cells(spark, data_dir, m=m), m, 3 * m)
 
 
 MAT_RESHAPE_SQL = f"""WITH {CELLS_CTE}, s AS (SELECT count(*) AS m FROM dv)
@@ -94,10 +94,11 @@ SELECT 'lower' AS part, i, j, v FROM a WHERE i >= j UNION ALL SELECT 'upper' AS
 
 def mat_diag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The diagonal of A as a min(m, 6)-square diagonal matrix."""
-    d = min(_rows(spark, data_dir), WIDTH)
+    m = _rows(spark, data_dir)
+    d = min(m, WIDTH)
     if d == 0:
         return spark.createDataFrame([], "i bigint, j bigint, v double")
-    return M.diagonal_matrix(M.diagonal(measurement_cells(spark, data_dir)), d)
+    return M.diagonal_matrix(M.diagonal(measurement_cells(spark, data_dir, m=m)), d)
 
 
 MAT_DIAG_SQL = f"""WITH {CELLS_CTE}, s AS (SELECT least(count(*), 6) AS d FROM dv),
@@ -118,7 +119,7 @@ SELECT i, j, CASE WHEN j = 2 OR (i BETWEEN 1 AND 2 AND j BETWEEN 1 AND 2) THEN 5
 def mat_concat(spark: SparkSession, data_dir: str) -> DataFrame:
     """[A S] and [A; S] where S squares each cell of A."""
     m = _rows(spark, data_dir)
-    a = measurement_cells(spark, data_dir)
+    a = measurement_cells(spark, data_dir, m=m)
     s = a.select("i", "j", (F.col("v") * F.col("v")).alias("v"))
     h = M.stack_horizontal(a, s, WIDTH).select(F.lit("horizontal").alias("kind"), "i", "j", "v")
     v = M.stack_vertical(a, s, m).select(F.lit("vertical").alias("kind"), "i", "j", "v")
