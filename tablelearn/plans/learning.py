@@ -15,7 +15,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.clustering import KMeans, KMeansModel, LDA
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
@@ -32,7 +32,7 @@ from tablelearn.operators import bayes, metrics
 from tablelearn.operators.sampling import split_column
 from tablelearn.operators.sgd import HINGE, LOGISTIC, sgd_fit, sparse_margin
 from tablelearn.plans.ratings import merge_current, ratings
-from tablelearn.plans.statistics import embedding_width, valid_embeddings
+from tablelearn.plans.statistics import valid_embeddings
 from tablelearn.plans.vectors import WIDTH, valid_vectors
 from tablelearn.session import checkpoint_root, new_work_dir, remove_own_folder
 from tablelearn.sources.tables import read_table

@@ -5,7 +5,6 @@ import os
 import tempfile
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import functions as F
 
 from tablelearn.functions import vectors as V
