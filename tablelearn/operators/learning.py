@@ -23,8 +23,10 @@ from tablelearn.operators.stats import collect_moments
 def spread(df: DataFrame) -> DataFrame:
     """Repartition a training table with fewer partitions than the cluster has cores.
 
-    Iterative trainers work partition by partition; a table stored as one
-    large file would otherwise train on a single core.
+    For trainers that cache their input and make many passes over it (the
+    SGD trainers, EM topic models): a table stored as one large file would
+    otherwise train on a single core.  Not worth it for one-pass work, where
+    the extra shuffle costs more than it saves.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -46,7 +46,7 @@ DOC_VOCABULARY = 1000
 
 
 def _split(df: DataFrame, key: str, train_share: float, seed: int = SPLIT_SEED):
-    tagged = spread(df).withColumn("_part", split_column(key, [train_share, 1 - train_share], seed))
+    tagged = df.withColumn("_part", split_column(key, [train_share, 1 - train_share], seed))
     return tagged.where("_part = 0").drop("_part"), tagged.where("_part = 1").drop("_part")
 
 
@@ -112,7 +112,7 @@ def sparse_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_sgd_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression by mini-batch gradient descent (100 steps, step 1, half the rows per step)."""
-    train, test = _split(sparse_arrays(spark, data_dir), "point_id", 0.6)
+    train, test = _split(spread(sparse_arrays(spark, data_dir)), "point_id", 0.6)
     w, _ = sgd_fit(train, "point_id", "idx", "values", "label", SPARSE_WIDTH, LOGISTIC,
                    iterations=100, step=1.0, fraction=0.5, reg=0.0)
     margin = sparse_margin("idx", "values", w)
@@ -122,7 +122,7 @@ def logistic_sgd_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def svm_sgd_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear SVM by subgradient descent (100 steps, step 1, L2 0.01, full batches), with margins."""
-    train, test = _split(sparse_arrays(spark, data_dir), "point_id", 0.6)
+    train, test = _split(spread(sparse_arrays(spark, data_dir)), "point_id", 0.6)
     w, _ = sgd_fit(train, "point_id", "idx", "values", "label", SPARSE_WIDTH, HINGE,
                    iterations=100, step=1.0, fraction=1.0, reg=0.01)
     margin = sparse_margin("idx", "values", w)
@@ -291,7 +291,7 @@ def assign_nearest(df: DataFrame, features: str, centres: list[list[float]]) ->
 
 
 def fit_kmeans(df: DataFrame, k: int, seed: int = FIT_SEED) -> KMeansModel:
-    data = spread(df.select(dense_vectors("features").alias("features")))
+    data = df.select(dense_vectors("features").alias("features"))
     return KMeans(k=k, maxIter=100, tol=1e-9, seed=seed, initMode="k-means||").fit(data)
 
 
@@ -443,7 +443,7 @@ def fit_als(train: DataFrame, user: str, item: str, rating: str) -> ALSModel:
         raise ValueError("user and item ids must fit in 32 bits for factorisation")
     als = ALS(rank=10, maxIter=20, regParam=0.01, implicitPrefs=False, userCol=user, itemCol=item,
               ratingCol=rating, seed=FIT_SEED, coldStartStrategy="drop", checkpointInterval=10)
-    return als.fit(spread(train))
+    return als.fit(train)
 
 
 def als_recommender_job(spark: SparkSession, data_dir: str) -> DataFrame:
