@@ -121,3 +121,15 @@ def test_sgd_shuffle_and_direct_sums_agree(spark, monkeypatch):
     monkeypatch.setattr(sgd_module, "DIRECT_PARTIALS", 0)
     shuffled, _ = sgd_module.sgd_fit(df, "k", "idx", "v", "y", 10, HINGE, iterations=15, reg=0.01)
     assert np.allclose(direct, shuffled, atol=1e-12)
+
+
+def test_integer_range_steps(spark):
+    import pytest
+
+    from tablelearn.sources.generate import integer_range
+
+    assert [r.id for r in integer_range(spark, 10, -3, 4, 2).orderBy(F.desc("id")).collect()] == [10, 7, 4, 1]
+    assert integer_range(spark, 5, 2, 0, 3).count() == 0
+    assert integer_range(spark, 1, 1, 1000, 3).rdd.getNumPartitions() == 3
+    with pytest.raises(ValueError):
+        integer_range(spark, 0, 0, 5, 1)
