@@ -175,6 +175,24 @@ def event_type_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.goodness_of_fit(counts)
 
 
+# The p-value is 1 - P(dof/2, statistic/2), the lower regularised gamma by its
+# power series summed in log space (2,000 terms cover statistics up to ~1,500;
+# beyond that the tail is 0 to double precision).
+EVENT_TYPE_CHI_SQUARE_SQL = """
+WITH c AS (SELECT event_type, count(*) AS o FROM events WHERE event_type IS NOT NULL GROUP BY event_type),
+t AS (SELECT count(*) AS k, sum(o) AS n, sum(o * o) AS s2 FROM c),
+s AS (SELECT k, n, CASE WHEN n > 0 THEN (k * s2 - n * n) / n END AS statistic FROM t)
+SELECT statistic, CAST(k - 1 AS INTEGER) AS dof,
+       CASE WHEN k - 1 <= 0 OR statistic IS NULL THEN NULL
+            WHEN statistic <= 0 THEN 1.0
+            ELSE greatest(0.0, 1.0 - list_sum(list_transform(range(0, 2000), lambda i:
+                 exp(-statistic / 2 + ((k - 1) / 2.0 + i) * ln(statistic / 2) - lgamma((k - 1) / 2.0 + i + 1)))))
+       END AS p_value,
+       CAST(n AS BIGINT) AS n
+FROM s
+"""
+
+
 def _pca_rows(spark, vals, vecs, d):
     rows = [(dim, c, float(vecs[dim, c]), float(vals[c])) for dim in range(d) for c in range(len(vals))]
     return spark.createDataFrame(rows, "dim int, component int, loading double, variance double")
