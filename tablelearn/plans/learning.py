@@ -262,6 +262,24 @@ def isotonic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.transform(pooled(pts)).select("feature", F.col("prediction").alias("fitted"), "weight")
 
 
+# The fit at distinct feature i is max over j <= i of min over k >= i of the
+# weighted mean label of features j..k; prefix sums give each mean, a
+# suffix-min window the inner minimum.  Quadratic in distinct features.
+_ISOTONIC_FIT_CTE = """
+v AS (SELECT DISTINCT ON (point_id) label, feature, coalesce(weight, 1.0) AS weight FROM weighted_points
+      WHERE isfinite(label) AND isfinite(feature) AND (weight IS NULL OR weight > 0)),
+p AS (SELECT feature, sum(label * weight) / sum(weight) AS y, sum(weight) AS w FROM v GROUP BY feature),
+r AS (SELECT feature, y, w, row_number() OVER (ORDER BY feature) AS idx,
+             sum(y * w) OVER (ORDER BY feature) AS cyw, sum(w) OVER (ORDER BY feature) AS cw FROM p),
+m AS (SELECT a.idx AS j, b.idx AS k, (b.cyw - a.cyw + a.y * a.w) / (b.cw - a.cw + a.w) AS mean
+      FROM r a JOIN r b ON a.idx <= b.idx),
+s AS (SELECT j, k, min(mean) OVER (PARTITION BY j ORDER BY k DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+             AS suffix_min FROM m),
+f AS (SELECT r.feature, r.w AS weight, max(s.suffix_min) AS fitted FROM s JOIN r ON r.idx = s.k
+      GROUP BY r.feature, r.w)"""
+
+ISOTONIC_FIT_SQL = f"WITH {_ISOTONIC_FIT_CTE} SELECT feature, fitted, weight FROM f"
+
 ISOTONIC_GRID = 2401
 
 
@@ -272,6 +290,20 @@ def isotonic_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.transform(grid).select(F.col("feature").alias("x"), "prediction")
 
 
+ISOTONIC_PREDICT_SQL = f"""
+WITH {_ISOTONIC_FIT_CTE},
+g AS (SELECT CAST(-0.1 AS DOUBLE) + CAST(0.0005 AS DOUBLE) * CAST(k AS DOUBLE) AS x FROM range({ISOTONIC_GRID}) t(k)),
+lo AS (SELECT g.x, f.feature AS f0, f.fitted AS y0 FROM g ASOF LEFT JOIN f ON g.x >= f.feature),
+hi AS (SELECT g.x, f.feature AS f1, f.fitted AS y1 FROM g ASOF LEFT JOIN f ON g.x <= f.feature),
+e AS (SELECT min(feature) AS first_f, max(feature) AS last_f, arg_min(fitted, feature) AS first_y,
+             arg_max(fitted, feature) AS last_y FROM f)
+SELECT lo.x, CASE WHEN lo.f0 IS NULL THEN e.first_y WHEN hi.f1 IS NULL THEN e.last_y
+                  WHEN hi.f1 = lo.f0 THEN lo.y0
+                  ELSE lo.y0 + (hi.y1 - lo.y0) * (lo.x - lo.f0) / (hi.f1 - lo.f0) END AS prediction
+FROM lo JOIN hi ON lo.x = hi.x, e
+"""
+
+
 def isotonic_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Increasing isotonic fit on 60% of the points, predicted on the rest."""
     train, test = _split(weighted_points(spark, data_dir), "point_id", 0.6)

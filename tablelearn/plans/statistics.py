@@ -129,6 +129,30 @@ def column_similarities_sampled(spark: SparkSession, data_dir: str) -> DataFrame
     return stats.dimsum_similarities(v, "vec_id", "features", WIDTH, SIMILARITY_THRESHOLD)
 
 
+def _dimsum_sql(threshold: float, seed: int = 7) -> str:
+    """The same keyed sampling in SQL: scaled columns, gamma, keep probabilities and scales."""
+    u = f"((('0x' || substr(md5('{seed}:' || ls.vec_id::VARCHAR || ':' || ls.d::VARCHAR), 1, 8))::UBIGINT + 0.5)" \
+        " / 4294967296.0)"
+    gamma = f"greatest(10.0 * ln(6) / {threshold}, pow({stats.Z_99} / 0.2, 2))"
+    return f"""WITH {_LONG_CTE},
+c AS (SELECT d, max(abs(x)) AS mx FROM l GROUP BY d),
+ls AS (SELECT l.vec_id, l.d, l.x / (CASE WHEN c.mx > 0 THEN c.mx ELSE 1.0 END) AS x FROM l JOIN c USING (d)),
+nrm AS (SELECT d, sqrt(sum(x * x)) AS norm FROM ls GROUP BY d),
+pq AS (SELECT d, norm, CASE WHEN norm > 0 THEN least(1.0, sqrt({gamma}) / norm) ELSE 1.0 END AS p,
+              least(sqrt({gamma}), norm) AS q FROM nrm),
+kept AS (SELECT ls.vec_id, ls.d, CASE WHEN {u} < pq.p THEN ls.x / (CASE WHEN pq.q > 0 THEN pq.q ELSE 1.0 END)
+                                      ELSE 0.0 END AS y
+         FROM ls JOIN pq USING (d))
+SELECT CAST(a.d AS INTEGER) AS i, CAST(b.d AS INTEGER) AS j,
+       CASE WHEN min(pa.norm) > 0 AND min(pb.norm) > 0 THEN sum(a.y * b.y) END AS cosine
+FROM kept a JOIN kept b ON a.vec_id = b.vec_id AND a.d < b.d
+JOIN pq pa ON pa.d = a.d JOIN pq pb ON pb.d = b.d
+GROUP BY a.d, b.d"""
+
+
+COLUMN_SIMILARITIES_SAMPLED_SQL = _dimsum_sql(SIMILARITY_THRESHOLD)
+
+
 def corr_label_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of the regression label with each of its 8 features."""
     rp = read_table(spark, data_dir, "regression_points").where(
