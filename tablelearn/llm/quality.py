@@ -9,15 +9,18 @@ probability that selection uses.
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.llm.word_windows import mixed, word_hashes, word_spans
 
+GRADES = 3
+LEAST_TAIL = 0.5
 FEATURE_BITS = 18
 PREFIX_BYTES, SUFFIX_BYTES = 5, 2
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -114,26 +117,21 @@ def train(graded: DataFrame, levels: int) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(fitted[0].weights, np.float32), np.array(fitted[0].cuts)
 
 
-def grade_documents(docs: DataFrame, model: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """Add ``score``, ``expected_grade`` and ``tail_probability`` (of the best grade).
+def grader(spark: SparkSession, model: tuple[np.ndarray, np.ndarray]) -> Callable[[str], Column]:
+    """A function of a text column: its ``score``, ``expected_grade`` and ``tail_probability``.
 
-    All rows and columns of ``docs`` stay; columns of these names are replaced.  A null
-    text is graded as an empty one.
+    The last one is the chance of the best grade.  A null text is graded as an empty one.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("struct<score:double,expected_grade:double,tail_probability:double>")
-    def graded(texts):
-        import pandas as pd
-
+    def graded(texts: pd.Series) -> pd.DataFrame:
         weights, cuts = shared.value
         score = np.array([weights[text_features(t)].sum(dtype=float) for t in texts])
         tails = _sigmoid(score[:, None] - cuts)
         return pd.DataFrame({"score": score, "expected_grade": tails.sum(axis=1), "tail_probability": tails[:, -1]})
 
-    names = ["score", "expected_grade", "tail_probability"]
-    own = [F.col(f"`{c}`") for c in docs.columns if c not in names]
-    return docs.select(*own, graded("text").alias("_graded")).select(*own, *(F.col(f"_graded.{n}") for n in names))
+    return graded
 
 
 def graded_sample(docs: DataFrame, labels: DataFrame, most_rows: int = 8_000) -> DataFrame:
@@ -151,18 +149,16 @@ def graded_sample(docs: DataFrame, labels: DataFrame, most_rows: int = 8_000) ->
     return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
 
 
-def document_grades(spark: SparkSession, data_dir: str, least_tail: float = 0.5) -> DataFrame:
+def document_grades(spark: SparkSession, data_dir: str, least_tail: float = LEAST_TAIL) -> DataFrame:
     """Expected grade of every document, and whether selection keeps it.
 
     ``kept`` is true where the best grade has a probability of at least ``least_tail``.
     """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    graded = grade_documents(docs.select("doc_id", "text"), train(graded_sample(docs, labels), 3))
-    return graded.select(
+    grade = grader(spark, train(graded_sample(docs, labels), GRADES))
+    return docs.select("doc_id", grade("text").alias("grade")).select(
         "doc_id",
-        "score",
-        "expected_grade",
-        "tail_probability",
-        (F.col("tail_probability") >= least_tail).alias("kept"),
+        "grade.*",
+        (F.col("grade.tail_probability") >= least_tail).alias("kept"),
     )
