@@ -52,45 +52,69 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def telling_features(
+    features: list[np.ndarray], grades: np.ndarray, levels: int, least_z: float, least_docs: int = 4
+) -> np.ndarray:
+    """Features whose documents' grades differ from the rest by at least ``least_z`` deviations."""
+    every, sizes = np.concatenate(features), [len(f) for f in features]
+    seen = np.bincount(every, minlength=1 << FEATURE_BITS)
+    spread = np.maximum(seen * (1 - seen / (len(features) + 1)), 1e-9)
+    z = np.zeros(len(seen))
+    for level in range(levels):
+        of_level = (grades == level).astype(float)
+        share = of_level.mean()
+        excess = np.bincount(every, np.repeat(of_level, sizes), len(seen)) - share * seen
+        z = np.maximum(z, np.abs(excess) / np.sqrt(share * (1 - share) * spread + 1e-9))
+    return np.flatnonzero((seen >= least_docs) & (z >= least_z))
+
+
 def fit_ordinal(
-    features: list[np.ndarray], grades: np.ndarray, levels: int, epochs: int = 6, rate: float = 0.1, l2: float = 1e-5
+    features: list[np.ndarray],
+    grades: np.ndarray,
+    levels: int,
+    epochs: int = 20,
+    rate: float = 0.1,
+    l2: float = 1e-3,
+    least_z: float = 8.0,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ordered thresholds by adaptive gradient steps on small batches.
 
-    Features seen in a single document are left out: they tell nothing about others.
+    Only telling features get a weight, so the many ordinary words of a long text don't
+    outweigh the few that decide.
     """
-    seen = np.bincount(np.concatenate(features), minlength=1 << FEATURE_BITS)
-    weights, squares = np.zeros(1 << FEATURE_BITS), np.full(1 << FEATURE_BITS, 1e-6)
+    names = telling_features(features, grades, levels, least_z)
+    place = np.full(1 << FEATURE_BITS, -1)
+    place[names] = np.arange(len(names))
+    features = [(p := place[f])[p >= 0] for f in features]
+    weights, squares = np.zeros(len(names)), np.full(len(names), 1e-6)
     gaps, gap_squares = np.zeros(levels - 1), np.full(levels - 1, 1e-6)
     gaps[0] = -1.0
     order = np.random.default_rng(7)
-    above = grades[:, None] > np.arange(levels - 1)
     for _ in range(epochs):
         for part in np.array_split(order.permutation(len(grades)), max(1, len(grades) // 64)):
             flat = np.concatenate([features[i] for i in part])
             row = np.repeat(np.arange(len(part)), [len(features[i]) for i in part])
-            score = np.bincount(row, weights[flat], minlength=len(part))
-            cuts = thresholds(gaps)
+            score = np.bincount(row, weights[flat], len(part))
             # The likelihood of a grade is the difference of two neighbouring tails.
-            tail = np.hstack([np.ones((len(part), 1)), _sigmoid(score[:, None] - cuts), np.zeros((len(part), 1))])
-            g, rows = grades[part], np.arange(len(part))
+            inner = _sigmoid(score[:, None] - thresholds(gaps))
+            tail = np.hstack([np.ones((len(part), 1)), inner, np.zeros((len(part), 1))])
             slope = tail * (1 - tail)
-            chance = np.maximum(tail[rows, g] - tail[rows, g + 1], 1e-9)
-            pull = (slope[rows, g + 1] - slope[rows, g]) / chance
-            change = np.bincount(flat, pull[row], minlength=len(weights)) / len(part)
-            at = np.unique(flat)
-            at = at[seen[at] > 1]
-            step = change[at] + l2 * weights[at]
-            squares[at] += step**2
-            weights[at] -= rate * step / np.sqrt(squares[at])
+            of, rows = grades[part], np.arange(len(part))
+            chance = np.maximum(tail[rows, of] - tail[rows, of + 1], 1e-9)
+            pull = (slope[rows, of + 1] - slope[rows, of]) / chance
+            step = np.bincount(flat, pull[row], len(weights)) / len(part) + l2 * weights
+            squares += step**2
+            weights -= rate * step / np.sqrt(squares)
             by_cut = np.zeros(levels + 1)
-            np.add.at(by_cut, g, slope[rows, g] / chance)
-            np.add.at(by_cut, g + 1, -slope[rows, g + 1] / chance)
+            np.add.at(by_cut, of, slope[rows, of] / chance)
+            np.add.at(by_cut, of + 1, -slope[rows, of + 1] / chance)
             by_cut = by_cut[1:levels] / len(part)
-            step = np.array([by_cut.sum(), *(by_cut[k:].sum() * np.exp(gaps[k]) for k in range(1, levels - 1))])
-            gap_squares += step**2
-            gaps -= rate * step / np.sqrt(gap_squares)
-    return weights.astype(np.float32), thresholds(gaps)
+            by_gap = np.cumsum(by_cut[::-1])[::-1] * np.append(1.0, np.exp(gaps[1:]))
+            gap_squares += by_gap**2
+            gaps -= rate * by_gap / np.sqrt(gap_squares)
+    fitted = np.zeros(1 << FEATURE_BITS, np.float32)
+    fitted[names] = weights
+    return fitted, thresholds(gaps)
 
 
 def thresholds(gaps: np.ndarray) -> np.ndarray:
