@@ -22,7 +22,7 @@ from tablelearn.llm.word_windows import mixed, word_hashes, word_spans
 from tablelearn.session import checkpoint_root
 
 DEPTH = 4
-SHARED_KEYS = 1 << 20
+SHARED_KEYS = 1 << 18
 WORD, STRING, END = 0, 1, 1
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 IN_WORD = np.ones(256, bool)

@@ -26,7 +26,7 @@ from tablelearn.session import checkpoint_root
 
 MATCH, GRAM, MOST_WINDOWS = 50, 20, 62
 SYMBOL_BITS, FIRST_SYMBOLS = 9, 7
-BUCKET_BYTES, INDEX_BYTES = 1 << 25, 1 << 21
+HASH_BUCKET_BYTES, INDEX_BUCKET_BYTES = 1 << 25, 1 << 21
 STEPS = {size: np.uint64(pow(int(STEP), size, 2**64)) for size in (1, 2, 4, 8)}
 NO_DOCUMENT = np.iinfo(np.int64).max
 
@@ -204,50 +204,47 @@ def _matched_spans(candidates: DataFrame, buckets: int) -> DataFrame:
             for document, row_key, text, pieces in zip(*batch.columns):
                 data, at = text.as_py(), pieces.values.to_numpy()
                 hashes, starts, counts = (c[at] for c in cut_pieces(np.frombuffer(data, np.uint8)))
+                bucket = (hashes % np.uint64(buckets)).tolist()
                 document, row_key = document.as_py(), row_key.as_py()
-                for h, s, n in zip(hashes.view(np.int64).tolist(), starts.tolist(), counts.tolist()):
+                for b, s, n in zip(bucket, starts.tolist(), counts.tolist()):
                     piece = data[s : s + n + MATCH - 1]
                     first[piece] = min(document, first.get(piece, document))
-                    rows.append((document, row_key, s, h, piece))
-            # A piece that an earlier document of the batch holds is settled here.
-            columns = list(zip(*((d, k, s, h, p, first[p] < d) for d, k, s, h, p in rows)))
+                    rows.append((document, row_key, s, b, piece))
+            # A piece that an earlier document of the batch holds is settled here: its
+            # length says enough, and any bucket can take it.
+            columns = list(
+                zip(*((d, k, s, s % buckets, None, len(p)) if first[p] < d else (d, k, s, b, p, 0) for d, k, s, b, p in rows))
+            )
             if columns:
                 columns = [pa.array(c, f.type) for c, f in zip(columns, sent)]
                 yield pa.record_batch(columns, schema=sent)
 
-    def match(group: pa.Table) -> pa.Table:
-        hashes = group["hash"].to_numpy()
-        size = pa.compute.sum(pa.compute.binary_length(group["piece"])).as_py()
-        part = mixed(hashes.view(np.uint64)) % np.uint64(size // INDEX_BYTES + 1)
-        found = [_match_part(group.filter(pa.array(part == p))) for p in np.unique(part)]
-        return pa.concat_tables(found)
-
     sent = pa.schema(
-        [(c, pa.int64()) for c in ("document", "row_key", "start", "hash")] + [("piece", pa.binary()), ("settled", pa.bool_())]
-    )
-    pieces = candidates.mapInArrow(
-        send, "document long, row_key long, start long, hash long, piece binary, settled boolean"
+        [("document", pa.int64()), ("row_key", pa.int64()), ("start", pa.int32()), ("bucket", pa.int32())]
+        + [("piece", pa.binary()), ("settled", pa.int32())]
     )
-    bucket = F.pmod(F.when(F.col("settled"), F.xxhash64("row_key", "start")).otherwise(F.col("hash")), F.lit(buckets))
-    return pieces.groupBy(bucket.alias("bucket")).applyInArrow(
-        match, "document long, row_key long, start long, stop long"
+    return (
+        candidates.mapInArrow(
+            send, "document long, row_key long, start int, bucket int, piece binary, settled int"
+        )
+        .groupBy("bucket")
+        .applyInArrow(_match, "document long, row_key long, start int, stop int")
     )
 
 
-def _match_part(rows: pa.Table) -> pa.Table:
-    """Matched spans of the pieces of one index."""
+def _match(rows: pa.Table) -> pa.Table:
+    """Matched spans of the pieces of one bucket."""
     document, start = rows["document"].to_numpy(), rows["start"].to_numpy()
     settled = rows["settled"].to_numpy()
-    sizes = pa.compute.binary_length(rows["piece"]).to_numpy() - MATCH + 1
-    earlier = np.arange(MOST_WINDOWS) < sizes[:, None]
-    asked = np.flatnonzero(~settled)
+    earlier = np.arange(MOST_WINDOWS) < settled[:, None] - MATCH + 1
+    asked = np.flatnonzero(settled == 0)
     if len(asked):
         coded = rows["piece"].combine_chunks().take(pa.array(asked)).dictionary_encode()
         which = coded.indices.to_numpy()
         first = np.full(len(coded.dictionary), NO_DOCUMENT)
         np.minimum.at(first, which, document[asked])
         found = RunLengthIndex(coded.dictionary.to_pylist(), first).first_documents()
-        earlier[asked] &= found[which] < document[asked][:, None]
+        earlier[asked] = found[which] < document[asked][:, None]
     edges = np.diff(earlier.astype(np.int8), axis=1, prepend=0, append=0)
     row, begin = np.nonzero(edges == 1)
     end = np.nonzero(edges == -1)[1]
@@ -255,8 +252,8 @@ def _match_part(rows: pa.Table) -> pa.Table:
         {
             "document": document[row],
             "row_key": rows["row_key"].to_numpy()[row],
-            "start": start[row] + begin,
-            "stop": start[row] + end + MATCH - 1,
+            "start": (start[row] + begin).astype(np.int32),
+            "stop": (start[row] + end + MATCH - 1).astype(np.int32),
         }
     )
 
@@ -290,23 +287,33 @@ def remove_repeated_text(docs: DataFrame, with_text: bool = False) -> DataFrame:
         text.cast("binary").alias("text"),
     )
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = total // BUCKET_BYTES + 1
-    repeated = _repeated_pieces(rows, buckets).dropDuplicates(["document", "row_key"])
-    candidates = rows.join(repeated, ["document", "row_key"]).dropDuplicates(["document", "row_key"])
-    candidates = candidates.select("document", "row_key", "text", "pieces")
+    keys = ["document", "row_key"]
+    # Of equal texts only the first is searched; the others are repeats from end to end.
+    firsts = (
+        rows.select(F.sha2("text", 256).alias("digest"), F.struct(*keys).alias("row"))
+        .groupBy("digest")
+        .agg(F.min("row").alias("row"))
+        .select("row.*")
+    )
+    repeated = _repeated_pieces(rows.join(firsts, keys), total // HASH_BUCKET_BYTES + 1)
+    candidates = rows.join(repeated.dropDuplicates(keys), keys)
     spans = (
-        _matched_spans(candidates, 8 * buckets)
-        .groupBy("document", "row_key")
+        _matched_spans(candidates, total // INDEX_BUCKET_BYTES + 1)
+        .groupBy(*keys)
         .agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     )
+    found = firsts.join(spans, keys, "left").withColumn("first", F.lit(True))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for document, data, found in zip(*batch.columns):
-                data = data.as_py()
-                ends = found.values.flatten() if found.is_valid else [np.zeros(0, np.int64)] * 2
-                kept, runs = remove_spans(data, *(np.asarray(e) for e in ends))
+            for document, data, first, found in zip(*batch.columns):
+                data, ends = data.as_py(), [[], []]
+                if found.is_valid:
+                    ends = found.values.flatten()
+                elif not first.is_valid and len(data) >= MATCH:
+                    ends = [[0], [len(data)]]
+                kept, runs = remove_spans(data, *(np.asarray(e, np.int64) for e in ends))
                 row = [document.as_py(), len(data), len(data) - len(kept), runs, hashlib.sha256(kept).hexdigest()]
                 out.append(row + [kept] * with_text)
             if out:
@@ -314,7 +321,7 @@ def remove_repeated_text(docs: DataFrame, with_text: bool = False) -> DataFrame:
 
     schema = "document long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * with_text
     names = [c.strip().split(" ")[0] for c in schema.split(",")]
-    done = rows.join(spans, ["document", "row_key"], "left").select("document", "text", "spans").mapInArrow(finish, schema)
+    done = rows.join(found, keys, "left").select("document", "text", "first", "spans").mapInArrow(finish, schema)
     return done.select(
         F.nullif("document", F.lit(int(NO_DOCUMENT))).alias("doc_id"), *names[1:]
     )
