@@ -61,7 +61,7 @@ def strictly_ascending(c) -> Column:
 
 def matches(c, pattern: str) -> Column:
     """The whole string matches the regular expression."""
-    return F.coalesce(col_of(c).rlike(f"^(?:{pattern})$"), F.lit(False))
+    return F.coalesce(col_of(c).rlike(rf"\A(?:{pattern})\z"), F.lit(False))
 
 
 def strip_space(c) -> Column:

@@ -94,5 +94,5 @@ def first_lines(df: DataFrame, bucket: str, order: str, text: str) -> DataFrame:
     """Per bucket, the first line as printed by ``head -n 1``, trailing CR removed."""
     piped = pipe_buckets(df, bucket, order, text, ["head", "-n", "1"])
     return piped.where(F.col("out_no") == 0).select(
-        bucket, F.regexp_replace("output", "\r$", "").alias("first_line")
+        bucket, F.regexp_replace("output", r"\r\z", "").alias("first_line")
     )

@@ -15,7 +15,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelearn.functions.checks import is_finite
 from tablelearn.functions.keyed_random import uniform
 from tablelearn.functions.special import chi2_survival_udf
 
@@ -25,12 +24,12 @@ SUMMARY_SCHEMA = ["max", "min", "mean", "variance", "l1", "l2", "nonzeros", "n"]
 def column_summary(df: DataFrame, columns: dict[str, object], name_col: str, name_type: str = "string") -> DataFrame:
     """Per named column expression: max, min, mean, sample variance, L1, L2, non-zeros, count.
 
-    Null and NaN values are left out.  One aggregate pass computes every
+    Null and NaN values are left out; infinite ones count.  One aggregate pass computes every
     column; the result is unpivoted to one row per column.
     """
     aggs = []
     for idx, (name, expr) in enumerate(columns.items()):
-        x = F.when(is_finite(expr), expr)
+        x = F.when(~F.isnan(expr), expr)
         aggs += [
             F.max(x).alias(f"c{idx}_max"), F.min(x).alias(f"c{idx}_min"), F.avg(x).alias(f"c{idx}_mean"),
             F.var_samp(x).alias(f"c{idx}_variance"), F.sum(F.abs(x)).alias(f"c{idx}_l1"),
@@ -154,6 +153,16 @@ def spearman_matrix(df: DataFrame, vector: str) -> np.ndarray:
     return Correlation.corr(vec, "_v", "spearman").collect()[0][0].toArray()
 
 
+def without_constants(df: DataFrame, vector: str, corr: np.ndarray | None, d: int) -> np.ndarray | None:
+    """The correlation matrix with NaN for every pair that holds a constant dimension."""
+    if corr is None:
+        return None
+    ends = [f(F.col(vector)[i]).alias(f"{f.__name__}{i}") for i in range(d) for f in (F.min, F.max)]
+    row = df.agg(*ends).first()
+    constant = np.array([row[2 * i] == row[2 * i + 1] for i in range(d)])
+    return np.where(constant[:, None] | constant, np.nan, corr)
+
+
 def cosine_from_gram(g: np.ndarray) -> np.ndarray:
     norms = np.sqrt(np.diag(g))
     with np.errstate(divide="ignore", invalid="ignore"):
@@ -232,7 +241,7 @@ def goodness_of_fit(counts: DataFrame, observed: str = "observed") -> DataFrame:
         F.sum(o).alias("n"),
         F.sum(o * o).alias("s2"),
     )
-    stat = F.when(F.col("n") > 0, ((F.col("k") * F.col("s2") - F.col("n") * F.col("n")) / F.col("n")).cast("double"))
+    stat = F.when(F.col("n") > 0, (F.col("k") * F.col("s2") - F.col("n") * F.col("n")).cast("double") / F.col("n").cast("double"))
     dof = (F.col("k") - 1).cast("int")
     return t.select(stat.alias("statistic"), dof.alias("dof"), F.col("n").cast("bigint").alias("n")).select(
         "statistic", "dof",

@@ -19,7 +19,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions import vectors as V
@@ -29,6 +29,7 @@ from tablelearn.operators.learning import (
     LinearWeights, dense_vectors, gradient_descent_least_squares, sparse_vectors, spread,
 )
 from tablelearn.operators import bayes, metrics
+from tablelearn.operators.rows import index_by_key
 from tablelearn.operators.sampling import split_column
 from tablelearn.operators.sgd import HINGE, LOGISTIC, sgd_fit, sparse_margin
 from tablelearn.plans.ratings import merge_current, ratings
@@ -203,14 +204,23 @@ def fit_naive_bayes(spark, data_dir):
     docs = term_documents(spark, data_dir).where(F.col("category").isin(0.0, 1.0, 2.0)).select(
         "doc_id", F.col("category").alias("label"), "category", dense_vectors("counts").alias("features"))
     train, test = _split(docs, "doc_id", 0.6)
+    # The trainer numbers classes from 0, so a class missing from the training part must not leave a gap.
+    classes = sorted(r.label for r in train.select("label").distinct().collect())
+    place = F.array_position(F.array(*map(F.lit, classes)), F.col("label")) - 1
+    train = train.withColumn("label", place.cast("double"))
     model = NaiveBayes(smoothing=1.0, modelType="multinomial").fit(train)
-    return model, test
+    return model, test, classes
+
+
+def label_of(classes: list[float], prediction: str = "prediction") -> Column:
+    """The original label of a predicted class number."""
+    return F.element_at(F.array(*map(F.lit, classes)), F.col(prediction).cast("int") + 1)
 
 
 def naive_bayes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multinomial naive Bayes (smoothing 1) on the 40% test documents."""
-    model, test = fit_naive_bayes(spark, data_dir)
-    return model.transform(test).select("doc_id", "category", "prediction")
+    model, test, classes = fit_naive_bayes(spark, data_dir)
+    return model.transform(test).select("doc_id", "category", label_of(classes).alias("prediction"))
 
 
 def document_quality_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,8 +238,11 @@ def document_quality_naive_bayes(spark: SparkSession, data_dir: str) -> DataFram
     train_counts = counts.join(train.select("doc_id"), "doc_id", "left_semi")
     test_counts = counts.join(test.select("doc_id"), "doc_id", "left_semi")
     predicted = bayes.fit_and_score(train_counts, train, test_counts, "doc_id", "quality", vocabulary, 1.0)
+    # A document without words says nothing, so the more frequent class is its prediction.
+    prior = train.groupBy("quality").count().orderBy(F.desc("count"), "quality").first()
+    usual = F.lit(prior.quality if prior else None)
     return test.join(predicted, "doc_id", "left").select(
-        "doc_id", "quality", F.col("prediction").cast("int").alias("prediction"))
+        "doc_id", "quality", F.coalesce("prediction", usual).cast("int").alias("prediction"))
 
 
 # ------------------------------------------------------------ isotonic regression
@@ -478,12 +491,29 @@ def fit_als(train: DataFrame, user: str, item: str, rating: str) -> ALSModel:
     return als.fit(train)
 
 
+def als_predictions(train: DataFrame, test: DataFrame, user: str, item: str, rating: str) -> DataFrame:
+    """Fit on ``train`` and score the pairs of ``test`` whose user and item it knows.
+
+    The trainer takes 32-bit ids, so users and items are numbered for it and named again
+    by their own ids in the result.
+    """
+    checkpoint_root(train.sparkSession)
+    numbers = {c: index_by_key(train.select(c).distinct(), c, f"_{c}").checkpoint() for c in (user, item)}
+
+    def numbered(pairs: DataFrame) -> DataFrame:
+        for column, table in numbers.items():
+            pairs = pairs.join(table, column)
+        return pairs
+
+    model = fit_als(numbered(train), f"_{user}", f"_{item}", rating)
+    return model.transform(numbered(test)).select(
+        user, item, rating, F.col("prediction").cast("double").alias("prediction"))
+
+
 def als_recommender_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank-10 explicit factorisation of the current ratings, scored on its own pairs."""
     pairs = current_pairs(spark, data_dir).persist()
-    model = fit_als(pairs, "user_id", "item_id", "rating")
-    return model.transform(pairs).select("user_id", "item_id", "rating",
-                                         F.col("prediction").cast("double").alias("prediction"))
+    return als_predictions(pairs, pairs, "user_id", "item_id", "rating")
 
 
 def als_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -494,9 +524,7 @@ def als_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     ).persist()
     train = tagged.where("_part = 0").drop("_part").persist()
     test = tagged.where("_part = 1").drop("_part")
-    model = fit_als(train, "user_id", "item_id", "rating")
-    return model.transform(test).select("user_id", "item_id", "rating",
-                                        F.col("prediction").cast("double").alias("prediction"))
+    return als_predictions(train, test, "user_id", "item_id", "rating")
 
 
 def customer_part_als(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -507,9 +535,7 @@ def customer_part_als(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("o_custkey").isNotNull() & F.col("l_partkey").isNotNull() & F.col("l_quantity").isNotNull())
     pairs = j.groupBy(F.col("o_custkey").alias("customer"), F.col("l_partkey").alias("part")).agg(
         F.sum("l_quantity").cast("double").alias("quantity")).persist()
-    model = fit_als(pairs, "customer", "part", "quantity")
-    return model.transform(pairs).select("customer", "part", "quantity",
-                                         F.col("prediction").cast("double").alias("prediction"))
+    return als_predictions(pairs, pairs, "customer", "part", "quantity")
 
 
 # ------------------------------------------------------------ persistence check
@@ -548,7 +574,7 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
                                              IsotonicRegressionModel.load(f"{root}/isotonic").transform(iso_pts),
                                              ["point_id"])))
 
-    nb, _ = fit_naive_bayes(spark, data_dir)
+    nb, _, _ = fit_naive_bayes(spark, data_dir)
     nb_docs = term_documents(spark, data_dir).select("doc_id", dense_vectors("counts").alias("features"))
     nb.write().overwrite().save(f"{root}/naive_bayes")
     results.append(("naive_bayes", *_mismatches(nb.transform(nb_docs),
@@ -599,8 +625,8 @@ def svm_report(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
 
 
 def naive_bayes_report(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
-    model, test = fit_naive_bayes(spark, data_dir)
-    scored = model.transform(test)
+    model, test, classes = fit_naive_bayes(spark, data_dir)
+    scored = model.transform(test).withColumn("prediction", label_of(classes))
     return {"accuracy": metrics.accuracy(scored, label="category"),
             "reloaded_equal": _saved_and_reloaded(model, NaiveBayesModel, f"{out_dir}/model", test, ["doc_id"])}
 

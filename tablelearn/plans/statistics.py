@@ -71,8 +71,9 @@ COVARIANCE_SQL = f"WITH {_PAIR_CTE} SELECT CAST(i AS INTEGER) AS i, CAST(j AS IN
 
 def corr_pearson(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation matrix; null for pairs with a constant dimension."""
-    cov = stats.covariance_matrix(valid_vectors(spark, data_dir), "features", WIDTH)
-    return stats.matrix_cells(spark, stats.correlation_from_covariance(cov), WIDTH, "corr")
+    v = valid_vectors(spark, data_dir)
+    corr = stats.correlation_from_covariance(stats.covariance_matrix(v, "features", WIDTH))
+    return stats.matrix_cells(spark, stats.without_constants(v, "features", corr, WIDTH), WIDTH, "corr")
 
 
 CORR_PEARSON_SQL = f"""WITH {_PAIR_CTE}
@@ -81,11 +82,11 @@ SELECT CAST(i AS INTEGER) AS i, CAST(j AS INTEGER) AS j,
 
 
 def corr_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spearman rank correlation matrix (tied values share their average rank)."""
+    """Spearman rank correlation matrix (tied values share their average rank); null for constants."""
     v = valid_vectors(spark, data_dir)
     if v.limit(2).count() < 2:
         return stats.matrix_cells(spark, None, WIDTH, "corr")
-    m = stats.spearman_matrix(v, "features")
+    m = stats.without_constants(v, "features", stats.spearman_matrix(v, "features"), WIDTH)
     return stats.matrix_cells(spark, m, WIDTH, "corr")
 
 

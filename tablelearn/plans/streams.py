@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablelearn.session import new_work_dir
+from tablelearn.session import new_work_dir, remove_own_folder
 from tablelearn.sources.tables import table_path
 from tablelearn.streaming import ratings_stream as rs
 
@@ -14,7 +14,9 @@ def streaming_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "current-ratings")
     q = rs.start_current_ratings(spark, table_path(data_dir, "ratings"), f"{work}/table", f"{work}/checkpoint")
     q.awaitTermination()
-    return rs.read_current_ratings(spark, f"{work}/table")
+    result = rs.read_current_ratings(spark, f"{work}/table").checkpoint()
+    remove_own_folder(spark, work)
+    return result
 
 
 STREAMING_CURRENT_RATINGS_SQL = """
@@ -31,7 +33,9 @@ def streaming_item_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     for q in rs.start_item_daily_stats(spark, table_path(data_dir, "ratings"), f"{work}/table", f"{work}/late",
                                        f"{work}/checkpoint"):
         q.awaitTermination()
-    return rs.read_item_daily_stats(spark, f"{work}/table")
+    result = rs.read_item_daily_stats(spark, f"{work}/table").checkpoint()
+    remove_own_folder(spark, work)
+    return result
 
 
 STREAMING_ITEM_DAILY_STATS_SQL = """

@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from tablelearn.functions.keyed_random import key_string, normal, uniform
 
-INT64_MAX = 2**63 - 1
-INT64_MIN = -(2**63)
 
 
 def _partitions(spark: SparkSession, n: int, rows_per_partition: int = 1_000_000) -> int:
@@ -23,9 +21,9 @@ def integer_range(spark: SparkSession, start: int, step: int, count: int, slices
     """``count`` values start, start + step, ... over ``slices`` partitions as column ``id``."""
     if step == 0:
         raise ValueError("step must not be zero")
-    end = start + count * step
-    end = min(max(end, INT64_MIN), INT64_MAX)
-    return spark.range(start, end, step, slices)
+    # Decimals, since the steps may reach the last 64-bit value and beyond the range's end.
+    value = F.col("id").cast("decimal(20,0)") * F.lit(step).cast("decimal(19,0)") + F.lit(start)
+    return spark.range(0, max(0, count), 1, slices).select(value.cast("bigint").alias("id"))
 
 
 def clusters(spark: SparkSession, n: int, k: int, d: int, r: float, seed: int) -> DataFrame:
