@@ -134,7 +134,7 @@ def train(graded: DataFrame, levels: int) -> tuple[np.ndarray, np.ndarray]:
             weights, cuts = fit_ordinal(features, np.array(grades), levels)
             yield pa.RecordBatch.from_pydict({"weights": [weights.tobytes()], "cuts": [cuts.tolist()]})
 
-    rows = graded.select("text", "grade").coalesce(1).mapInArrow(run, "weights binary, cuts array<double>")
+    rows = graded.select("text", "grade").repartition(1).mapInArrow(run, "weights binary, cuts array<double>")
     fitted = rows.collect()
     if not fitted:
         return np.zeros(1 << FEATURE_BITS, np.float32), np.full(levels - 1, -30.0) + np.arange(levels - 1)
