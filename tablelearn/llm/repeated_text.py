@@ -52,13 +52,20 @@ def cut_pieces(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return least[starts], starts, counts
 
 
-def _ranks(keys: np.ndarray) -> np.ndarray:
-    """Dense ranks from 1; equal keys share one."""
+def _split_ties(ranks: np.ndarray, tied: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Rank the places ``tied`` by ``keys``, in place; returns those that still share a rank.
+
+    A rank is one more than the first row that its places take in the whole order.
+    ``keys`` order the places by their old rank first.
+    """
     order = np.argsort(keys)
-    ordered = keys[order]
-    ranks = np.empty(len(keys), np.int64)
-    ranks[order] = np.cumsum(np.append(True, ordered[1:] != ordered[:-1]))
-    return ranks
+    tied, keys = tied[order], keys[order]
+    old, at = ranks[tied], np.arange(len(tied))
+    begins = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    sizes = np.diff(begins, append=len(keys))
+    group = np.maximum.accumulate(np.where(np.append(True, old[1:] != old[:-1]), at, 0))
+    ranks[tied] = np.repeat((old + at - group)[begins], sizes)
+    return tied[np.repeat(sizes > 1, sizes)]
 
 
 class RunLengthIndex:
@@ -85,13 +92,16 @@ class RunLengthIndex:
         keys = np.zeros(len(text), np.int64)
         for i in range(FIRST_SYMBOLS):
             keys = keys << SYMBOL_BITS | (later(text, i) if i else text)
-        ranks, depth, context = _ranks(keys), FIRST_SYMBOLS, None
+        ranks, depth, context = np.ones(len(text), np.int64), FIRST_SYMBOLS, None
+        tied = _split_ties(ranks, np.arange(len(text)), keys)
         while depth < MATCH + MOST_WINDOWS - 1:
             if depth == 28:
                 context = ranks << 31 | later(ranks, MATCH - depth)
-            ranks = _ranks(ranks << 31 | later(ranks, depth))
+            if len(tied):
+                tied = _split_ties(ranks, tied, (ranks << 31 | later(ranks, depth))[tied])
             depth *= 2
-        rows = np.argsort(ranks, kind="stable")
+        # Suffixes that are equal to their ends keep the order of their places.
+        rows = np.sort(ranks << 31 | np.arange(len(text))) & (1 << 31) - 1
         symbols = np.where(rows > 0, text[rows - 1], 0)
         context = np.where(left >= MATCH, context, -1)[rows]
         new_context = np.append(True, context[1:] != context[:-1])
@@ -102,6 +112,7 @@ class RunLengthIndex:
         self.sample = np.where(context[cuts] < 0, NO_DOCUMENT, sample)
         self.starts = cuts
         sizes = np.diff(cuts, append=len(rows))
+        self.run_of = np.repeat(np.arange(len(cuts), dtype=np.int32), sizes)
         by_symbol = np.argsort(symbols[cuts], kind="stable")
         self.step = np.empty(len(cuts), np.int64)
         self.step[by_symbol] = np.cumsum(sizes[by_symbol]) - sizes[by_symbol]
@@ -115,10 +126,10 @@ class RunLengthIndex:
         found = np.full((len(self.lengths), MOST_WINDOWS), NO_DOCUMENT)
         active = np.arange(len(self.lengths))
         row = active.copy()
-        run = np.searchsorted(self.starts, row, "right") - 1
+        run = self.run_of[row]
         for matched in range(1, int(self.lengths.max()) + 1):
             row = self.step[run] + row - self.starts[run]
-            run = np.searchsorted(self.starts, row, "right") - 1
+            run = self.run_of[row]
             if matched >= MATCH:
                 found[active, self.lengths[active] - matched] = self.sample[run]
                 going_on = self.lengths[active] > matched
