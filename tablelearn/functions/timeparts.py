@@ -21,21 +21,6 @@ def utc_month(c) -> Column:
     return F.trunc(utc_date(c), "month")
 
 
-def utc_day_number(c) -> Column:
-    """Days since 1970-01-01 in UTC, as a BIGINT bucket."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.floor(F.unix_micros(col) / MICROS_PER_DAY)
-
-
-MICROS_PER_HOUR = 3_600_000_000
-
-
-def utc_hour_number(c) -> Column:
-    """Hours since 1970-01-01 00:00 UTC, as a BIGINT bucket."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.floor(F.unix_micros(col) / MICROS_PER_HOUR)
-
-
 def utc_micros(year: int, month: int, day: int) -> int:
     """Microseconds since the epoch of a UTC midnight."""
     t = dt.datetime(year, month, day, tzinfo=dt.timezone.utc)

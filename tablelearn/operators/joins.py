@@ -1,24 +1,11 @@
-"""Joins: size-checked broadcast, dimension lookups and positional zip."""
+"""Positional zip of two tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tablelearn.operators.rows import index_by_key
 
-# Largest row count that a side may have to be broadcast to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting that it is small enough.
-
-    Above the bound the plain DataFrame is returned; the join then shuffles,
-    and adaptive execution splits skewed partitions of the other side.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
 
 def zip_by_position(left: DataFrame, right: DataFrame, key: str, pos_col: str = "pos",
                     right_key: str | None = None) -> DataFrame:

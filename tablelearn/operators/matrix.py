@@ -7,7 +7,7 @@ table; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.operators.rows import index_by_key
@@ -16,9 +16,6 @@ from tablelearn.operators.rows import index_by_key
 def rows_to_cells(df: DataFrame, key: str, values: str, keep_key: bool = False, n: int | None = None) -> DataFrame:
     """Number rows by ``key`` and emit one cell per element (zeros included)."""
     numbered = index_by_key(df.select(key, values), key, "i", n=n)
-    cols = ["i", F.col("_p.pos").cast("bigint").alias("j"), F.col("_p.col").alias("v")]
-    if keep_key:
-        cols.append(key)
     return numbered.select("i", key, F.posexplode(values).alias("pos", "col")).select(
         "i", F.col("pos").cast("bigint").alias("j"), F.col("col").alias("v"), *([key] if keep_key else [])
     )
@@ -50,12 +47,10 @@ def reshape(cells: DataFrame, m: int, new_rows: int) -> DataFrame:
     return cells.select((p % new_rows).alias("i"), (p / new_rows).cast("bigint").alias("j"), "v")
 
 
-def lower_triangle(cells: DataFrame) -> DataFrame:
-    return cells.where(F.col("i") >= F.col("j"))
-
-
-def upper_triangle(cells: DataFrame) -> DataFrame:
-    return cells.where(F.col("i") <= F.col("j"))
+def triangles(cells: DataFrame) -> DataFrame:
+    """Cells of the lower and the upper triangle, named by ``part``; the diagonal is in both."""
+    parts = F.array(F.when(F.col("i") >= F.col("j"), F.lit("lower")), F.when(F.col("i") <= F.col("j"), F.lit("upper")))
+    return cells.select(F.explode(F.array_compact(parts)).alias("part"), "i", "j", "v")
 
 
 def diagonal(cells: DataFrame) -> DataFrame:
@@ -80,12 +75,14 @@ def assign_block(cells: DataFrame, rows: tuple | None, cols: tuple | None, value
     return cells.select("i", "j", F.when(inside, F.lit(float(value))).otherwise(F.col("v")).alias("v"))
 
 
-def stack_horizontal(a: DataFrame, b: DataFrame, a_cols: int) -> DataFrame:
-    return a.unionByName(b.select("i", (F.col("j") + a_cols).alias("j"), "v"))
-
-
-def stack_vertical(a: DataFrame, b: DataFrame, a_rows: int) -> DataFrame:
-    return a.unionByName(b.select((F.col("i") + a_rows).alias("i"), "j", "v"))
+def stack_with(cells: DataFrame, other: Column, m: int, n: int) -> DataFrame:
+    """An m x n matrix beside and above one of the same shape whose cells are ``other``."""
+    i, j, v = F.col("i"), F.col("j"), F.col("v")
+    places = [("horizontal", i, j, v), ("horizontal", i, j + n, other), ("vertical", i, j, v), ("vertical", i + m, j, other)]
+    stacked = F.array(
+        *[F.struct(F.lit(k).alias("kind"), r.alias("i"), c.alias("j"), x.alias("v")) for k, r, c, x in places]
+    )
+    return cells.select(F.inline(stacked))
 
 
 def argmax(cells: DataFrame) -> DataFrame:

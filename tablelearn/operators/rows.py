@@ -10,8 +10,8 @@
   once, checkpoints the sorted partitions to the shared checkpoint folder so
   that partition contents are fixed, and adds per-partition offsets.
 * ``pair_with_previous`` pairs each row with the previous row of its group.
-  A chunk column (for example the UTC day) splits hot groups so that one key
-  with a third of all rows still spreads over many tasks.
+  Ranges of (group, time) split hot groups, so that one key with a third of all
+  rows still spreads over many tasks.
 """
 
 from __future__ import annotations
@@ -116,43 +116,42 @@ def positions_by_sort(df: DataFrame, order_cols, index_col: str = "position") ->
     )
 
 
-def pair_with_previous(df: DataFrame, group_cols, order_cols, chunk, carry_cols,
-                       seq_col: str = "seq", prev_prefix: str = "prev_") -> DataFrame:
+def pair_with_previous(df: DataFrame, group: str, time: str, order_cols, carry_cols,
+                       rows_per_bucket: int = 1_000_000, seq_col: str = "seq", prev_prefix: str = "prev_") -> DataFrame:
     """Attach the previous row's ``carry_cols`` within each group.
 
-    ``chunk`` must not decrease along ``order_cols`` inside a group.  Rows are
-    windowed per (group, chunk); a small per-chunk summary carries the last row
-    and the running row count across chunk borders.  Returns every row with
-    ``seq`` (1-based position in its group) and ``prev_<col>`` columns, null on
-    the group's first row.
+    ``group`` is an integer column and ``time`` the first of ``order_cols``.  Rows fall
+    into ranges of (group, time) of about equal size, so a hot group spreads over many
+    of them.  Only the last row of each range is carried on, to the range after it.
+    Returns every row with ``seq`` (1-based position in its group) and ``prev_<col>``
+    columns, null on the group's first row.
     """
-    group_cols = list(group_cols)
-    order_names = [c for c in order_cols]
-    d = df.withColumn("_chunk", chunk)
-    w = Window.partitionBy(*group_cols, "_chunk").orderBy(*order_names)
-    d = d.withColumn("_rn", F.row_number().over(w))
-    for c in carry_cols:
-        d = d.withColumn(f"_lag_{c}", F.lag(c).over(w))
-    last_fields = list(dict.fromkeys(order_names + list(carry_cols)))
-    summary = d.groupBy(*group_cols, "_chunk").agg(
-        F.count(F.lit(1)).alias("_chunk_rows"),
-        F.max(F.struct(*last_fields)).alias("_last"),
+    seconds = F.col(time).cast("double")
+    n, first, last = df.agg(F.count(F.lit(1)), F.min(seconds), F.max(seconds)).first()
+    # Below 1, so that no row of a group lies beyond the next group's first row.
+    share = (seconds - (first or 0.0)) / ((last or 0.0) - (first or 0.0) + 1.0)
+    place = F.coalesce(F.col(group).cast("double"), F.lit(-1e300)) + F.coalesce(share, F.lit(0.0))
+    d = range_bucket(df.withColumn("_place", place), "_place", rows_per_bucket, n).drop("_place")
+    w = Window.partitionBy("_bucket", group).orderBy(*order_cols)
+    d = d.withColumns({"_rn": F.row_number().over(w), "_lag": F.lag(F.struct(*carry_cols)).over(w)})
+    ends = d.groupBy("_bucket").agg(
+        F.max(F.struct(F.col(group).alias("g"), "_rn", F.struct(*carry_cols).alias("carried"))).alias("end")
     )
-    ws = Window.partitionBy(*group_cols).orderBy("_chunk")
-    summary = summary.select(
-        *group_cols,
-        "_chunk",
-        F.coalesce(F.sum("_chunk_rows").over(ws.rowsBetween(_UNBOUNDED, -1)), F.lit(0)).alias("_before"),
-        F.lag("_last").over(ws).alias("_prev_last"),
+    # One row per range: the windows below are over the table of ranges only.
+    so_far = Window.partitionBy("end.g").orderBy("_bucket").rowsBetween(_UNBOUNDED, 0)
+    carried = ends.select(
+        F.lead("_bucket").over(Window.orderBy("_bucket")).alias("_next"),
+        F.col("end.g").alias("_group"),
+        F.sum("end._rn").over(so_far).alias("_before"),
+        F.col("end.carried").alias("_carried"),
+    )
+    j = d.join(carried, (F.col("_bucket") == F.col("_next")) & F.col(group).eqNullSafe(F.col("_group")), "left")
+    previous = F.when(F.col("_rn") == 1, F.col("_carried")).otherwise(F.col("_lag"))
+    return j.select(
+        *df.columns,
+        (F.coalesce("_before", F.lit(0)) + F.col("_rn")).cast("bigint").alias(seq_col),
+        *[previous[c].alias(f"{prev_prefix}{c}") for c in carry_cols],
     )
-    j = d.join(summary, group_cols + ["_chunk"])
-    out = j.withColumn(seq_col, (F.col("_before") + F.col("_rn")).cast("bigint"))
-    for c in carry_cols:
-        out = out.withColumn(
-            f"{prev_prefix}{c}",
-            F.when(F.col("_rn") == 1, F.col("_prev_last")[c]).otherwise(F.col(f"_lag_{c}")),
-        )
-    return out.drop("_chunk", "_rn", "_before", "_prev_last", *[f"_lag_{c}" for c in carry_cols])
 
 
 def top_k(df: DataFrame, k: int, order_cols, rank_col: str = "rank") -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.checks import strip_space
-from tablelearn.operators.joins import broadcast_if_small
 from tablelearn.operators.mining import frequent_itemsets
 from tablelearn.plans.points import cleaned_baskets
 from tablelearn.sources.tables import read_table
@@ -20,7 +19,7 @@ def brand_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order with a matched part, its distinct non-null brands."""
     li = read_table(spark, data_dir, "lineitem").select("l_orderkey", "l_partkey")
     part = read_table(spark, data_dir, "part").select(F.col("p_partkey").alias("l_partkey"), "p_brand")
-    j = li.join(broadcast_if_small(part), "l_partkey")
+    j = li.join(part, "l_partkey")
     return j.groupBy("l_orderkey").agg(F.collect_set("p_brand").alias("items"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.functions import vectors as V
 from tablelearn.operators import matrix as M
-from tablelearn.operators.rows import index_by_key
+from tablelearn.operators.rows import index_by_key, top_k
 from tablelearn.plans.vectors import VALID_VECTORS_CTE, WIDTH, valid_vectors
 from tablelearn.sources.tables import read_table
 
@@ -35,6 +35,13 @@ def _row_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _top_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells of A's first 6 rows, which hold its whole diagonal."""
+    rows = top_k(valid_vectors(spark, data_dir).select("vec_id", "features"), WIDTH, ["vec_id"])
+    cells = rows.select((F.col("rank") - 1).cast("bigint").alias("i"), F.posexplode("features").alias("j", "v"))
+    return cells.withColumn("j", F.col("j").cast("bigint"))
+
+
 def _rows(spark, data_dir) -> int:
     return valid_vectors(spark, data_dir).count()
 
@@ -82,10 +89,7 @@ SELECT (j * m + i) % (3 * m) AS i, (j * m + i) // (3 * m) AS j, v FROM a, s"""
 
 def mat_triangular(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lower and upper triangles of A, diagonal in both."""
-    cells = measurement_cells(spark, data_dir)
-    return M.lower_triangle(cells).select(F.lit("lower").alias("part"), "i", "j", "v").unionByName(
-        M.upper_triangle(cells).select(F.lit("upper").alias("part"), "i", "j", "v")
-    )
+    return M.triangles(measurement_cells(spark, data_dir))
 
 
 MAT_TRIANGULAR_SQL = f"""WITH {CELLS_CTE}
@@ -94,11 +98,11 @@ SELECT 'lower' AS part, i, j, v FROM a WHERE i >= j UNION ALL SELECT 'upper' AS
 
 def mat_diag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The diagonal of A as a min(m, 6)-square diagonal matrix."""
-    m = _rows(spark, data_dir)
-    d = min(m, WIDTH)
+    diagonal = M.diagonal(_top_cells(spark, data_dir))
+    d = diagonal.count()
     if d == 0:
         return spark.createDataFrame([], "i bigint, j bigint, v double")
-    return M.diagonal_matrix(M.diagonal(measurement_cells(spark, data_dir, m=m)), d)
+    return M.diagonal_matrix(diagonal, d)
 
 
 MAT_DIAG_SQL = f"""WITH {CELLS_CTE}, s AS (SELECT least(count(*), 6) AS d FROM dv),
@@ -119,11 +123,7 @@ SELECT i, j, CASE WHEN j = 2 OR (i BETWEEN 1 AND 2 AND j BETWEEN 1 AND 2) THEN 5
 def mat_concat(spark: SparkSession, data_dir: str) -> DataFrame:
     """[A S] and [A; S] where S squares each cell of A."""
     m = _rows(spark, data_dir)
-    a = measurement_cells(spark, data_dir, m=m)
-    s = a.select("i", "j", (F.col("v") * F.col("v")).alias("v"))
-    h = M.stack_horizontal(a, s, WIDTH).select(F.lit("horizontal").alias("kind"), "i", "j", "v")
-    v = M.stack_vertical(a, s, m).select(F.lit("vertical").alias("kind"), "i", "j", "v")
-    return h.unionByName(v)
+    return M.stack_with(measurement_cells(spark, data_dir, m=m), F.col("v") * F.col("v"), m, WIDTH)
 
 
 MAT_CONCAT_SQL = f"""WITH {CELLS_CTE}, s AS (SELECT count(*) AS m FROM dv)
@@ -172,15 +172,16 @@ MAT_MAX_ARGMAX_SQL = f"WITH {CELLS_CTE} SELECT v, i, j FROM a ORDER BY v DESC, j
 
 
 def mat_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total, column sums and row sums.  Row sums are per-row array sums (no shuffle)."""
+    """Total, column sums and row sums; only the latter need numbered rows."""
     rows = index_by_key(valid_vectors(spark, data_dir).select("vec_id", "features"), "vec_id", "i")
     row_sums = rows.select(F.lit("row").alias("axis"), F.col("i").alias("idx"), V.total("features").alias("sum"))
-    col_sums = rows.select(F.posexplode("features").alias("j", "v")).groupBy("j").agg(F.sum("v").alias("sum"))
-    col_sums = col_sums.select(F.lit("column").alias("axis"), F.col("j").cast("bigint").alias("idx"), "sum")
-    total = col_sums.agg(F.sum("sum").alias("sum")).select(
-        F.lit("all").alias("axis"), F.lit(None).cast("bigint").alias("idx"), "sum"
-    )
-    return total.unionByName(col_sums).unionByName(row_sums)
+    by_column = valid_vectors(spark, data_dir).agg(*[F.sum(F.col("features")[k]).alias(f"s{k}") for k in range(WIDTH)])
+    sums = [("all", None, sum(F.col(f"s{k}") for k in range(WIDTH)))]
+    sums += [("column", k, F.col(f"s{k}")) for k in range(WIDTH)]
+    named = [F.struct(F.lit(a).alias("axis"), F.lit(k).cast("bigint").alias("idx"), s.alias("sum")) for a, k, s in sums]
+    # An empty matrix has a total, but no columns.
+    others = by_column.select(F.inline(F.array(*named))).where("axis = 'all' or sum is not null")
+    return others.unionByName(row_sums)
 
 
 MAT_SUM_SQL = f"""WITH {CELLS_CTE}
@@ -191,7 +192,7 @@ UNION ALL SELECT 'row', i, sum(v) FROM a GROUP BY i"""
 
 def mat_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum of the main diagonal (0 for an empty matrix)."""
-    return M.trace(measurement_cells(spark, data_dir))
+    return M.trace(_top_cells(spark, data_dir))
 
 
 MAT_TRACE_SQL = f"WITH {CELLS_CTE} SELECT coalesce(sum(v), 0.0) AS trace FROM a WHERE i = j"

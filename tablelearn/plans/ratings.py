@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.checks import strip_space, valid_rating
-from tablelearn.functions.timeparts import utc_hour_number, utc_micros, utc_month
-from tablelearn.operators.joins import broadcast_if_small
+from tablelearn.functions.timeparts import utc_micros, utc_month
 from tablelearn.operators.keyed import (
     SPREAD, cogroup, combine_by_key, group_values, latest_per_key, reduce_by_key, two_level_aggregate,
 )
@@ -152,8 +151,7 @@ def consecutive_rating_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid rating with the same user's previous valid rating in time."""
     order = ["rated_at", "loaded_at", "item_id", "rating"]
     paired = pair_with_previous(
-        valid_ratings(spark, data_dir), ["user_id"], order, utc_hour_number("rated_at"),
-        ["item_id", "rating"],
+        valid_ratings(spark, data_dir), "user_id", "rated_at", order, ["item_id", "rating"]
     )
     return paired.where(F.col("seq") > 1).select(
         "user_id", "seq", "prev_item_id", "item_id", "prev_rating", "rating", "rated_at"
@@ -288,7 +286,7 @@ def centre_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid rating minus its user's mean valid rating."""
     v = valid_ratings(spark, data_dir)
     means = v.groupBy("user_id").agg(F.avg("rating").alias("_mean"))
-    return v.join(broadcast_if_small(means), "user_id").select(
+    return v.join(means, "user_id").select(
         "user_id", "item_id", "rated_at", "rating", (F.col("rating") - F.col("_mean")).alias("centred")
     )
 
@@ -345,7 +343,7 @@ SELECT draw, user_id, item_id, rating, rated_at, loaded_at FROM d JOIN num USING
 def ratings_with_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inner join of rating rows with catalogue title and genre."""
     cat = catalogue(spark, data_dir).select("item_id", "title", "genre")
-    return ratings(spark, data_dir).join(broadcast_if_small(cat), "item_id").select(
+    return ratings(spark, data_dir).join(cat, "item_id").select(
         "user_id", "item_id", "rating", "rated_at", "title", "genre"
     )
 
@@ -397,7 +395,7 @@ SELECT user_id FROM ratings WHERE rated_at >= TIMESTAMPTZ '2026-07-01 00:00:00+0
 def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating rows whose item is missing from the catalogue (every copy kept)."""
     cat = catalogue(spark, data_dir).select("item_id")
-    return ratings(spark, data_dir).join(broadcast_if_small(cat), "item_id", "left_anti").select(*RATING_COLS)
+    return ratings(spark, data_dir).join(cat, "item_id", "left_anti").select(*RATING_COLS)
 
 
 ORPHAN_RATINGS_SQL = """
@@ -419,7 +417,7 @@ def genre_rating_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per normalised genre: valid ratings (repeats once), items, mean and five-star share."""
     v = valid_ratings(spark, data_dir).distinct()
     cat = catalogue(spark, data_dir).select("item_id", normalised_genre().alias("genre"))
-    j = v.join(broadcast_if_small(cat), "item_id")
+    j = v.join(cat, "item_id")
     return j.groupBy("genre").agg(
         F.count(F.lit(1)).alias("n"),
         F.countDistinct("item_id").alias("items"),
@@ -489,7 +487,7 @@ def approx_rating_percentiles_by_genre(spark: SparkSession, data_dir: str) -> Da
     n / 10000 using a mergeable quantile sketch per genre.
     """
     cat = catalogue(spark, data_dir).select("item_id", normalised_genre().alias("genre"))
-    j = valid_ratings(spark, data_dir).join(broadcast_if_small(cat), "item_id")
+    j = valid_ratings(spark, data_dir).join(cat, "item_id")
     g = j.groupBy("genre").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("rating", [0.5, 0.9], 10000).alias("_p"),

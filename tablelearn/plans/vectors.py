@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tablelearn.functions import vectors as V
 from tablelearn.functions.checks import finite_vector
-from tablelearn.functions.timeparts import utc_hour_number
 from tablelearn.operators.rows import pair_with_previous
 from tablelearn.sources.tables import read_table
 
@@ -197,12 +196,10 @@ SELECT vec_id, list_transform(features, lambda x: CAST(sign(x) AS DOUBLE)) AS si
 def batch_vector_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Within each load batch, each vector minus the previous one in time.
 
-    Batches are few and large, so rows are windowed per (batch, UTC hour of
-    observed_at) and the hour borders are stitched with a per-hour summary.
+    Batches are few and large, so each is split into ranges of time.
     """
     v = valid_vectors(spark, data_dir)
-    paired = pair_with_previous(v, ["batch"], ["observed_at", "vec_id"], utc_hour_number("observed_at"),
-                                ["vec_id", "features"])
+    paired = pair_with_previous(v, "batch", "observed_at", ["observed_at", "vec_id"], ["vec_id", "features"])
     return paired.where(F.col("seq") > 1).select(
         "batch", "vec_id", "prev_vec_id",
         F.zip_with("features", "prev_features", lambda x, y: x - y).alias("delta"),

@@ -83,11 +83,11 @@ def test_positions_by_sort_ties_and_layout(spark):
     assert keys == sorted(keys)
 
 
-def test_pair_with_previous_across_chunks(spark):
+def test_pair_with_previous_across_ranges(spark):
     rng = np.random.default_rng(5)
     pdf = pd.DataFrame({"g": rng.integers(0, 3, 200), "t": rng.permutation(200), "x": rng.normal(size=200)})
     df = spark.createDataFrame(pdf).repartition(4)
-    out = rows.pair_with_previous(df, ["g"], ["t"], F.floor(F.col("t") / 17), ["x"]).toPandas()
+    out = rows.pair_with_previous(df, "g", "t", ["t"], ["x"], rows_per_bucket=17).toPandas()
     for g, grp in pdf.sort_values("t").groupby("g"):
         got = out[out.g == g].sort_values("seq")
         assert list(got.seq) == list(range(1, len(grp) + 1))
@@ -273,3 +273,11 @@ def test_take_from_files_uses_stored_positions(spark, tmp_path):
     assert sorted(r["draw"] for r in a) == list(range(300))
     stored = {(r["_file"], r["_row"]): r["x"] for r in rows.collect()}
     assert all(stored[(r["_file"], r["_row"])] == r["x"] for r in a)
+
+
+def test_pair_with_previous_keeps_null_groups_apart(spark):
+    df = spark.createDataFrame([(None, t) for t in range(40)] + [(0, t) for t in range(5)], "g long, t long")
+    out = rows.pair_with_previous(df, "g", "t", ["t"], ["t"], rows_per_bucket=7).collect()
+    for group, n in ((None, 40), (0, 5)):
+        got = {r.t: (r.seq, r.prev_t) for r in out if r.g == group}
+        assert got == {t: (t + 1, t - 1 if t else None) for t in range(n)}
