@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +26,3 @@ def frequent_itemsets(baskets: DataFrame, items: str, min_support: float,
         F.size("items").alias("size"),
         F.col("freq").cast("bigint").alias("freq"),
     )
-
-
-def min_count(n: int, min_support: float) -> int:
-    return int(math.ceil(min_support * n))

@@ -6,14 +6,12 @@ copies of identical rows first, so each copy is still drawn independently.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelearn.functions.keyed_random import uniform
-from tablelearn.operators.rows import index_by_buckets
 
 
 def row_key(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
@@ -64,7 +62,7 @@ def take_from_files(df: DataFrame, n: int, seed: int, draw_col: str = "draw",
 
     Stored rows are numbered by file (in name order) and row index, using one
     small per-file count; each draw's number maps to a (file, row) pair on the
-    driver, and one broadcast join of the n draws fetches the rows.
+    driver, and one join with the n draws fetches the rows.
     """
     import bisect
 
@@ -82,7 +80,6 @@ def take_from_files(df: DataFrame, n: int, seed: int, draw_col: str = "draw",
         f = bisect.bisect_right(starts, g) - 1
         picks.append((d, counts[f][0], g - starts[f]))
     draws = spark.createDataFrame(picks, f"{draw_col} int, {file_col} string, {row_col} long")
-    draws = F.broadcast(draws) if n <= 2_000_000 else draws
     return df.join(draws, [file_col, row_col])
 
 
@@ -105,25 +102,3 @@ def random_split(df: DataFrame, key: str, weights: Sequence[float], seed: int) -
     """Disjoint parts covering ``df``; each row lands in part i with weight i."""
     tagged = df.withColumn("_part", split_column(key, weights, seed))
     return [tagged.where(F.col("_part") == i).drop("_part") for i in range(len(weights))]
-
-
-def take_with_replacement(df: DataFrame, n: int, seed: int, draw_col: str = "draw",
-                          rows_per_bucket: int = 2_000_000) -> DataFrame:
-    """Exactly ``n`` uniform draws with replacement (no rows when ``df`` is empty).
-
-    Rows are numbered 0..N-1 by hash buckets of their content; draw d picks
-    number floor(u(d) * N).  The draws table has n rows and is broadcast.
-    """
-    spark = df.sparkSession
-    total = df.count()
-    if total == 0 or n <= 0:
-        return spark.createDataFrame([], f"{draw_col} int").join(df.limit(0), how="cross")
-    buckets = max(1, math.ceil(total / rows_per_bucket))
-    keyed = row_key(df).withColumn("_h", uniform(F.col("_row_key"), seed + 1))
-    keyed = keyed.withColumn("_hash_bucket", F.floor(F.col("_h") * buckets))
-    numbered = index_by_buckets(keyed, "_hash_bucket", ["_h", "_row_key"], "_row_no")
-    draws = spark.range(n).select(
-        F.col("id").cast("int").alias(draw_col),
-        F.floor(uniform(F.col("id"), seed) * F.lit(total)).cast("bigint").alias("_row_no"),
-    )
-    return numbered.join(F.broadcast(draws), "_row_no").drop("_row_no", "_row_key", "_h")

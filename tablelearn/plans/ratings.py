@@ -19,6 +19,9 @@ from tablelearn.operators.keyed import (
 )
 from tablelearn.operators.rows import pair_with_previous, positions_by_sort, top_k
 from tablelearn.operators.sampling import bernoulli_sample, stored_row_key, take_from_files
+from tablelearn.operators.similarity import column_products, scaled_cells
+from tablelearn.operators.stats import Z_99
+from tablelearn.session import checkpoint_root
 from tablelearn.sources.tables import read_table, read_table_with_position
 
 RATING_COLS = ["user_id", "item_id", "rating", "rated_at", "loaded_at"]
@@ -493,3 +496,44 @@ def approx_rating_percentiles_by_genre(spark: SparkSession, data_dir: str) -> Da
         F.percentile_approx("rating", [0.5, 0.9], 10000).alias("_p"),
     )
     return g.select("genre", "n", F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p90"))
+
+
+# ---------------------------------------------------------------- similar items
+
+SIMILARITY_THRESHOLD = 0.5
+
+
+def rating_matrix_column_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which items are rated alike: cosine of their columns in the user-by-item matrix.
+
+    A cell is the user's latest valid rating of the item.  Every two items with a common
+    user get the exact ``cosine`` and an ``estimate`` from a seeded sample of the cells.
+    """
+    checkpoint_root(spark)
+    # Lengths, chunks and both sides of the pairing read the cells, so they are merged once.
+    cells = merge_current(ratings(spark, data_dir)).select("user_id", "item_id", "rating").checkpoint()
+    scaled = scaled_cells(cells, "user_id", "item_id", "rating", SIMILARITY_THRESHOLD)
+    pairs = column_products(scaled, "user_id", "item_id", ["exact", "sampled"])
+    return pairs.select(
+        F.col("item_id_a").alias("item_a"), F.col("item_id_b").alias("item_b"),
+        F.col("exact").alias("cosine"), F.col("sampled").alias("estimate"),
+    )
+
+
+RATING_MATRIX_COLUMN_SIMILARITIES_SQL = f"""
+WITH v AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id, item_id ORDER BY rated_at DESC, loaded_at DESC, rating DESC) AS r
+  FROM ratings WHERE rating IS NOT NULL AND rating BETWEEN 1 AND 5),
+cells AS (SELECT user_id, item_id, rating FROM v WHERE r = 1),
+cols AS (SELECT item_id, max(rating) AS most, sqrt(sum(rating * rating)) AS norm FROM cells GROUP BY item_id),
+g AS (SELECT sqrt(greatest(10.0 * ln(count(*)) / {SIMILARITY_THRESHOLD}, pow({Z_99} / 0.2, 2))) AS root FROM cols),
+scaled AS (
+  SELECT user_id, item_id, rating / norm AS x,
+         CASE WHEN (('0x' || substr(md5('7:' || user_id || ':' || item_id), 1, 8))::UBIGINT + 0.5) / 4294967296.0
+                   < root / (norm / most)
+              THEN rating / most / least(root, norm / most) ELSE 0.0 END AS y
+  FROM cells JOIN cols USING (item_id) CROSS JOIN g)
+SELECT a.item_id AS item_a, b.item_id AS item_b, sum(a.x * b.x) AS cosine, sum(a.y * b.y) AS estimate
+FROM scaled a JOIN scaled b ON a.user_id = b.user_id AND a.item_id < b.item_id
+GROUP BY a.item_id, b.item_id
+"""

@@ -32,8 +32,3 @@ def commit_version(spark: SparkSession, table_dir: str, version: int) -> None:
     fs, _, jvm = _fs(spark, table_dir)
     marker = jvm.org.apache.hadoop.fs.Path(f"{table_dir.rstrip('/')}/_commits/{version}")
     fs.create(marker, True).close()
-
-
-def is_committed(spark: SparkSession, table_dir: str, version: int) -> bool:
-    fs, _, jvm = _fs(spark, table_dir)
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(f"{table_dir.rstrip('/')}/_commits/{version}"))

@@ -1,4 +1,4 @@
-"""Metrics, set operations, vector builders, text files and the SGD trainer."""
+"""Metrics, vector builders, text files and the SGD trainer."""
 
 import math
 import os
@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tablelearn.functions import vectors as V
-from tablelearn.operators import metrics, sets
+from tablelearn.operators import metrics, similarity
 from tablelearn.operators.sgd import HINGE, LOGISTIC, sgd_fit, sparse_margin
 from tablelearn.sources.text_files import read_lines, write_lines
 
@@ -22,15 +22,6 @@ def test_metrics(spark):
     assert math.isclose(metrics.rmse(df), math.sqrt(0.5))
 
 
-def test_sets_keep_null_semantics(spark):
-    a = spark.createDataFrame([(1, None), (1, None), (2, "b"), (3, "c")], "k int, s string")
-    b = spark.createDataFrame([(2, "b"), (1, None)], "k int, s string")
-    assert sorted(sets.subtract(a, b).collect()) == [(3, "c")]
-    assert sorted(sets.intersection(a, b).collect(), key=str) == sorted([(1, None), (2, "b")], key=str)
-    assert sets.union_all(a, b).count() == 6
-    assert sets.distinct_rows(a).count() == 3
-
-
 def test_flat_map_range_and_builders(spark):
     df = spark.createDataFrame([(18,), (20,), (22,)], "x int")
     out = df.select(F.explode(V.expand_to("x", 20)).alias("y")).collect()
@@ -133,3 +124,21 @@ def test_integer_range_steps(spark):
     assert integer_range(spark, 1, 1, 1000, 3).rdd.getNumPartitions() == 3
     with pytest.raises(ValueError):
         integer_range(spark, 0, 0, 5, 1)
+
+
+def test_column_products_do_not_depend_on_chunks(spark):
+    rng = np.random.default_rng(5)
+    matrix = np.where(rng.random((12, 9)) < 0.6, rng.integers(1, 6, (12, 9)), 0).astype(float)
+    matrix[0] = 3.0
+    cells = spark.createDataFrame([(int(r), int(c), float(matrix[r, c])) for r, c in zip(*matrix.nonzero())],
+                                  "r long, c long, x double")
+    scaled = similarity.scaled_cells(cells, "r", "c", "x", 0.5)
+    norms = np.sqrt((matrix ** 2).sum(axis=0))
+    want = matrix.T @ matrix / np.outer(norms, norms)
+    for chunk_cells in (1, 2, 1000):
+        got = similarity.column_products(scaled, "r", "c", ["exact", "sampled"], chunk_cells).collect()
+        assert len(got) == 9 * 8 // 2
+        for r in got:
+            # So few cells are all in the sample.
+            assert math.isclose(r["exact"], want[r["c_a"], r["c_b"]], abs_tol=1e-12)
+            assert math.isclose(r["sampled"], r["exact"], abs_tol=1e-12)

@@ -49,9 +49,21 @@ def test_combine_by_key_independent_of_partitioning(spark):
         assert math.isclose(var, want.loc[k, "<lambda_0>"], abs_tol=1e-9)
 
 
+def test_combine_by_key_merges_keys_that_span_batches(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "HELD_STATES", 1)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        df = spark.createDataFrame([(i % 5, float(i)) for i in range(100)], "k int, v double").repartition(4)
+        got = keyed.combine_by_key(df, ["k"], "v", keyed.SPREAD).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert sorted((r["k"], r["n"], r["min"], r["max"]) for r in got) == [(k, 20, k, 95.0 + k) for k in range(5)]
+
+
 def test_combine_by_key_scalar_steps_match_vectorised(spark):
     scalar = keyed.MergeableAggregate(keyed.SPREAD.state_schema, keyed.SPREAD.output_schema,
-                                      keyed.SPREAD.create, keyed.SPREAD.merge, keyed.SPREAD.finish)
+                                      keyed.SPREAD.create, keyed.SPREAD.add, keyed.SPREAD.merge, keyed.SPREAD.finish)
     df = spark.createDataFrame([(i % 4, float(i * i % 17)) for i in range(300)], "k int, v double").repartition(5)
     a = sorted(tuple(round(x, 9) for x in r) for r in keyed.combine_by_key(df, ["k"], "v", scalar).collect())
     b = sorted(tuple(round(x, 9) for x in r) for r in keyed.combine_by_key(df, ["k"], "v", keyed.SPREAD).collect())
@@ -119,15 +131,6 @@ def test_random_split_is_disjoint_cover(spark):
     assert abs(len(ia) - 3000) < 4 * math.sqrt(5000 * 0.24)
 
 
-def test_take_with_replacement(spark):
-    df = spark.createDataFrame([(i,) for i in range(30)], "x int")
-    out = sampling.take_with_replacement(df, 100, 3, "draw").collect()
-    assert sorted(r["draw"] for r in out) == list(range(100))
-    assert all(0 <= r["x"] < 30 for r in out)
-    again = sampling.take_with_replacement(df.repartition(4), 100, 3, "draw").collect()
-    assert sorted(out) == sorted(again)
-
-
 def test_zip_requires_equal_lengths(spark):
     a = spark.createDataFrame([(1,), (2,)], "k int")
     b = spark.createDataFrame([(5,)], "k int")
