@@ -252,8 +252,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
                         running = np.append(0, np.cumsum(per_key, dtype=float))
                         sums.append(running[ends] - running[ends - [len(k) for k in keys]])
                     sums.append(np.array([len(k) for k in keys]))
-                    cut = np.cumsum(lacking)[ends - 1] if len(lacking) else np.zeros(len(ends))
-                    rest.append((np.concatenate(keys)[lacking], np.append(0, np.maximum.accumulate(cut))))
+                    cut = np.append(0, np.cumsum(lacking))[np.append(0, ends)]
+                    rest.append((np.concatenate(keys)[lacking], cut))
                 at = [pa.ListArray.from_arrays(cut.astype(np.int32), pa.array(keys)) for keys, cut in rest]
                 key = batch.slice(block[0][0], len(block))
                 yield pa.record_batch(
