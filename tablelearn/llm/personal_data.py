@@ -31,11 +31,16 @@ KINDS = [*PATTERNS, "secret"]
 GENERATORS = [
     r"(?<![A-Za-z0-9_/+=-])(?=[A-Za-z_/+=-]{0,40}+[0-9])[A-Za-z0-9_/+=-]{12,}+",
     r"(?<![A-Za-z0-9])(?=[A-Za-z]{0,40}+[0-9])[A-Za-z0-9]{10,}+",
-    r"(?<=[=:]|[=:]\x20)[^\s=:]{6,}+",
+    r"(?<=[=:][\"']|[=:]\x20[\"'])[^\s\"']{6,}+|(?<=[=:]|[=:]\x20)[^\s=:\"'][^\s=:]{5,}+",
 ]
 ORDINARY = r"(?<![A-Za-z])[A-Za-z]{10,}+(?![A-Za-z])"
-KNOWN_FORMATS = [r"^AKIA[0-9A-Z]{16}$", r"^(?=.*[0-9])(?=.*[a-f])[0-9a-f]{18,}$"]
+KNOWN_FORMATS = [r"^AKIA[0-9A-Z]{16}$", r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]{18,}$"]
+#: What surrounds a value inside a span: a name with an equals sign, quotes and closing marks.
+AROUND = r"^(?:[A-Za-z_-]+=)?[^A-Za-z0-9]*|[^A-Za-z0-9]+$"
+NAMED_VALUE = r"^(?=.*[0-9])(?=.*[A-Za-z]).{8,}$"
+PLAIN_WORD = r"^[A-Za-z]?[a-z'-]*$"
 CUES = r"(?i)(?:password|passwd|secret|token|key|pwd)[^A-Za-z]{0,4}$"
+ASSIGNED = "[=:][\x20\"']*$"
 FEATURES = ["length", "digits", "upper", "lower", "marks", "switches", "hex", "cue", "assigned"]
 SPAN = "struct<kind:int,start:int,stop:int,found:string>"
 
@@ -100,8 +105,23 @@ def rule_spans(text: Column) -> Column:
     return F.filter(F.concat(*found), _valid)
 
 
+def _label(found: Column, context: Column, switches: Column) -> Column:
+    """1 for a secret, 0 for ordinary text, null where format and context leave it open.
+
+    Secrets have a known format, or are letters with digits assigned to a name such as
+    password or token.  Open are other values of such names, except plain words after a
+    colon, and long strings that switch between letters and digits.
+    """
+    bare = F.regexp_replace(found, AROUND, "")
+    known = reduce(Column.__or__, (bare.rlike(p) for p in KNOWN_FORMATS))
+    named = context.rlike(CUES) & context.rlike(ASSIGNED)
+    prose = bare.rlike(PLAIN_WORD) & context.rlike(":[\x20\"']*$")
+    is_open = (named & ~prose) | ((F.length(bare) >= 12) & (switches >= 3))
+    return F.when(known | (named & bare.rlike(NAMED_VALUE)), 1.0).when(~is_open, 0.0)
+
+
 def _candidates(rows: DataFrame, patterns: list[str]) -> DataFrame:
-    """One row per proposed span with its format and context features."""
+    """One row per proposed span with its format and context features, and its label."""
     proposed = F.array_distinct(F.concat(*(spans(F.col("text"), p, len(PATTERNS)) for p in patterns)))
     found, size = F.col("found"), F.length("found")
 
@@ -109,6 +129,8 @@ def _candidates(rows: DataFrame, patterns: list[str]) -> DataFrame:
         return F.length(F.regexp_replace("found", f"[^{of}]", "")) / size
 
     before = F.substring(F.col("text"), F.greatest(F.col("start") - 15, F.lit(1)), F.least(F.col("start"), F.lit(16)))
+    context = F.concat(before, F.regexp_extract(found, "^[A-Za-z_-]+=", 0))
+    switches = F.size(F.regexp_extract_all(found, F.lit("[0-9][A-Za-z]|[A-Za-z][0-9]"), F.lit(0)))
     return rows.select("*", F.inline(proposed)).select(
         "row",
         "start",
@@ -119,24 +141,24 @@ def _candidates(rows: DataFrame, patterns: list[str]) -> DataFrame:
         share("A-Z").alias("upper"),
         share("a-z").alias("lower"),
         (1 - share("A-Za-z0-9")).alias("marks"),
-        F.size(F.regexp_extract_all(found, F.lit("[0-9][A-Za-z]|[A-Za-z][0-9]"), F.lit(0))).cast("double").alias("switches"),
-        share("0-9a-f").alias("hex"),
-        before.rlike(CUES).cast("double").alias("cue"),
-        before.rlike("[=:][\x20\"']*$").cast("double").alias("assigned"),
+        switches.cast("double").alias("switches"),
+        share("0-9A-Fa-f").alias("hex"),
+        context.rlike(CUES).cast("double").alias("cue"),
+        context.rlike(ASSIGNED).cast("double").alias("assigned"),
+        _label(found, context, switches).alias("label"),
     )
 
 
 def fit_judge(rows: DataFrame, precision: float = 0.98):
     """Boosted trees over candidate features, and the score from which they are trusted.
 
-    Candidates in a known secret format teach what to redact; ordinary words and the
-    other candidates teach what to leave.  A fifth of them is held out, and the
+    Candidates labelled as secrets by format or context teach what to redact; ordinary
+    words and ordinary candidates teach what to leave; open ones teach nothing.  A fifth
+    of them is held out, and the
     threshold is the lowest score at which the held-out precision reaches ``precision``.
     Returns None where the rows hold only one of the two classes.
     """
-    bare = F.regexp_replace("found", "^[A-Za-z_]*=|[\"'.,;]+", "")
-    known = reduce(Column.__or__, (bare.rlike(p) for p in KNOWN_FORMATS))
-    sample = _candidates(rows, [*GENERATORS, ORDINARY]).withColumn("label", known.cast("double"))
+    sample = _candidates(rows, [*GENERATORS, ORDINARY]).where("label is not null")
     sample = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(sample)
     held_out = F.pmod(F.xxhash64("found"), F.lit(5)) == 0
     sample = sample.select("features", "label", held_out.alias("held_out")).checkpoint()
