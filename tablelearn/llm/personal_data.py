@@ -149,24 +149,30 @@ def _candidates(rows: DataFrame, patterns: list[str]) -> DataFrame:
     )
 
 
-def fit_judge(rows: DataFrame, precision: float = 0.98):
+def fit_judge(spans: DataFrame, words: DataFrame, per_class: int, precision: float = 0.98):
     """Boosted trees over candidate features, and the score from which they are trusted.
 
-    Candidates labelled as secrets by format or context teach what to redact; ordinary
-    words and ordinary candidates teach what to leave; open ones teach nothing.  A fifth
-    of them is held out, and the
-    threshold is the lowest score at which the held-out precision reaches ``precision``.
-    Returns None where the rows hold only one of the two classes.
+    ``spans`` holds the candidates of all texts.  Those labelled as secrets by format or
+    context teach what to redact; ordinary ones and ``words`` teach what to leave; open
+    ones teach nothing.  At most about ``per_class`` rows of each are drawn by a hash.  A
+    fifth of the candidates is held out of the fit, and the threshold is the lowest score
+    at which the precision on all of that fifth reaches ``precision``.  Returns None where
+    one of the two classes is missing.
     """
-    sample = _candidates(rows, [*GENERATORS, ORDINARY]).where("label is not null")
-    sample = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(sample)
     held_out = F.pmod(F.xxhash64("found"), F.lit(5)) == 0
-    sample = sample.select("features", "label", held_out.alias("held_out")).checkpoint()
-    if sample.where("not held_out").select("label").distinct().count() < 2:
+    known = spans.where("label is not null")
+    place, parts = F.pmod(F.xxhash64("found", "row", "start"), F.lit(1 << 30)), []
+    for rows in (known.where("label = 1"), known.where("label = 0"), words.where("label = 0")):
+        rows = rows.where(~held_out)
+        parts.append((rows.count(), rows))
+    if not parts[0][0] or not parts[1][0] + parts[2][0]:
         return None
-    trees = GBTClassifier(maxIter=8, maxDepth=4, seed=5, cacheNodeIds=False).fit(sample.where("not held_out"))
+    drawn = [rows.where(place < int((1 << 30) * min(1.0, per_class / max(1, n)))) for n, rows in parts]
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    sample = assembler.transform(reduce(DataFrame.unionByName, drawn)).select("features", "label").checkpoint()
+    trees = GBTClassifier(maxIter=8, maxDepth=4, seed=5, cacheNodeIds=False).fit(sample)
     score = F.round(vector_to_array("probability")[1], 2)
-    ranked = trees.transform(sample.where("held_out")).groupBy(score.alias("score"))
+    ranked = trees.transform(assembler.transform(known.where(held_out))).groupBy(score.alias("score"))
     table = ranked.agg(F.sum("label").alias("hits"), F.count("*").alias("n")).orderBy(F.desc("score")).collect()
     threshold, hits, n = 0.5, 0.0, 0
     for r in table:
@@ -176,14 +182,16 @@ def fit_judge(rows: DataFrame, precision: float = 0.98):
     return trees, max(0.05, threshold - 0.005)
 
 
-def find_personal_data(docs: DataFrame, training_docs: int = 4_000) -> DataFrame:
+def find_personal_data(docs: DataFrame, training_docs: int = 4_000, per_class: int = 50_000) -> DataFrame:
     """Spans of personal data in every whole text.
 
     Returns one row per input row: ``doc_id`` and ``found``, an array of (kind, start,
     stop, found) ordered by kind and start, places in code points, end exclusive.
-    Kinds 0 to 3 follow the rules; kind 4 (secrets) holds the trees' choices that touch
-    no rule-based span, the longest of those that overlap.  The trees learn from at most
-    ``training_docs`` texts, drawn by a hash among those with candidates.  Null and empty
+    Kinds 0 to 3 follow the rules; kind 4 (secrets) holds the candidates that format or
+    context shows to be secrets and the trees' choices, where they touch no rule-based
+    span, the longest of those that overlap.  The trees learn from about ``per_class``
+    candidates of each class at most, drawn from all texts, and from ordinary words of
+    ``training_docs`` texts; without both classes only the former are found.  Null and empty
     texts have no spans; null ids and repeated rows are searched like any other row.
     Columns other than ``doc_id`` and ``text`` are not read.
     """
@@ -200,19 +208,16 @@ def find_personal_data(docs: DataFrame, training_docs: int = 4_000) -> DataFrame
         .checkpoint()
     )
     to_judge = rows.where("text is not null").select("row", "text")
-    judge = fit_judge(to_judge.orderBy(F.xxhash64("row", "text"), "row").limit(training_docs))
-    if judge is None:
-        return rows.select("doc_id", F.col("rules").alias("found"))
-    trees, threshold = judge
-    scored = trees.transform(
-        VectorAssembler(inputCols=FEATURES, outputCol="features").transform(_candidates(to_judge, GENERATORS))
-    )
+    spans_found = _candidates(to_judge, GENERATORS).checkpoint()
+    some = to_judge.orderBy(F.xxhash64("row", "text"), "row").limit(training_docs)
+    judge = fit_judge(spans_found, _candidates(some, [ORDINARY]).checkpoint(), per_class)
+    is_secret = F.coalesce(F.col("label") == 1, F.lit(False))
+    if judge is not None:
+        trees, threshold = judge
+        spans_found = trees.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(spans_found))
+        is_secret |= vector_to_array("probability")[1] >= threshold
     span = F.struct(F.lit(len(PATTERNS)).alias("kind"), "start", "stop", "found")
-    chosen = (
-        scored.where(vector_to_array("probability")[1] >= threshold)
-        .groupBy("row")
-        .agg(F.collect_list(span).alias("chosen"))
-    )
+    chosen = spans_found.where(is_secret).groupBy("row").agg(F.collect_list(span).alias("chosen"))
     by_length = F.array_sort("chosen", lambda a, b: (b["stop"] - b["start"]) - (a["stop"] - a["start"]))
 
     def add(done: Column, new: Column) -> Column:
