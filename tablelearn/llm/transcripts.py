@@ -18,8 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MARKER = r"^\W{0,3}([A-Za-z]{1,12})\W{0,2}[:>\])]\W{0,2}(?:\s|$)"
+MARKER = r"^\W{0,3}([A-Za-z]{1,12})\W{0,2}[:>\])][^\w\s]{0,2}(?:\s|$)"
 MOST_MARKERS = 200
+#: A word names a role's speaker if at least this share of the role's turns begins with it.
+SPEAKER_SHARE = 0.01
 OPENS, CONTINUES = "opens", "continues"
 
 
@@ -34,13 +36,23 @@ def line_features(line: str, after_blank: bool, markers: set[str]) -> tuple[str,
 
 @dataclass
 class LineModel:
-    """Log-probabilities of the first state, of the next state and of every feature."""
+    """Log-probabilities of the first state, of the next state and of every feature.
+
+    ``speakers`` has the markers that name the speaker, by role.
+    """
 
     states: list[tuple[str, str]]
     first: np.ndarray
     then: np.ndarray
     emits: dict[str, np.ndarray]
     markers: set[str]
+    speakers: dict[str, set[str]]
+
+    def without_marker(self, role: str, line: str) -> str:
+        """The line without its marker, if that names the role; other words stay."""
+        found = re.match(MARKER, line)
+        named = found and found[1].lower() in self.speakers.get(role, ())
+        return line[found.end() :] if named else line
 
     def decode(self, lines: list[str]) -> list[tuple[str, str]]:
         """The most probable states of the lines (Viterbi); blank lines are skipped."""
@@ -103,30 +115,42 @@ def fit_line_model(lines: DataFrame) -> LineModel:
     emits: dict[str, np.ndarray] = {}
     for r in seen:
         emits.setdefault(r.feature, np.ones(len(states)))[at[tuple(r.state)]] += r["count"]
+    opened = {r.state.role: {} for r in seen}
+    for r in seen:
+        if r.state.part == OPENS and r.feature.startswith("marker "):
+            opened[r.state.role][r.feature.removeprefix("marker ")] = r["count"]
+    speakers = {
+        role: {m for m, n in counts.items() if m in markers and n >= SPEAKER_SHARE * sum(counts.values())}
+        for role, counts in opened.items()
+    }
     totals = sum(v for k, v in emits.items() if k.startswith("blank")) if emits else 1.0
     emits = {k: np.log(v / totals) for k, v in emits.items()}
-    return LineModel(states, np.log(first / max(1, first.sum())), np.log(then / then.sum(axis=1, keepdims=True)), emits, markers)
+    first, then = np.log(first / max(1, first.sum())), np.log(then / then.sum(axis=1, keepdims=True))
+    return LineModel(states, first, then, emits, markers, speakers)
 
 
 def parse_transcripts(transcripts: DataFrame, model: LineModel) -> DataFrame:
     """Replace ``text`` by ``turns``, an array of (role, text), in order.
 
-    Markers are removed from lines that open a turn.  A null or blank text has no turns;
-    all other columns and all rows stay.
+    Markers that name the speaker are removed from lines that open a turn.  Blank lines
+    within a turn stay, those between turns go.  A null or blank text has no turns; all
+    other columns and all rows stay.
     """
     shared = transcripts.sparkSession.sparkContext.broadcast(model)
 
     def turns_of(text: str | None) -> list[dict]:
         lines = (text or "").split("\n")
-        states, turns = iter(shared.value.decode(lines)), []
+        states, turns, blank = iter(shared.value.decode(lines)), [], []
         for line in lines:
             if not line.strip():
+                blank.append(line)
                 continue
             role, part = next(states)
             if part == OPENS or not turns:
-                turns.append({"role": role, "text": re.sub(MARKER, "", line)})
+                turns.append({"role": role, "text": shared.value.without_marker(role, line)})
             else:
-                turns[-1]["text"] += "\n" + line
+                turns[-1]["text"] += "\n" + "\n".join([*blank, line])
+            blank = []
         return turns
 
     @F.arrow_udf("array<struct<role:string,text:string>>")
