@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,9 @@ BANDS, BAND_REGISTERS = 32, 6
 REGISTERS = BANDS * BAND_REGISTERS
 BASE, RATE = 1.02, 20
 CHUNK = 128
+BLOCK_SETS, BLOCK_COST = 1000, 1_000_000
+COLUMNS = 4096
+MOST_SENT = 1_000_000
 #: A pair is ruled out where even the least wanted similarity is exp(18) times less likely
 #: than the best one, which is six standard deviations.
 LEAST_LOG_RATIO = -18.0
@@ -121,7 +125,28 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
     return members.drop("n").join(weights, "node")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _full_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
+    """``node`` and ``shingles`` of the wanted sets, read from their texts again."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles = [shingle_set(t.as_py(), shingle_words).view(np.int64) for t in batch.column("text")]
+            yield pa.record_batch([batch.column("node"), pa.array(shingles, pa.list_(pa.int64()))], ["node", "shingles"])
+
+    keys = wanted.select("node", F.col("doc_id").alias("of_doc"), F.col("text_key").alias("of_text")).checkpoint()
+    if keys.count() <= MOST_SENT:
+        keys = F.broadcast(keys)
+    same = F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.xxhash64("text") == F.col("of_text"))
+    texts = docs.join(keys, same).select("node", "text")
+    return texts.mapInArrow(run, "node long, shingles array<long>").checkpoint()
+
+
+def _of(table: DataFrame, end: str) -> DataFrame:
+    """The table with its node named ``end`` and all other columns ending in it."""
+    return table.select(*(F.col(c).alias(end if c == "node" else f"{c}_{end}") for c in table.columns))
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """Those pairs (``a``, ``b``) whose full sets are similar enough."""
 
     @F.pandas_udf("boolean")
@@ -129,36 +154,93 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, shingle_words
         sketches = [np.frombuffer(b"".join(s), np.int16).reshape(-1, REGISTERS) for s in (a, b)]
         return pd.Series(log_ratio(*sketches, size_a.to_numpy(), size_b.to_numpy(), percent / 100) >= LEAST_LOG_RATIO)
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            shingles = [shingle_set(t.as_py(), shingle_words).view(np.int64) for t in batch.column("text")]
-            yield pa.record_batch([batch.column("node"), pa.array(shingles, pa.list_(pa.int64()))], ["node", "shingles"])
-
-    def of(table: DataFrame, end: str) -> DataFrame:
-        return table.select(*(F.col(c).alias(end if c == "node" else f"{c}_{end}") for c in table.columns))
-
     known = sets.select("node", "size", "sketch")
-    close = (
-        pairs.join(of(known, "a"), "a")
-        .join(of(known, "b"), "b")
+    both = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    return (
+        pairs.join(_of(known, "a"), "a")
+        .join(_of(known, "b"), "b")
         .where(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
         .where(likely("sketch_a", "sketch_b", "size_a", "size_b"))
         .select("a", "b")
-        .checkpoint()
-    )
-    wanted = close.select(F.col("a").alias("node")).union(close.select("b")).distinct()
-    keys = sets.join(wanted, "node").select("node", F.col("doc_id").alias("of_doc"), F.col("text_key").alias("of_text"))
-    texts = docs.join(keys, F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.xxhash64("text") == F.col("of_text")))
-    full = texts.select("node", "text").mapInArrow(hashed, "node long, shingles array<long>").checkpoint()
-    both = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    return (
-        close.join(of(full, "a"), "a")
-        .join(of(full, "b"), "b")
+        .join(_of(full, "a"), "a")
+        .join(_of(full, "b"), "b")
         .where(both * 100 >= (F.size("shingles_a") + F.size("shingles_b") - both) * percent)
         .select("a", "b")
     )
 
 
+def shared_counts(a: pa.ListArray, b: pa.ListArray) -> np.ndarray:
+    """How many shingles every set of ``a`` shares with every set of ``b``."""
+    sides = [(np.repeat(np.arange(len(x)), x.value_lengths()), x.flatten().to_numpy()) for x in (a, b)]
+    common = np.intersect1d(sides[0][1], sides[1][1])
+    counts = np.zeros((len(a), len(b)), np.float32)
+    for at in range(0, len(common), COLUMNS):
+        columns, parts = common[at : at + COLUMNS], []
+        for (row, shingle), n in zip(sides, counts.shape):
+            place = np.minimum(np.searchsorted(columns, shingle), len(columns) - 1)
+            held = columns[place] == shingle
+            parts.append(np.zeros((n, len(columns)), np.float32))
+            parts[-1][row[held], place[held]] = 1
+        counts += parts[0] @ parts[1].T
+    return counts
+
+
+def joined_by_links(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every row and column of a link matrix the first row that links join it to, or its size."""
+    none = len(linked)
+    rows, columns = np.arange(none), np.full(linked.shape[1], none)
+    while True:
+        columns = np.where(linked, rows[:, None], none).min(axis=0, initial=none)
+        after = np.minimum(rows, np.where(linked, columns, none).min(axis=1, initial=none))
+        if (after == rows).all():
+            return rows, columns
+        rows = after
+
+
+def _bridges(members: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Links between sets that share a bucket but not yet a root.
+
+    Members outside the bucket's main component are compared with all members, as
+    blocks of bounded size, so that any number of tasks can share a large bucket.  A
+    block returns at most one link per member.
+    """
+    members = members.join(full, "node").withColumn("apart", F.col("root") != F.col("main"))
+    cost = F.size("shingles") + BLOCK_COST // BLOCK_SETS
+    blocks = members.groupBy("bucket").agg(
+        F.ceil(F.sum(F.when(F.col("apart"), cost).otherwise(0)) / BLOCK_COST).alias("n_apart"),
+        F.ceil(F.sum(cost) / BLOCK_COST).alias("n_all"),
+    )
+    members = members.join(blocks, "bucket")
+    dealt = "transform(sequence(0, {} - 1), other -> struct({} as x, {} as y))"
+    own = "pmod(xxhash64(node), {})"
+    columns = ["bucket", "node", "shingles"]
+    apart = members.where("apart").select(
+        *columns, F.lit(True).alias("apart"), F.expr(f"inline({dealt.format('n_all', own.format('n_apart'), 'other')})")
+    )
+    every = members.select(
+        *columns, F.lit(False).alias("apart"), F.expr(f"inline({dealt.format('n_apart', 'other', own.format('n_all'))})")
+    )
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        sides = [table.filter(mask) for mask in (table["apart"], pc.invert(table["apart"]))]
+        if not all(map(len, sides)):
+            return none
+        sets = [side["shingles"].combine_chunks() for side in sides]
+        sets = [x.chunk(0) if isinstance(x, pa.ChunkedArray) else x for x in sets]
+        nodes = [side["node"].to_numpy() for side in sides]
+        shared = shared_counts(*sets)
+        sizes = [x.value_lengths().to_numpy() for x in sets]
+        linked = shared * 100 >= (sizes[0][:, None] + sizes[1] - shared) * percent
+        first, second = joined_by_links(linked)
+        a, b = np.append(first, second), np.concatenate(nodes)
+        held = a < len(first)
+        return pa.table({"a": nodes[0][a[held]], "b": b[held]})
+
+    none = pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+    return apart.union(every).groupBy("bucket", "x", "y").applyInArrow(run, "a long, b long").where("a <> b")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, percent: int = 85) -> DataFrame:
     """Connected groups of documents whose shingle sets are similar.
 
@@ -170,53 +252,36 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, percent: int
     over when the smallest is taken.  Repeated rows share one group, and all that carry
     the smallest id are kept.  Columns other than ``doc_id`` and ``text`` are not read.
 
-    Sets that agree in a band of registers are compared in rounds.  In each, a few texts
-    of every bucket, first the most copied one, meet those members that no link joins to
-    them yet, and then leave the bucket.  A group of near copies thus costs about one
-    comparison per member, while every pair of a bucket is either compared or already
-    connected.  Two sets at the least similarity miss all 32 bands once in 4 million
-    pairs, more similar ones practically never.
+    Of the sets that agree in a band of registers, all meet the most copied one first,
+    which joins most groups with one comparison per member.  Only members that stay
+    apart are then compared with the whole bucket, so no link is lost.  Two sets at the
+    least similarity miss all 32 bands once in 4 million pairs, more similar ones
+    practically never.
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     marked = _sketched(docs, shingle_words)
-    named = marked.where("size > 0").groupBy("digest").agg(F.min("row").alias("node"), F.min("doc_id").alias("first")).checkpoint()
-    sets = marked.join(named.select("node"), F.col("row") == F.col("node")).drop("row", "digest").checkpoint()
-    live = _bucket_members(sets).withColumn("root", F.col("node")).checkpoint()
-    links = None
-    most = 1
-    while not live.isEmpty():
-        buckets = live.groupBy("bucket").agg(
-            F.count("*").alias("n"), F.max(F.struct("weight", "node")).alias("top")
-        )
-        drawn = F.expr(f"pmod(xxhash64(node), n) < {most - 1}")
-        placed = live.join(buckets, "bucket").select(
-            "bucket", "node", "weight", "root", ((F.col("node") == F.col("top.node")) | drawn).alias("leads")
-        ).checkpoint()
-        leaders = placed.where("leads").select("bucket", F.col("node").alias("leader"), F.col("root").alias("of_root"))
-        pairs = (
-            placed.join(leaders, "bucket")
-            .where("root <> of_root")
-            .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
-            .distinct()
-        )
-        found = _confirmed(pairs, sets, docs, shingle_words, percent)
-        links = (found if links is None else links.union(found)).checkpoint()
-        roots = connected_components(links)
-        rest = placed.where("not leads").drop("root", "leads").join(roots, "node", "left")
-        rest = rest.withColumn("root", F.coalesce("root", "node"))
-        open_buckets = rest.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        live = rest.join(open_buckets.select("bucket"), "bucket").checkpoint()
-        most *= 4
-    if links is not None:
-        roots = connected_components(links)
-        named = named.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        least = named.groupBy("root").agg(F.min("first").alias("component_id"))
-        named = named.join(least, "root")
-    else:
-        named = named.withColumn("component_id", F.col("first"))
+    classes = marked.where("size > 0").groupBy("digest").agg(F.min("row").alias("node"), F.min("doc_id").alias("first")).checkpoint()
+    sets = marked.join(classes.select("node"), F.col("row") == F.col("node")).drop("row", "digest").checkpoint()
+    members = _bucket_members(sets).checkpoint()
+    full = _full_sets(docs, sets.join(members.select("node").distinct(), "node"), shingle_words)
+
+    leaders = members.groupBy("bucket").agg(F.max(F.struct("weight", "node"))["node"].alias("leader")).checkpoint()
+    others = members.join(leaders, "bucket").where("node <> leader").select("bucket", "node", "leader").checkpoint()
+    pairs = others.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
+    links = _confirmed(pairs, sets, full, percent).checkpoint()
+
+    roots = connected_components(links)
+    mains = leaders.join(_of(roots, "leader"), "leader", "left").select("bucket", F.coalesce("root_leader", "leader").alias("main"))
+    placed = others.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root")).join(mains, "bucket")
+    split = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    links = links.union(_bridges(placed.join(split.select("bucket"), "bucket"), full, percent))
+
+    classes = classes.join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    least = classes.groupBy("root").agg(F.min("first").alias("component_id"))
+    named = classes.join(least, "root").select("digest", "component_id")
     columns = ["doc_id", F.col("size").alias("n_shingles"), "component_id"]
-    grouped = marked.where("size > 0").join(named.select("digest", "component_id"), "digest").select(*columns)
+    grouped = marked.where("size > 0").join(named, "digest").select(*columns)
     alone = marked.where("size = 0").withColumn("component_id", F.col("doc_id")).select(*columns)
     return grouped.union(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
