@@ -198,27 +198,27 @@ def joined_by_links(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _bridges(members: DataFrame, full: DataFrame, percent: int) -> DataFrame:
-    """Links between sets that share a bucket but not yet a root.
+    """Links between the sets of one ``leader`` that don't share a root yet.
 
-    Members outside the bucket's main component are compared with all members, as
-    blocks of bounded size, so that any number of tasks can share a large bucket.  A
-    block returns at most one link per member.
+    Members outside the leader's component are compared with all members, as blocks of
+    bounded size, so that any number of tasks can share a large group.  A block returns
+    at most one link per member.
     """
-    members = members.join(full, "node").withColumn("apart", F.col("root") != F.col("main"))
-    cost = F.size("shingles") + BLOCK_COST // BLOCK_SETS
-    blocks = members.groupBy("bucket").agg(
+    cost = F.col("size") + BLOCK_COST // BLOCK_SETS
+    blocks = members.groupBy("leader").agg(
         F.ceil(F.sum(F.when(F.col("apart"), cost).otherwise(0)) / BLOCK_COST).alias("n_apart"),
         F.ceil(F.sum(cost) / BLOCK_COST).alias("n_all"),
     )
-    members = members.join(blocks, "bucket")
-    dealt = "transform(sequence(0, {} - 1), other -> struct({} as x, {} as y))"
+    members = members.join(blocks, "leader")
+    dealt = "inline(transform(sequence(0, {} - 1), other -> struct({} as x, {} as y)))"
     own = "pmod(xxhash64(node), {})"
-    columns = ["bucket", "node", "shingles"]
-    apart = members.where("apart").select(
-        *columns, F.lit(True).alias("apart"), F.expr(f"inline({dealt.format('n_all', own.format('n_apart'), 'other')})")
-    )
-    every = members.select(
-        *columns, F.lit(False).alias("apart"), F.expr(f"inline({dealt.format('n_apart', 'other', own.format('n_all'))})")
+    apart = F.expr(dealt.format("n_all", own.format("n_apart"), "other"))
+    every = F.expr(dealt.format("n_apart", "other", own.format("n_all")))
+    dealt = (
+        members.where("apart")
+        .select("leader", "node", "apart", apart)
+        .union(members.select("leader", "node", F.lit(False), every))
+        .join(full, "node")
     )
 
     def run(table: pa.Table) -> pa.Table:
@@ -238,7 +238,7 @@ def _bridges(members: DataFrame, full: DataFrame, percent: int) -> DataFrame:
         return pa.table({"a": nodes[0][a[held]], "b": b[held]})
 
     none = pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
-    return apart.union(every).groupBy("bucket", "x", "y").applyInArrow(run, "a long, b long").where("a <> b")
+    return dealt.groupBy("leader", "x", "y").applyInArrow(run, "a long, b long").where("a <> b")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, percent: int = 85) -> DataFrame:
@@ -254,7 +254,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, percent: int
 
     Of the sets that agree in a band of registers, all meet the most copied one first,
     which joins most groups with one comparison per member.  Only members that stay
-    apart are then compared with the whole bucket, so no link is lost.  Two sets at the
+    apart are then compared with all that met the same one, so no link is lost.  Two sets at the
     least similarity miss all 32 bands once in 4 million pairs, more similar ones
     practically never.
     """
@@ -266,16 +266,21 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, percent: int
     members = _bucket_members(sets).checkpoint()
     full = _full_sets(docs, sets.join(members.select("node").distinct(), "node"), shingle_words)
 
-    leaders = members.groupBy("bucket").agg(F.max(F.struct("weight", "node"))["node"].alias("leader")).checkpoint()
-    others = members.join(leaders, "bucket").where("node <> leader").select("bucket", "node", "leader").checkpoint()
-    pairs = others.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
+    leaders = members.groupBy("bucket").agg(F.max(F.struct("weight", "node"))["node"].alias("leader"))
+    led = members.join(leaders, "bucket").where("node <> leader").select("leader", "node").distinct().checkpoint()
+    pairs = led.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
     links = _confirmed(pairs, sets, full, percent).checkpoint()
 
     roots = connected_components(links)
-    mains = leaders.join(_of(roots, "leader"), "leader", "left").select("bucket", F.coalesce("root_leader", "leader").alias("main"))
-    placed = others.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root")).join(mains, "bucket")
-    split = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    links = links.union(_bridges(placed.join(split.select("bucket"), "bucket"), full, percent))
+    placed = (
+        led.join(roots, "node", "left")
+        .withColumn("root", F.coalesce("root", "node"))
+        .join(_of(roots, "leader"), "leader", "left")
+        .withColumn("apart", F.col("root") != F.coalesce("root_leader", "leader"))
+    )
+    split = placed.groupBy("leader").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    placed = placed.join(split.select("leader"), "leader").join(sets.select("node", "size"), "node").checkpoint()
+    links = links.union(_bridges(placed, full, percent))
 
     classes = classes.join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = classes.groupBy("root").agg(F.min("first").alias("component_id"))
