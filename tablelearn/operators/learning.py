@@ -9,8 +9,12 @@ iteration is one distributed aggregate over a cached table.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -98,3 +102,27 @@ def gradient_descent_least_squares(df: DataFrame, features: str, label: str, d:
         if converged:
             break
     return LinearWeights(w, t_done)
+
+
+def kmeans_by_size(df: DataFrame, features: str, sizes: Iterable[int], starts: int,
+                   parallel: int = 8) -> dict[int, list[list[float]]]:
+    """Per number of clusters the centres of the cheapest of ``starts`` k-means fits.
+
+    A single fit can end in a poor local optimum.  The fits share one cached table and
+    run side by side, so that small ones don't leave the cluster idle.
+    """
+    data = df.select(dense_vectors(features).alias("features")).persist()
+    try:
+        if data.isEmpty():
+            return {}
+        plans = [(k, seed) for k in sizes for seed in range(starts)]
+
+        def fit(plan: tuple[int, int]) -> tuple[float, list]:
+            model = KMeans(k=plan[0], maxIter=100, seed=plan[1]).fit(data)
+            return model.summary.trainingCost, [c.tolist() for c in model.clusterCenters()]
+
+        with ThreadPool(parallel) as pool:
+            fits = pool.map(inheritable_thread_target(df.sparkSession)(fit), plans)
+        return {k: min((f for p, f in zip(plans, fits) if p[0] == k), key=lambda f: f[0])[1] for k in sizes}
+    finally:
+        data.unpersist()

@@ -58,15 +58,19 @@ def left_singular_rows(df: DataFrame, key: str, vector: str, s: np.ndarray, v: n
     return df.select(key, F.array(*parts).alias("u") if parts else F.array().cast("array<double>").alias("u"))
 
 
+def solve_moments(ata: np.ndarray, atb: np.ndarray, rcond: float = 1e-7) -> tuple[np.ndarray, int]:
+    """Minimum-norm X minimising |A X - B|^2 from A'A and A'B, and the numerical rank of A.
+
+    A'A is factorised once, however many columns B has.
+    """
+    vals, vecs = np.linalg.eigh(ata)
+    s = np.sqrt(np.clip(vals, 0.0, None))
+    keep = s > rcond * s.max(initial=0.0)
+    scaled = (vecs[:, keep].T @ atb).T / vals[keep]
+    return vecs[:, keep] @ scaled.T, int(keep.sum())
+
+
 def least_squares(df: DataFrame, vector: str, label: str, d: int, rcond: float = 1e-7):
     """Minimum-norm x minimising |A x - b|^2, and the numerical rank of A."""
     _, _, z = collect_moments(df, vector, d, extra_cols=[label])
-    ata = z[:d, :d]
-    atb = z[:d, d]
-    vals, vecs = np.linalg.eigh(ata)
-    s = np.sqrt(np.clip(vals, 0.0, None))
-    if s.max(initial=0.0) == 0:
-        return np.zeros(d), 0
-    keep = s > rcond * s.max()
-    x = vecs[:, keep] @ ((vecs[:, keep].T @ atb) / vals[keep])
-    return x, int(keep.sum())
+    return solve_moments(z[:d, :d], z[:d, d], rcond)

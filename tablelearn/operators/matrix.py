@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelearn.functions.keyed_random import key_string, uniform
 from tablelearn.operators.rows import index_by_key
 
 
@@ -92,3 +93,24 @@ def argmax(cells: DataFrame) -> DataFrame:
 
 def trace(cells: DataFrame) -> DataFrame:
     return cells.where(F.col("i") == F.col("j")).agg(F.coalesce(F.sum("v"), F.lit(0.0)).alias("trace"))
+
+
+def random_cells(spark, m: int, n: int, seed: int) -> DataFrame:
+    """An m x n matrix of uniform draws that depend on the seed and the cell's place alone."""
+    parts = max(spark.sparkContext.defaultParallelism, m * n // 4_000_000 + 1)
+    cells = spark.range(0, m * n, 1, parts).select((F.col("id") / n).cast("bigint").alias("i"), (F.col("id") % n).alias("j"))
+    return cells.withColumn("v", uniform(key_string(F.col("i"), F.col("j")), seed))
+
+
+def side_by_side(a: DataFrame, b: DataFrame, keys: list[str], missing: float = 0.0) -> DataFrame:
+    """The cells of two sparse matrices as ``a`` and ``b``, one row per cell that either has."""
+    cells = a.withColumnRenamed("v", "a").join(b.withColumnRenamed("v", "b"), keys, "full_outer")
+    return cells.select(*keys, *(F.coalesce(side, F.lit(missing)).alias(side) for side in ("a", "b")))
+
+
+def cells_to_rows(cells: DataFrame, width: int, missing: float = 0.0) -> DataFrame:
+    """One array ``features`` of ``width`` values per row that has a cell, in column order."""
+    held = cells.groupBy("i").agg(F.map_from_entries(F.collect_list(F.struct("j", "v"))).alias("_cells"))
+    columns = F.sequence(F.lit(0), F.lit(width - 1))
+    values = F.transform(columns, lambda j: F.coalesce(F.try_element_at("_cells", j.cast("bigint")), F.lit(missing)))
+    return held.select("i", values.alias("features"))

@@ -1,4 +1,4 @@
-"""Frequent itemsets with Spark's parallel FP-growth."""
+"""Frequent itemsets with Spark's parallel FP-growth, and the rules between them."""
 
 from __future__ import annotations
 
@@ -26,3 +26,28 @@ def frequent_itemsets(baskets: DataFrame, items: str, min_support: float,
         F.size("items").alias("size"),
         F.col("freq").cast("bigint").alias("freq"),
     )
+
+
+def association_rules(itemsets: DataFrame, n: int, min_confidence: float) -> DataFrame:
+    """Rules 'baskets with these items also hold that one' between frequent itemsets.
+
+    ``itemsets`` holds ``items`` (sorted, without repeats) and ``freq``, and every subset
+    of a set that it holds; ``n`` is the number of baskets.  Each set of two and more
+    items gives one rule per item: its frequency is found by one join with the sets that
+    lack the item, and the frequency of the item itself by another.
+    """
+    parts = F.transform("items", lambda y: F.struct(F.array_except("items", F.array(y)).alias("antecedent"), y.alias("consequent")))
+    rules = itemsets.where(F.size("items") > 1).select("freq", F.inline(parts))
+    sets = itemsets.select(F.col("items").alias("antecedent"), F.col("freq").alias("_with"))
+    single = itemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("consequent"), F.col("freq").alias("_alone"))
+    confidence = F.col("freq") / F.col("_with")
+    return (
+        rules.join(sets, "antecedent")
+        .where(confidence >= min_confidence)
+        .join(single, "consequent")
+        .select(
+            F.concat(F.lit("["), F.array_join("antecedent", ","), F.lit("] => "), F.col("consequent")).alias("rule"),
+            "antecedent", "consequent", "freq", confidence.alias("confidence"),
+            (confidence / (F.col("_alone") / F.lit(n))).alias("lift"),
+        )
+    )

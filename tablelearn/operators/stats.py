@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.functions.keyed_random import uniform
-from tablelearn.functions.special import chi2_survival_udf
+from tablelearn.functions.special import chi2_survival, chi2_survival_udf
 
 SUMMARY_SCHEMA = ["max", "min", "mean", "variance", "l1", "l2", "nonzeros", "n"]
 
@@ -248,3 +248,27 @@ def goodness_of_fit(counts: DataFrame, observed: str = "observed") -> DataFrame:
         F.when(F.col("dof") > 0, chi2_survival_udf("statistic", F.col("dof").cast("double"))).alias("p_value"),
         "n",
     )
+
+
+def independence_tests(df: DataFrame, vector: str, category: str, d: int) -> list[tuple[int, float, int, float]]:
+    """Chi-squared tests of whether a position is above 0 independently of the category.
+
+    One pass counts the rows and the positive values of all ``d`` positions per category;
+    only these counts reach the driver.  Returns (position, statistic, degrees of freedom,
+    upper tail); with a single category or presence value nothing can depend: 0, 0 and 1.
+    """
+    above = F.array(*(F.count_if(F.col(vector)[k] > 0) for k in range(d)))
+    counted = df.groupBy(category).agg(F.count("*").alias("n"), above.alias("above")).collect()
+    if not counted:
+        return []
+    rows = np.array([r["n"] for r in counted], float)
+    present = np.array([r["above"] for r in counted], float)
+    cells = np.stack([present, rows[:, None] - present])
+    expected = cells.sum(axis=1, keepdims=True) * (rows / rows.sum())[:, None]
+    parts = np.divide((cells - expected) ** 2, expected, out=np.zeros_like(cells), where=expected > 0)
+    tests = []
+    for k, statistic in enumerate(parts.sum(axis=(0, 1)).tolist()):
+        dof = (int((cells[:, :, k].sum(axis=1) > 0).sum()) - 1) * (len(rows) - 1)
+        tail = chi2_survival(statistic, dof) if dof else 1.0
+        tests.append((k, statistic if dof else 0.0, dof, tail if tail >= 1e-300 else 0.0))
+    return tests

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.checks import strip_space
-from tablelearn.operators.mining import frequent_itemsets
+from tablelearn.operators.mining import association_rules, frequent_itemsets
 from tablelearn.plans.points import cleaned_baskets
+from tablelearn.session import checkpoint_root
 from tablelearn.sources.tables import read_table
 
 BRAND_SUPPORT = 0.02
 BASKET_SUPPORT = 0.2
 CLEAN_SUPPORT = 0.02
+LEAST_CONFIDENCE = 0.5
 
 
 def brand_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +48,14 @@ def normalized_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequent_itemsets(cleaned_baskets(spark, data_dir), "items", CLEAN_SUPPORT)
 
 
+def basket_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules between cleaned products: support 0.02, confidence 0.5 and more."""
+    checkpoint_root(spark)
+    baskets = cleaned_baskets(spark, data_dir)
+    found = frequent_itemsets(baskets, "items", CLEAN_SUPPORT).checkpoint()
+    return association_rules(found, baskets.count(), LEAST_CONFIDENCE)
+
+
 def _itemset_sql(baskets_cte: str, support: float, with_items: bool) -> str:
     """Itemsets of up to three items by self-joins of distinct (basket, item) rows."""
     items_col = "items, " if with_items else ""

@@ -15,9 +15,8 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.clustering import KMeans, KMeansModel, LDA
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,18 +24,21 @@ from pyspark.sql import functions as F
 from tablelearn.functions import vectors as V
 from tablelearn.functions.checks import finite_vector, is_finite, non_negative_vector, strictly_ascending
 from tablelearn.functions.text import tokens
+from tablelearn.operators.factorisation import Factorisation
 from tablelearn.operators.learning import (
-    LinearWeights, dense_vectors, gradient_descent_least_squares, sparse_vectors, spread,
+    LinearWeights, dense_vectors, gradient_descent_least_squares, kmeans_by_size, sparse_vectors, spread,
 )
 from tablelearn.operators import bayes, metrics
-from tablelearn.operators.rows import index_by_key
 from tablelearn.operators.sampling import split_column
+from tablelearn.operators.stats import independence_tests
 from tablelearn.operators.sgd import HINGE, LOGISTIC, sgd_fit, sparse_margin
-from tablelearn.plans.ratings import merge_current, ratings
+from tablelearn.plans.ratings import catalogue, merge_current, normalised_genre, ratings
 from tablelearn.plans.statistics import valid_embeddings
 from tablelearn.plans.vectors import WIDTH, valid_vectors
 from tablelearn.session import checkpoint_root, new_work_dir, remove_own_folder
+from tablelearn.sources.sinks import append_unseen
 from tablelearn.sources.tables import read_table
+from tablelearn.sources.text_lines import lines_under, parse_labeled_points
 
 SPLIT_SEED = 11
 FIT_SEED = 0
@@ -44,6 +46,9 @@ SPARSE_WIDTH = 300
 TERMS = 24
 LDA_TOPICS = 3
 DOC_VOCABULARY = 1000
+TOP_ITEMS = 10
+LIKED = 4.0
+KMEANS_SIZES, KMEANS_STARTS = range(2, 9), 6
 
 
 def _split(df: DataFrame, key: str, train_share: float, seed: int = SPLIT_SEED):
@@ -65,6 +70,29 @@ def fit_linear(spark: SparkSession, data_dir: str) -> tuple[LinearWeights, DataF
     return gradient_descent_least_squares(pts, "features", "label", 8), pts
 
 
+def score_lines(spark: SparkSession, lines: DataFrame, model_path: str) -> tuple[DataFrame, DataFrame]:
+    """Score ``label,f1 ... f8`` lines with a saved linear model; returns (scored, quarantine)."""
+    model, parsed = LinearWeights.load(spark, model_path), parse_labeled_points(lines)
+    scored = model.transform(parsed.good.join(lines.select("line_id", "path"), "line_id"))
+    return scored.select("line_id", "path", "label", "prediction"), parsed.quarantine
+
+
+def score_point_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the linear model and apply the reloaded one to the stored point files."""
+    folder = new_work_dir(spark, "linear-model")
+    fit_linear(spark, data_dir)[0].save(spark, folder)
+    scored, _ = score_lines(spark, lines_under(read_table(spark, data_dir, "raw_lines"), "ml/points/"), folder)
+    remove_own_folder(spark, folder)
+    return scored
+
+
+def score_arrived_files(spark: SparkSession, lines: DataFrame, model_path: str, out_dir: str) -> dict:
+    """Score newly arrived lines once: a rerun adds only lines that aren't in the output yet."""
+    scored, rejected = score_lines(spark, lines, model_path)
+    return {"scored": append_unseen(spark, scored, f"{out_dir}/scored", "line_id"),
+            "quarantined": append_unseen(spark, rejected, f"{out_dir}/quarantine", "line_id")}
+
+
 def linear_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full-batch gradient descent least squares (no intercept); every point scored."""
     model, pts = fit_linear(spark, data_dir)
@@ -191,6 +219,45 @@ def tree_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(list(enumerate(lines)), "line_no int, line string")
 
 
+def liked_examples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Training and test pairs with the item's genre and the user's mean training rating.
+
+    ``features`` declares the genre as an unordered category in its column metadata.
+    """
+    items = catalogue(spark, data_dir).select("item_id", normalised_genre().alias("genre"))
+    pairs = current_pairs(spark, data_dir).join(items, "item_id").withColumn(
+        "label", (F.col("rating") >= LIKED).cast("double"))
+    pairs = pairs.withColumn("_key", F.concat_ws(":", "user_id", "item_id"))
+    train, test = _split(pairs, "_key", 0.7)
+    means = train.groupBy("user_id").agg(F.avg("rating").alias("user_mean"))
+    overall = train.agg(F.avg("rating")).first()[0] or 0.0
+    genres = StringIndexer(inputCol="genre", outputCol="genre_number", stringOrderType="alphabetAsc").fit(items)
+    assembler = VectorAssembler(inputCols=["genre_number", "user_mean"], outputCol="features")
+
+    def prepared(part: DataFrame) -> DataFrame:
+        known = part.join(means, "user_id", "left").fillna(overall, ["user_mean"])
+        return assembler.transform(genres.transform(known)).select("user_id", "item_id", "label", "features")
+
+    return prepared(train), prepared(test)
+
+
+def fit_liked_tree(spark: SparkSession, data_dir: str) -> tuple[DecisionTreeClassificationModel | None, DataFrame]:
+    """A Gini tree (depth 5, 32 bins, or one per genre if there are more); none without training pairs."""
+    train, test = liked_examples(spark, data_dir)
+    if train.isEmpty():
+        return None, test
+    genres = train.schema["features"].metadata["ml_attr"]["attrs"]["nominal"][0]["vals"]
+    tree = DecisionTreeClassifier(impurity="gini", maxDepth=5, maxBins=max(32, len(genres)), seed=FIT_SEED)
+    return tree.fit(train), test
+
+
+def liked_rating_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a user will rate an item 4 and more, from its genre and the user's mean rating."""
+    model, test = fit_liked_tree(spark, data_dir)
+    scored = model.transform(test) if model else test.withColumn("prediction", F.lit(0.0))
+    return scored.select("user_id", "item_id", "label", "prediction")
+
+
 # ------------------------------------------------------------ naive Bayes
 
 def term_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,6 +267,13 @@ def term_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     ).dropDuplicates(["doc_id"])
 
 
+def term_category_independence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the presence of each vocabulary term depends on the document category."""
+    docs = term_documents(spark, data_dir).where(F.col("category").isin(0.0, 1.0, 2.0))
+    tests = independence_tests(docs, "counts", "category", TERMS)
+    return spark.createDataFrame(tests, "term int, statistic double, dof int, p_value double")
+
+
 def fit_naive_bayes(spark, data_dir):
     docs = term_documents(spark, data_dir).where(F.col("category").isin(0.0, 1.0, 2.0)).select(
         "doc_id", F.col("category").alias("label"), "category", dense_vectors("counts").alias("features"))
@@ -326,10 +400,13 @@ def isotonic_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ k-means
 
+def _distances(features: str, centres) -> Column:
+    return F.array(*[V.squared_distance(features, F.array(*[F.lit(float(x)) for x in c])) for c in centres])
+
+
 def assign_nearest(df: DataFrame, features: str, centres: list[list[float]]) -> DataFrame:
     """Nearest centre (ties to the lower number) and squared distance, JVM-side."""
-    dists = F.array(*[V.squared_distance(features, F.array(*[F.lit(float(x)) for x in c])) for c in centres])
-    with_d = df.withColumn("_d", dists)
+    with_d = df.withColumn("_d", _distances(features, centres))
     return with_d.withColumn("sq_distance", F.array_min("_d")).withColumn(
         "cluster", (F.array_position("_d", F.col("sq_distance")) - 1).cast("int")
     ).drop("_d")
@@ -365,6 +442,17 @@ def kmeans_write(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     return {"cost": cost, "reloaded_equal": _centres(reloaded) == centres}
 
 
+def kmeans_cost_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total cost of the best k-means fit for 2 to 8 clusters."""
+    v = valid_vectors(spark, data_dir).select("features")
+    found = kmeans_by_size(v, "features", KMEANS_SIZES, KMEANS_STARTS)
+    costs = [F.sum(F.array_min(_distances("features", c))) for c in found.values()]
+    total = v.agg(*costs).first() if found else []
+    # One more centre never costs more, so a size whose fits end higher keeps the centres of the one before.
+    kept = np.minimum.accumulate(np.array(total, float)).tolist()
+    return spark.createDataFrame(list(zip(found, kept)), "k int, cost double")
+
+
 def kmeans_assign_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest of four given centres: the valid vectors with the four smallest vec_id."""
     v = valid_vectors(spark, data_dir).select("vec_id", "features")
@@ -481,33 +569,9 @@ def current_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_current(ratings(spark, data_dir)).select("user_id", "item_id", "rating")
 
 
-def fit_als(train: DataFrame, user: str, item: str, rating: str) -> ALSModel:
-    checkpoint_root(train.sparkSession)
-    bounds = train.agg(F.min(user), F.max(user), F.min(item), F.max(item)).collect()[0]
-    if any(b is not None and not (-(2**31) <= b < 2**31) for b in bounds):
-        raise ValueError("user and item ids must fit in 32 bits for factorisation")
-    als = ALS(rank=10, maxIter=20, regParam=0.01, implicitPrefs=False, userCol=user, itemCol=item,
-              ratingCol=rating, seed=FIT_SEED, coldStartStrategy="drop", checkpointInterval=10)
-    return als.fit(train)
-
-
 def als_predictions(train: DataFrame, test: DataFrame, user: str, item: str, rating: str) -> DataFrame:
-    """Fit on ``train`` and score the pairs of ``test`` whose user and item it knows.
-
-    The trainer takes 32-bit ids, so users and items are numbered for it and named again
-    by their own ids in the result.
-    """
-    checkpoint_root(train.sparkSession)
-    numbers = {c: index_by_key(train.select(c).distinct(), c, f"_{c}").checkpoint() for c in (user, item)}
-
-    def numbered(pairs: DataFrame) -> DataFrame:
-        for column, table in numbers.items():
-            pairs = pairs.join(table, column)
-        return pairs
-
-    model = fit_als(numbered(train), f"_{user}", f"_{item}", rating)
-    return model.transform(numbered(test)).select(
-        user, item, rating, F.col("prediction").cast("double").alias("prediction"))
+    """Fit on ``train`` and score the pairs of ``test`` whose user and item it knows."""
+    return Factorisation.fit(train, user, item, rating).transform(test).select(user, item, rating, "prediction")
 
 
 def als_recommender_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -516,6 +580,12 @@ def als_recommender_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return als_predictions(pairs, pairs, "user_id", "item_id", "rating")
 
 
+def als_top_items_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten items that the factorisation scores highest among those a user hasn't rated."""
+    pairs = current_pairs(spark, data_dir)
+    return Factorisation.fit(pairs, "user_id", "item_id", "rating").top_unseen(pairs, TOP_ITEMS)
+
+
 def als_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Factorisation trained on 80% of current pairs, scored on the rest (unknown ids dropped)."""
     pairs = current_pairs(spark, data_dir)
@@ -588,10 +658,10 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
                                            ["vec_id"])))
 
     pairs = current_pairs(spark, data_dir).persist()
-    als = fit_als(pairs, "user_id", "item_id", "rating")
-    als.write().overwrite().save(f"{root}/als")
-    results.append(("als", *_mismatches(als.transform(pairs), ALSModel.load(f"{root}/als").transform(pairs),
-                                        ["user_id", "item_id"])))
+    als = Factorisation.fit(pairs, "user_id", "item_id", "rating")
+    als.save(f"{root}/als")
+    again = Factorisation.load(spark, f"{root}/als").transform(pairs)
+    results.append(("als", *_mismatches(als.transform(pairs), again, ["user_id", "item_id"])))
     sparse.unpersist()
     pairs.unpersist()
     remove_own_folder(spark, root)
@@ -631,15 +701,21 @@ def naive_bayes_report(spark: SparkSession, data_dir: str, out_dir: str) -> dict
             "reloaded_equal": _saved_and_reloaded(model, NaiveBayesModel, f"{out_dir}/model", test, ["doc_id"])}
 
 
-def decision_tree_report(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
-    """Test error rate, the readable tree written as text, model saved and reloaded."""
-    model, test = fit_tree(spark, data_dir)
-    scored = model.transform(test)
+def _tree_report(spark: SparkSession, model, test: DataFrame, key: list[str], out_dir: str) -> dict:
     spark.createDataFrame([(line,) for line in model.toDebugString.splitlines()], "line string") \
         .coalesce(1).write.mode("overwrite").text(f"{out_dir}/tree")
-    return {"error_rate": metrics.error_rate(scored), "depth": model.depth,
-            "reloaded_equal": _saved_and_reloaded(model, DecisionTreeClassificationModel, f"{out_dir}/model", test,
-                                                  ["point_id"])}
+    return {"error_rate": metrics.error_rate(model.transform(test)), "depth": model.depth,
+            "reloaded_equal": _saved_and_reloaded(model, DecisionTreeClassificationModel, f"{out_dir}/model", test, key)}
+
+
+def decision_tree_report(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+    """Test error rate, the readable tree written as text, model saved and reloaded."""
+    return _tree_report(spark, *fit_tree(spark, data_dir), ["point_id"], out_dir)
+
+
+def liked_tree_report(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+    """As ``decision_tree_report``, for the tree of liked ratings."""
+    return _tree_report(spark, *fit_liked_tree(spark, data_dir), ["user_id", "item_id"], out_dir)
 
 
 def isotonic_report(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
@@ -653,12 +729,14 @@ def isotonic_report(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
 
 
 def als_report(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
-    """Training mean squared error; model saved and reloaded with equal predictions."""
+    """Training mean squared error and recommendations; model saved and reloaded with equal predictions."""
     pairs = current_pairs(spark, data_dir).persist()
-    model = fit_als(pairs, "user_id", "item_id", "rating")
-    report = {"mse": metrics.mse(model.transform(pairs), label="rating"),
-              "reloaded_equal": _saved_and_reloaded(model, ALSModel, f"{out_dir}/model", pairs,
-                                                    ["user_id", "item_id"])}
+    model = Factorisation.fit(pairs, "user_id", "item_id", "rating")
+    model.save(f"{out_dir}/model")
+    scored, again = model.transform(pairs), Factorisation.load(spark, f"{out_dir}/model")
+    again.top_unseen(pairs, TOP_ITEMS).write.parquet(f"{out_dir}/top_items")
+    _, mismatches = _mismatches(scored, again.transform(pairs), ["user_id", "item_id"])
+    report = {"mse": metrics.mse(scored, label="rating"), "reloaded_equal": mismatches == 0}
     pairs.unpersist()
     return report
 

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions import vectors as V
+from tablelearn.functions.checks import is_finite
 from tablelearn.operators import matrix as M
-from tablelearn.operators.rows import index_by_key, top_k
+from tablelearn.operators.rows import index_by_key, positions_by_sort, top_k
+from tablelearn.plans.ratings import GENRE_SQL, catalogue, normalised_genre, valid_ratings
 from tablelearn.plans.vectors import VALID_VECTORS_CTE, WIDTH, valid_vectors
 from tablelearn.sources.tables import read_table
 
@@ -214,3 +216,71 @@ def mat_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MAT_SHAPE_SQL = f"WITH {VALID_VECTORS_CTE} SELECT count(*) AS rows, 6 AS cols FROM dv"
+
+
+RANDOM_SEED = 5
+
+
+def mat_random(spark: SparkSession, data_dir: str, seed: int = RANDOM_SEED) -> DataFrame:
+    """A uniform random matrix with A's shape."""
+    return M.random_cells(spark, _rows(spark, data_dir), WIDTH, seed)
+
+
+MAT_RANDOM_SQL = f"""
+WITH {VALID_VECTORS_CTE},
+c AS (SELECT i, j FROM (SELECT count(*) AS m FROM dv) s, range(s.m) t(i), range({WIDTH}) u(j))
+SELECT i, j, (CAST('0x' || substr(md5('{RANDOM_SEED}:' || i || ':' || j), 1, 8) AS BIGINT) + 0.5) / 4294967296 AS v FROM c
+"""
+
+
+def ordered_shipped_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantities per part and month, as ordered and as shipped, compared cell by cell."""
+    lines = read_table(spark, data_dir, "lineitem").where(is_finite("l_quantity") & F.col("l_partkey").isNotNull())
+    orders = read_table(spark, data_dir, "orders").select(F.col("o_orderkey").alias("l_orderkey"), "o_orderdate")
+
+    def by_month(table: DataFrame, date: str) -> DataFrame:
+        keys = [F.col("l_partkey").alias("part"), F.trunc(F.col(date).cast("date"), "month").alias("month")]
+        total = F.round(F.sum("l_quantity"), 2).alias("v")
+        return table.where(F.col(date).isNotNull()).groupBy(*keys).agg(total)
+
+    ordered, shipped = F.col("a"), F.col("b")
+    both = M.side_by_side(by_month(lines.join(orders, "l_orderkey"), "o_orderdate"), by_month(lines, "l_shipdate"), ["part", "month"])
+    return both.select(
+        "part", "month", ordered.alias("ordered"), shipped.alias("shipped"),
+        F.round(ordered - shipped, 2).alias("difference"),
+        F.when(ordered != 0, shipped / ordered).alias("ratio"),
+        (shipped < ordered).alias("less"), (shipped == ordered).alias("equal"),
+    )
+
+
+ORDERED_SHIPPED_MATRIX_SQL = """
+WITH l AS (SELECT * FROM lineitem WHERE isfinite(l_quantity) AND l_partkey IS NOT NULL),
+o AS (SELECT l_partkey AS part, CAST(date_trunc('month', o_orderdate) AS DATE) AS month, round(sum(l_quantity), 2) AS v
+      FROM l JOIN orders ON l_orderkey = o_orderkey WHERE o_orderdate IS NOT NULL GROUP BY ALL),
+s AS (SELECT l_partkey AS part, CAST(date_trunc('month', l_shipdate) AS DATE) AS month, round(sum(l_quantity), 2) AS v
+      FROM l WHERE l_shipdate IS NOT NULL GROUP BY ALL),
+b AS (SELECT part, month, coalesce(o.v, 0) AS ordered, coalesce(s.v, 0) AS shipped FROM o FULL JOIN s USING (part, month))
+SELECT *, round(ordered - shipped, 2) AS difference, CASE WHEN ordered <> 0 THEN shipped / ordered END AS ratio,
+       shipped < ordered AS less, shipped = ordered AS equal FROM b
+"""
+
+
+def user_genre_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's mean rating per genre as one vector, 0 where there is none."""
+    items = catalogue(spark, data_dir).select("item_id", normalised_genre().alias("genre"))
+    rated = valid_ratings(spark, data_dir).distinct().join(items, "item_id")
+    means = rated.groupBy("user_id", "genre").agg(F.avg("rating").alias("v"))
+    genres = positions_by_sort(means.select("genre").distinct(), ["genre"], "j")
+    width = genres.count()
+    rows = M.cells_to_rows(means.join(genres, "genre").select(F.col("user_id").alias("i"), "j", "v"), width)
+    return rows.select(
+        F.col("i").alias("user_id"), "features", F.size(F.filter("features", lambda v: v != 0)).alias("n_genres"))
+
+
+USER_GENRE_MATRIX_SQL = f"""
+WITH r AS (SELECT DISTINCT user_id, item_id, rating, rated_at, loaded_at FROM ratings WHERE rating BETWEEN 1 AND 5),
+m AS (SELECT user_id, {GENRE_SQL} AS genre, avg(rating) AS v FROM r JOIN item_catalog USING (item_id) GROUP BY ALL),
+c AS (SELECT user_id, genre, coalesce(v, 0) AS v FROM (SELECT DISTINCT user_id FROM m) CROSS JOIN (SELECT DISTINCT genre FROM m)
+      LEFT JOIN m USING (user_id, genre))
+SELECT user_id, list(v ORDER BY genre) AS features, CAST(count(*) FILTER (v <> 0) AS INTEGER) AS n_genres FROM c GROUP BY user_id
+"""

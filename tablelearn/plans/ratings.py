@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.functions.checks import strip_space, valid_rating
 from tablelearn.functions.timeparts import utc_micros, utc_month
+from tablelearn.operators.intervals import present_by_month
 from tablelearn.operators.keyed import (
     SPREAD, cogroup, combine_by_key, group_values, latest_per_key, reduce_by_key, two_level_aggregate,
 )
@@ -429,12 +430,12 @@ def genre_rating_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-_GENRE_SQL = ("CASE WHEN lower(trim(genre, ' \t\r\n')) IS NULL OR lower(trim(genre, ' \t\r\n')) = '' "
+GENRE_SQL = ("CASE WHEN lower(trim(genre, ' \t\r\n')) IS NULL OR lower(trim(genre, ' \t\r\n')) = '' "
               "THEN 'unknown' ELSE lower(trim(genre, ' \t\r\n')) END")
 
 GENRE_RATING_REPORT_SQL = f"""
 WITH v AS (SELECT DISTINCT * FROM ratings WHERE rating IS NOT NULL AND rating BETWEEN 1 AND 5),
-c AS (SELECT item_id, {_GENRE_SQL} AS genre FROM item_catalog)
+c AS (SELECT item_id, {GENRE_SQL} AS genre FROM item_catalog)
 SELECT genre, count(*) AS n, count(DISTINCT v.item_id) AS items, avg(rating) AS mean,
        avg(CASE WHEN rating = 5 THEN 1.0 ELSE 0.0 END) AS five_share
 FROM v JOIN c ON v.item_id = c.item_id GROUP BY genre
@@ -537,3 +538,24 @@ SELECT a.item_id AS item_a, b.item_id AS item_b, sum(a.x * b.x) AS cosine, sum(a
 FROM scaled a JOIN scaled b ON a.user_id = b.user_id AND a.item_id < b.item_id
 GROUP BY a.item_id, b.item_id
 """
+
+
+def user_base_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per month, each one present from the month of the first rating to that of the last."""
+    months = ratings(spark, data_dir).select("user_id", utc_month("rated_at").alias("month")).distinct()
+    spans = months.groupBy("user_id").agg(F.min("month").alias("first"), F.max("month").alias("last"))
+    active = months.groupBy("month").agg(F.count("*").alias("active"))
+    base = present_by_month(spans, "first", "last").join(active, "month", "left")
+    return base.select(
+        "month", F.col("present").alias("users"), F.col("started").alias("joined"), F.col("ended").alias("last_seen"),
+        F.coalesce("active", F.lit(0)).alias("active"))
+
+
+USER_BASE_BY_MONTH_SQL = """
+WITH m AS (SELECT DISTINCT user_id, CAST(date_trunc('month', rated_at) AS DATE) AS month FROM ratings),
+s AS (SELECT user_id, min(month) AS lo, max(month) AS hi FROM m GROUP BY user_id),
+p AS (SELECT user_id, lo, hi, CAST(t.month AS DATE) AS month FROM s, generate_series(lo, hi, INTERVAL 1 MONTH) t(month))
+SELECT p.month, count(*) AS users, count(*) FILTER (lo = p.month) AS joined, count(*) FILTER (hi = p.month) AS last_seen,
+       count(m.user_id) AS active
+FROM p LEFT JOIN m ON m.user_id = p.user_id AND m.month = p.month GROUP BY p.month
+"""

@@ -289,3 +289,12 @@ def least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
     x, rank = linalg.least_squares(rp, "features", "label", 8)
     rows = [(k, float(x[k]), int(rank)) for k in range(8)]
     return spark.createDataFrame(rows, "dim int, coefficient double, rank int")
+
+
+def least_squares_many(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measurement dimensions 3 to 5 explained by dimensions 0 to 2, without intercept."""
+    n, _, z = stats.collect_moments(valid_vectors(spark, data_dir), "features", WIDTH)
+    half = WIDTH // 2
+    x, rank = linalg.solve_moments(z[:half, :half], z[:half, half:])
+    rows = [(i, half + j, float(x[i, j]), rank) for i in range(half) for j in range(half) if n]
+    return spark.createDataFrame(rows, "dim int, target int, coefficient double, rank int")

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelearn.functions.checks import DECIMAL_PATTERN, INTEGER_PATTERN, matches, strip_space
+from tablelearn.functions.checks import DECIMAL_PATTERN, INTEGER_PATTERN, is_finite, matches, strip_space
 
 QUARANTINE_COLS = ["line_id", "path", "line_no", "line", "reason"]
 
@@ -54,6 +54,11 @@ def _all_decimal(arr: Column) -> Column:
     return F.forall(arr, lambda x: matches(x, DECIMAL_PATTERN))
 
 
+def _finite(texts: Column) -> tuple[Column, str]:
+    """The rule that no number of an array of texts is too large for a double."""
+    return F.forall(texts, lambda x: is_finite(x.try_cast("double"))), "number_overflow"
+
+
 def parse_ratings(lines: DataFrame) -> Parsed:
     """``user,item,rating``: integers that fit in 64 bits and a finite decimal."""
     t = strip_space("line")
@@ -67,6 +72,7 @@ def parse_ratings(lines: DataFrame) -> Parsed:
         (matches(F.try_element_at(f, F.lit(1)), INTEGER_PATTERN) & matches(F.try_element_at(f, F.lit(2)), INTEGER_PATTERN), "bad_integer"),
         (user.isNotNull() & item.isNotNull(), "integer_overflow"),
         (matches(F.try_element_at(f, F.lit(3)), DECIMAL_PATTERN), "bad_number"),
+        _finite(F.array(F.try_element_at(f, F.lit(3)))),
     ]
     d = d.withColumn("reason", _first_failure(rules))
     good = d.withColumn("user_id", user).withColumn("item_id", item).withColumn(
@@ -86,6 +92,7 @@ def parse_dense_vectors(lines: DataFrame, width_by_prefix: dict[str, int]) -> Pa
     rules = _blank_and_comment(t) + [
         (F.size(f) == F.col("_w"), "field_count"),
         (_all_decimal(f), "bad_number"),
+        _finite(f),
     ]
     d = d.withColumn("reason", _first_failure(rules))
     good = d.withColumn("features", F.transform(f, lambda x: x.try_cast("double")))
@@ -106,6 +113,7 @@ def parse_labeled_points(lines: DataFrame, width: int = 8) -> Parsed:
         (matches(F.try_element_at(p, F.lit(1)), DECIMAL_PATTERN), "bad_label"),
         (F.size(f) == width, "field_count"),
         (_all_decimal(f), "bad_number"),
+        _finite(F.concat(f, F.array(F.try_element_at(p, F.lit(1))))),
     ]
     d = d.withColumn("reason", _first_failure(rules))
     good = d.withColumn("label", F.try_element_at(p, F.lit(1)).try_cast("double")).withColumn(
@@ -141,6 +149,7 @@ def parse_libsvm(lines: DataFrame) -> Parsed:
         (F.forall(pr, lambda x: matches(x, _LIBSVM_PAIR)), "bad_pair"),
         (F.forall(ix, lambda i: i.isNotNull()), "index_overflow"),
         (ascending, "not_ascending"),
+        _finite(F.concat(F.slice(tok, 1, 1), F.transform(pr, lambda x: F.try_element_at(F.split(x, ":"), F.lit(2))))),
     ]
     d = d.withColumn("reason", _first_failure(rules))
     good = (
@@ -160,6 +169,7 @@ def parse_weighted_points(lines: DataFrame) -> Parsed:
     rules = _blank_and_comment(t) + [
         (F.size(f) == 2, "field_count"),
         (_all_decimal(f), "bad_number"),
+        _finite(f),
     ]
     d = d.withColumn("reason", _first_failure(rules))
     good = (

@@ -61,6 +61,15 @@ def test_combine_by_key_merges_keys_that_span_batches(spark, monkeypatch):
     assert sorted((r["k"], r["n"], r["min"], r["max"]) for r in got) == [(k, 20, k, 95.0 + k) for k in range(5)]
 
 
+def test_combine_by_key_keeps_null_and_wide_keys(spark):
+    rows = [(2**60 + k, float(v)) for k in (1, 2) for v in range(3)] + [(None, 5.0), (None, 7.0)]
+    scalar = keyed.MergeableAggregate(keyed.SPREAD.state_schema, keyed.SPREAD.output_schema,
+                                      keyed.SPREAD.create, keyed.SPREAD.add, keyed.SPREAD.merge, keyed.SPREAD.finish)
+    for agg in (keyed.SPREAD, scalar):
+        got = keyed.combine_by_key(spark.createDataFrame(rows, "k long, v double").repartition(3), ["k"], "v", agg).collect()
+        assert {r.k: (r.n, r.mean) for r in got} == {2**60 + 1: (3, 1.0), 2**60 + 2: (3, 1.0), None: (2, 6.0)}
+
+
 def test_combine_by_key_scalar_steps_match_vectorised(spark):
     scalar = keyed.MergeableAggregate(keyed.SPREAD.state_schema, keyed.SPREAD.output_schema,
                                       keyed.SPREAD.create, keyed.SPREAD.add, keyed.SPREAD.merge, keyed.SPREAD.finish)

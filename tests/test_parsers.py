@@ -51,3 +51,15 @@ def test_dense_and_weighted_and_baskets(spark):
     assert [(r["label"], r["feature"], r["weight"]) for r in w.good.collect()] == [(0.5, 0.25, 1.0)]
     b = tl.parse_baskets(_lines(spark, "ml/baskets/a.txt", ["a b  a", "", "#x", " c\t"]))
     assert sorted((r["line_id"], r["items"]) for r in b.good.collect()) == [(0, ["a", "b", "a"]), (3, ["c"])]
+
+
+def test_numbers_too_large_for_a_double_are_set_aside(spark):
+    # Made-up lines, each with one number of 400 digits.
+    big = "9" * 400
+    cases = {
+        f"1,2,{big}": tl.parse_ratings, f"{big},1 2": lambda d: tl.parse_labeled_points(d, 2), f"1 3:{big}": tl.parse_libsvm,
+        f"1,{big}": tl.parse_weighted_points, f"1 {big}": lambda d: tl.parse_dense_vectors(d, {"": 2}),
+    }
+    for text, parse in cases.items():
+        parsed = parse(spark.createDataFrame([(1, "a", 1, text)], "line_id long, path string, line_no long, line string"))
+        assert parsed.good.count() == 0 and [r.reason for r in parsed.quarantine.collect()] == ["number_overflow"]
