@@ -18,7 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MARKER = r"^\W{0,3}([A-Za-z]{1,12})\W{0,2}[:>\])][^\w\s]{0,2}(?:\s|$)"
+#: One to three words of any script before a colon or closing bracket, as in "Speaker 1:".
+MARKER = r"^[^\w\s]{0,3}(\w{1,15}(?:[.'-]? ?\w{1,15}){0,2})[^\w\s]{0,2}[:>\])][^\w\s]{0,2}(?:\s|$)"
+FILLED = r"(?U)\S"
 MOST_MARKERS = 200
 #: A word names a role's speaker if at least this share of the role's turns begins with it.
 SPEAKER_SHARE = 0.01
@@ -86,7 +88,7 @@ def fit_line_model(lines: DataFrame) -> LineModel:
     ``part`` (opens or continues), ``line`` and ``after_blank``.  What reaches the driver
     is bounded by the roles and by the 200 most frequent markers.
     """
-    marker = F.lower(F.regexp_extract("line", MARKER, 1))
+    marker = F.lower(F.regexp_extract("line", "(?U)" + MARKER, 1))
     top = lines.groupBy(marker.alias("m")).count().orderBy(F.desc("count"), "m").limit(MOST_MARKERS)
     markers = {r.m for r in top.collect()} - {""}
 
@@ -136,18 +138,19 @@ def parse_transcripts(transcripts: DataFrame, model: LineModel) -> DataFrame:
     within a turn stay, those between turns go.  A null or blank text has no turns; all
     other columns and all rows stay.
     """
-    shared = transcripts.sparkSession.sparkContext.broadcast(model)
+    # Only plain values are broadcast, so executors need not have this package installed.
+    shared = transcripts.sparkSession.sparkContext.broadcast(vars(model))
 
-    def turns_of(text: str | None) -> list[dict]:
+    def turns_of(text: str | None, model: LineModel) -> list[dict]:
         lines = (text or "").split("\n")
-        states, turns, blank = iter(shared.value.decode(lines)), [], []
+        states, turns, blank = iter(model.decode(lines)), [], []
         for line in lines:
             if not line.strip():
                 blank.append(line)
                 continue
             role, part = next(states)
             if part == OPENS or not turns:
-                turns.append({"role": role, "text": shared.value.without_marker(role, line)})
+                turns.append({"role": role, "text": model.without_marker(role, line)})
             else:
                 turns[-1]["text"] += "\n" + "\n".join([*blank, line])
             blank = []
@@ -156,7 +159,8 @@ def parse_transcripts(transcripts: DataFrame, model: LineModel) -> DataFrame:
     @F.arrow_udf("array<struct<role:string,text:string>>")
     def parsed(texts: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
-        return pa.array([turns_of(t.as_py()) for t in texts], kind)
+        model = LineModel(**shared.value)
+        return pa.array([turns_of(t.as_py(), model) for t in texts], kind)
 
     others = [F.col(f"`{c}`") for c in transcripts.columns if c not in ("text", "turns")]
     return transcripts.select(*others, parsed("text").alias("turns"))
@@ -166,3 +170,53 @@ def rendered(turns: Column) -> Column:
     """The canonical chat text: role tag, text and end tag of every turn."""
     parts = F.transform(turns, lambda t: F.concat(F.lit("<|"), t["role"], F.lit("|>\n"), t["text"], F.lit("<|end|>\n")))
     return F.array_join(parts, "")
+
+
+def chats_of(turns: DataFrame) -> DataFrame:
+    """One row per ``conv_id`` with all its ``turns``, an array of (turn, role, text) in order.
+
+    Repeated turns stay; a null role counts as "user", a null text as an empty one.
+    """
+    role, text = F.coalesce("role", F.lit("user")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
+    return turns.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("turn", role, text))).alias("turns"))
+
+
+def labelled_lines(chats: DataFrame) -> DataFrame:
+    """Every line that is not blank with its true role, as ``fit_line_model`` takes them.
+
+    A blank line stands before a line if the turn has one there, or between two turns.
+    """
+
+    def lines_of(turn: Column, place: Column) -> Column:
+        texts = F.split(turn["text"], "\n")
+        pairs = F.zip_with(texts, F.concat(F.array(F.lit(None).cast("string")), texts), lambda line, above: F.struct(
+            line.alias("line"), F.coalesce(~above.rlike(FILLED), place > 0).alias("after_blank")))
+        return F.transform(F.filter(pairs, lambda x: x["line"].rlike(FILLED)), lambda x, at: F.struct(
+            turn["role"].alias("role"), F.when(at == 0, OPENS).otherwise(CONTINUES).alias("part"),
+            x["line"].alias("line"), x["after_blank"].alias("after_blank")))
+
+    lines = chats.select(F.flatten(F.transform("turns", lines_of)).alias("lines"))
+    state = F.transform("lines", lambda x: F.struct(x["role"].alias("role"), x["part"].alias("part")))
+    before = F.concat(F.array(F.lit(None).cast("struct<role:string,part:string>")), state)
+    together = F.zip_with("lines", before, lambda line, above: F.struct(line.alias("of"), above.alias("before")))
+    return lines.select(F.inline(together)).where("of is not null").select("before", "of.*")
+
+
+def recovered_chats(turns: DataFrame) -> DataFrame:
+    """Tell the turns of every conversation from its plain text, and render them.
+
+    ``turns`` holds ``conv_id``, ``turn``, ``role`` and ``text``; the roles are used to fit
+    the model and to report ``true_roles``, never to parse.  Returns one row per
+    conversation of any length: ``conv_id``, ``n_turns``, ``roles``, ``true_roles`` and
+    ``rendered``.  An empty table gives no rows.
+    """
+    chats = chats_of(turns)
+    model = fit_line_model(labelled_lines(chats))
+    texts = chats.select("conv_id", F.array_join("turns.text", "\n\n").alias("text"), F.array_join("turns.role", ",").alias("true_roles"))
+    return parse_transcripts(texts, model).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.array_join("turns.role", ",").alias("roles"),
+        "true_roles",
+        rendered(F.col("turns")).alias("rendered"),
+    )
