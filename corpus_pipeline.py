@@ -3,8 +3,7 @@
 Each stage takes (spark, docs, data_dir) and works on all documents that the stage
 before it kept.  Its result is written as Parquet and read again, so a lost executor
 never costs more than one stage.  All but the last stage return the columns of the
-documents.  Rows that repeat a ``doc_id`` stay or go together; rows without one stay,
-unless their own text is rejected by the quality classifier.
+documents.  Every row is judged by itself, whether or not it has a ``doc_id`` of its own.
 """
 
 from __future__ import annotations
@@ -29,23 +28,38 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return docs.where(grade("text")["tail_probability"] >= LEAST_TAIL)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each whole row as ``document``, beside its text and a ``doc_id`` that no other row has.
+
+    The new id orders rows as their own ids do, rows without one last.  It also holds the
+    row's place, so ``docs`` must be a stored table, which gives the same places when it
+    is read again.
+    """
+    place = F.monotonically_increasing_id().alias("place")
+    key = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", place)
+    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"), "text", key.alias("doc_id"))
+
+
+def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    return keyed.join(dropped.select("doc_id"), "doc_id", "left_anti").select("document.*")
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    fate = exact_groups(docs).groupBy("doc_id").agg(F.max("kept").alias("kept"))
-    return docs.join(fate.where("not kept"), "doc_id", "left_anti").select(docs.columns)
+    keyed = _keyed(docs)
+    return _without(keyed, exact_groups(keyed).where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document, the one with the smallest id, of each near-duplicate group."""
-    groups = near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id <> component_id"), "doc_id", "left_anti").select(docs.columns)
+    keyed = _keyed(docs)
+    return _without(keyed, near_duplicate_groups(keyed).where("doc_id <> component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    found = benchmark_overlap(docs, benchmark).where("contaminated")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    benchmark, keyed = spark.read.parquet(f"{data_dir}/benchmark.parquet"), _keyed(docs)
+    return _without(keyed, benchmark_overlap(keyed, benchmark).where("contaminated"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
