@@ -28,6 +28,7 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = [*PATTERNS, "secret"]
+LIST_SPANS = 200
 GENERATORS = [
     r"(?<![A-Za-z0-9_/+=-])(?=[A-Za-z_/+=-]{0,40}+[0-9])[A-Za-z0-9_/+=-]{12,}+",
     r"(?<![A-Za-z0-9])(?=[A-Za-z]{0,40}+[0-9])[A-Za-z0-9]{10,}+",
@@ -49,10 +50,12 @@ def spans(text: Column, pattern: str, kind: int) -> Column:
     """Leftmost non-overlapping matches with their places, in code points, end exclusive.
 
     Splitting at the matches gives the gaps between them, so lengths add up to places.
+    Matches are added to short lists that are joined at the end, since every addition
+    copies its list.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("found"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+    none = F.array().cast(f"array<{SPAN}>").alias("spans")
 
     def add(done: Column, pair: Column) -> Column:
         begin = done["at"] + F.char_length(pair["gap"])
@@ -62,8 +65,20 @@ def spans(text: Column, pattern: str, kind: int) -> Column:
         )
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    matched = F.slice(pairs, 1, F.size(found))
-    return F.aggregate(matched, start, add, lambda done: done["spans"])
+    def placed(pairs: Column) -> Column:
+        # The last gap has no match after it.
+        firsts = F.filter(F.sequence(F.lit(1), F.size(pairs), F.lit(LIST_SPANS)), lambda first: first < F.size(pairs))
+
+        def add_list(lists: Column, first: Column) -> Column:
+            part = F.slice(pairs, first, F.least(F.lit(LIST_SPANS), F.size(pairs) - first))
+            start = F.struct(F.element_at(lists, -1)["at"].alias("at"), none)
+            return F.concat(lists, F.array(F.aggregate(part, start, add)))
+
+        lists = F.aggregate(firsts, F.array(F.struct(F.lit(0).alias("at"), none)), add_list)
+        return F.flatten(F.transform(lists, lambda part: part["spans"]))
+
+    # As the argument of a function the pairs are computed once, not for every list.
+    return F.transform(F.array(pairs), placed)[0]
 
 
 def _digits(text: Column) -> Column:
