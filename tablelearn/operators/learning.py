@@ -13,10 +13,11 @@ from collections.abc import Iterable
 from multiprocessing.pool import ThreadPool
 
 import numpy as np
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,11 +38,16 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def sparse_vectors(indices: str, values: str, size: int) -> Column:
-    """A sparse ML vector from 0-based index and value arrays (Arrow-batched)."""
+    """A sparse ML vector from 0-based index and value arrays.
 
-    @F.udf(returnType=VectorUDT(), useArrow=True)
-    def build(idx, vals):
-        return SparseVector(size, list(idx), list(vals))
+    A whole Arrow batch is relabelled as vectors at once; no row passes through Python.
+    """
+
+    @F.arrow_udf(VectorUDT())
+    def build(idx: pa.Array, vals: pa.Array) -> pa.Array:
+        kind, sizes = np.zeros(len(idx), np.int8), np.full(len(idx), size, np.int32)
+        parts = [pa.array(kind), pa.array(sizes), idx.cast(pa.list_(pa.int32())), vals.cast(pa.list_(pa.float64()))]
+        return pa.StructArray.from_arrays(parts, ["type", "size", "indices", "values"])
 
     return build(F.col(indices), F.col(values))
 

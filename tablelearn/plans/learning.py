@@ -546,6 +546,7 @@ def documents_lda_topics(spark: SparkSession, data_dir: str, vocabulary: int = D
     cv = CountVectorizerModel.from_vocabulary(vocab, inputCol="terms", outputCol="features")
     vectors = cv.transform(kept).select("doc_id", "features").persist()
     model = fit_lda(vectors)
+    vectors.unpersist()
     return model.transform(vectors).select("doc_id", vector_to_array("topicDistribution").alias("mixture"))
 
 
@@ -576,7 +577,7 @@ def als_predictions(train: DataFrame, test: DataFrame, user: str, item: str, rat
 
 def als_recommender_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank-10 explicit factorisation of the current ratings, scored on its own pairs."""
-    pairs = current_pairs(spark, data_dir).persist()
+    pairs = current_pairs(spark, data_dir)
     return als_predictions(pairs, pairs, "user_id", "item_id", "rating")
 
 
@@ -590,9 +591,8 @@ def als_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Factorisation trained on 80% of current pairs, scored on the rest (unknown ids dropped)."""
     pairs = current_pairs(spark, data_dir)
     tagged = pairs.withColumn("_part", split_column(
-        F.concat_ws(":", F.col("user_id").cast("string"), F.col("item_id").cast("string")), [0.8, 0.2], SPLIT_SEED)
-    ).persist()
-    train = tagged.where("_part = 0").drop("_part").persist()
+        F.concat_ws(":", F.col("user_id").cast("string"), F.col("item_id").cast("string")), [0.8, 0.2], SPLIT_SEED))
+    train = tagged.where("_part = 0").drop("_part")
     test = tagged.where("_part = 1").drop("_part")
     return als_predictions(train, test, "user_id", "item_id", "rating")
 
@@ -604,7 +604,7 @@ def customer_part_als(spark: SparkSession, data_dir: str) -> DataFrame:
     j = li.join(orders, "l_orderkey").where(
         F.col("o_custkey").isNotNull() & F.col("l_partkey").isNotNull() & F.col("l_quantity").isNotNull())
     pairs = j.groupBy(F.col("o_custkey").alias("customer"), F.col("l_partkey").alias("part")).agg(
-        F.sum("l_quantity").cast("double").alias("quantity")).persist()
+        F.sum("l_quantity").cast("double").alias("quantity"))
     return als_predictions(pairs, pairs, "customer", "part", "quantity")
 
 

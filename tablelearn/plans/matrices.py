@@ -167,7 +167,13 @@ MAT_SCALAR_SQL = f"WITH {CELLS_CTE} SELECT i, j, v + 1 AS plus_one, v * 2 AS tim
 
 def mat_max_argmax(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest cell of A and its position (first in column-major order on ties)."""
-    return M.argmax(measurement_cells(spark, data_dir))
+    largest = F.array_max("features")
+    rows = valid_vectors(spark, data_dir).select(
+        "vec_id", largest.alias("v"), (F.array_position("features", largest) - 1).alias("j"))
+    best = rows.orderBy(F.desc("v"), "j", "vec_id").first()
+    # The row's number is the number of smaller keys, so no other row needs one.
+    found = [(best["v"], rows.where(F.col("vec_id") < best["vec_id"]).count(), best["j"])] if best else []
+    return spark.createDataFrame(found, "v double, i bigint, j bigint")
 
 
 MAT_MAX_ARGMAX_SQL = f"WITH {CELLS_CTE} SELECT v, i, j FROM a ORDER BY v DESC, j, i LIMIT 1"

@@ -223,7 +223,7 @@ def vector_batch_centroid_distances(spark: SparkSession, data_dir: str) -> DataF
 
     Centroids are one mean vector per batch.  Up to 1,000 of them are inlined
     into the scan as a literal array, so the pairing is a map-side expansion
-    with no join; more are broadcast to a nested-loop pairing.  The output is
+    with no join; with more, Spark chooses how to pair them.  The output is
     every pair by definition, so it grows as vectors times batches.
     """
     v = valid_vectors(spark, data_dir)
@@ -234,7 +234,7 @@ def vector_batch_centroid_distances(spark: SparkSession, data_dir: str) -> DataF
     centroid_cols = [(F.col(f"s{k}") / F.col("n")).alias(f"c{k}") for k in range(WIDTH)]
     if sums.count() > INLINE_CENTROIDS:
         centres = sums.select("batch", F.array(*centroid_cols).alias("c"))
-        pairs = v.select("vec_id", "features").crossJoin(F.broadcast(centres))
+        pairs = v.select("vec_id", "features").crossJoin(centres)
         return pairs.select("vec_id", "batch", F.sqrt(V.squared_distance("features", "c")).alias("distance"))
     rows = sums.collect()
     centroids = F.array(*[
