@@ -57,14 +57,16 @@ def dense_vectors(c: str) -> Column:
 
 
 class LinearWeights:
-    """A linear model y = w.x (no intercept) fitted by full-batch gradient descent."""
+    """A linear model y = w.x + intercept; gradient descent fits it without intercept."""
 
-    def __init__(self, weights, iterations: int = 0):
+    def __init__(self, weights, iterations: int = 0, intercept: float = 0.0):
+        self.intercept = float(intercept)
         self.weights = [float(x) for x in weights]
         self.iterations = iterations
 
     def predict(self, features: str) -> Column:
-        return V.dot_constant(features, self.weights)
+        product = V.dot_constant(features, self.weights)
+        return product + self.intercept if self.intercept else product
 
     def transform(self, df: DataFrame, features: str = "features", out: str = "prediction") -> DataFrame:
         return df.withColumn(out, self.predict(features))
@@ -73,12 +75,13 @@ class LinearWeights:
         return spark.createDataFrame([(k, w) for k, w in enumerate(self.weights)], "dim int, weight double")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.weights_table(spark).coalesce(1).write.mode("overwrite").parquet(path)
+        saved = self.weights_table(spark).withColumn("intercept", F.lit(self.intercept))
+        saved.coalesce(1).write.mode("overwrite").parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LinearWeights":
         rows = sorted(spark.read.parquet(path).collect(), key=lambda r: r["dim"])
-        return cls([r["weight"] for r in rows])
+        return cls([r["weight"] for r in rows], intercept=rows[0]["intercept"] if rows else 0.0)
 
 
 def gradient_descent_least_squares(df: DataFrame, features: str, label: str, d: int,

@@ -74,3 +74,25 @@ def least_squares(df: DataFrame, vector: str, label: str, d: int, rcond: float =
     """Minimum-norm x minimising |A x - b|^2, and the numerical rank of A."""
     _, _, z = collect_moments(df, vector, d, extra_cols=[label])
     return solve_moments(z[:d, :d], z[:d, d], rcond)
+
+
+def ridge_from_moments(moments, penalty: float, intercept: bool) -> tuple[np.ndarray, float]:
+    """Weights and intercept minimising mean((w.x + b - y)^2) / 2 + penalty |w|^2 / 2.
+
+    ``moments`` are the row count, sums and cross products of the features and the label,
+    which comes last.  The intercept is not penalised; without rows all are 0.
+    """
+    n, sums, z = moments
+    if not n:
+        return np.zeros(len(sums) - 1), 0.0
+    mean = sums / n if intercept else np.zeros(len(sums))
+    z = z / n - np.outer(mean, mean)
+    weights, _ = solve_moments(z[:-1, :-1] + penalty * np.eye(len(z) - 1), z[:-1, -1])
+    return weights, float(mean[-1] - weights @ mean[:-1])
+
+
+def squared_error(moments, weights: np.ndarray, intercept: float) -> float:
+    """Sum of squared errors of a linear model over the rows that ``moments`` sum up."""
+    n, sums, z = moments
+    line = np.append(weights, -1.0)
+    return max(0.0, float(line @ z @ line + 2 * intercept * (line @ sums) + n * intercept**2))

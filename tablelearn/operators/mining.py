@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +28,20 @@ def frequent_itemsets(baskets: DataFrame, items: str, min_support: float,
     )
 
 
+def frequent_sequences(steps: DataFrame, who: str, when: str, items: str, min_support: float) -> DataFrame:
+    """Every ordered list of item sets that at least ``min_support`` of all ``who`` follow.
+
+    ``steps`` has one row per ``who`` and ``when`` with the set of ``items`` of that step.
+    Returns ``sequence`` ('[a,b] > [c]'), ``length`` (number of sets) and ``freq``.
+    """
+    ordered = F.array_sort(F.collect_list(F.struct(F.col(when).alias("when"), F.col(items).alias("items"))))
+    histories = steps.groupBy(who).agg(ordered.alias("steps")).select(F.col("steps.items").alias("sequence"))
+    # No limit on the number of items in a sequence.
+    found = PrefixSpan(minSupport=min_support, maxPatternLength=2**31 - 1).findFrequentSequentialPatterns(histories)
+    sets = F.transform("sequence", lambda s: F.concat(F.lit("["), F.array_join(F.array_sort(s), ","), F.lit("]")))
+    return found.select(F.array_join(sets, " > ").alias("sequence"), F.size("sequence").alias("length"), F.col("freq").cast("bigint"))
+
+
 def association_rules(itemsets: DataFrame, n: int, min_confidence: float) -> DataFrame:
     """Rules 'baskets with these items also hold that one' between frequent itemsets.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.checks import strip_space
-from tablelearn.operators.mining import association_rules, frequent_itemsets
+from tablelearn.operators.mining import association_rules, frequent_itemsets, frequent_sequences
 from tablelearn.plans.points import cleaned_baskets
 from tablelearn.session import checkpoint_root
 from tablelearn.sources.tables import read_table
@@ -15,6 +15,7 @@ BRAND_SUPPORT = 0.02
 BASKET_SUPPORT = 0.2
 CLEAN_SUPPORT = 0.02
 LEAST_CONFIDENCE = 0.5
+SEQUENCE_SUPPORT = 0.2
 
 
 def brand_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +32,15 @@ def brand_itemsets_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("itemset", "size", "freq")
 
 
+def brand_purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sequences of brand sets that at least a fifth of customers buy one after another."""
+    orders = read_table(spark, data_dir, "orders").select(F.col("o_orderkey").alias("l_orderkey"), "o_custkey", "o_orderdate")
+    part = read_table(spark, data_dir, "part").select(F.col("p_partkey").alias("l_partkey"), "p_brand")
+    lines = read_table(spark, data_dir, "lineitem").select("l_orderkey", "l_partkey").join(orders, "l_orderkey").join(part, "l_partkey")
+    steps = lines.dropna().groupBy("o_custkey", "o_orderdate").agg(F.collect_set("p_brand").alias("brands"))
+    return frequent_sequences(steps, "o_custkey", "o_orderdate", "brands", SEQUENCE_SUPPORT)
+
+
 def trimmed_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct baskets with a list; items trimmed, nulls and empties dropped (case kept)."""
     b = read_table(spark, data_dir, "baskets").dropDuplicates(["basket_id"]).where(F.col("items").isNotNull())

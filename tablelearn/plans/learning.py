@@ -8,6 +8,8 @@ also save the model, reload it and write side outputs.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel, DecisionTreeClassifier, LinearSVC, LinearSVCModel,
@@ -22,15 +24,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions import vectors as V
-from tablelearn.functions.checks import finite_vector, is_finite, non_negative_vector, strictly_ascending
+from tablelearn.functions.checks import (
+    finite_vector, is_finite, non_negative_vector, strictly_ascending, valid_rating,
+)
 from tablelearn.functions.text import tokens
+from tablelearn.functions.timeparts import utc_micros
 from tablelearn.operators.factorisation import Factorisation
 from tablelearn.operators.learning import (
     LinearWeights, dense_vectors, gradient_descent_least_squares, kmeans_by_size, sparse_vectors, spread,
 )
 from tablelearn.operators import bayes, metrics
 from tablelearn.operators.sampling import split_column
-from tablelearn.operators.stats import independence_tests
+from tablelearn.operators.linalg import ridge_from_moments, squared_error
+from tablelearn.operators.stats import collect_moments, independence_tests
 from tablelearn.operators.sgd import HINGE, LOGISTIC, sgd_fit, sparse_margin
 from tablelearn.plans.ratings import catalogue, merge_current, normalised_genre, ratings
 from tablelearn.plans.statistics import valid_embeddings
@@ -48,6 +54,8 @@ LDA_TOPICS = 3
 DOC_VOCABULARY = 1000
 TOP_ITEMS = 10
 LIKED = 4.0
+RANKING_CUT = (2026, 10, 1)
+PENALTIES, FOLDS = (0.0, 0.001, 0.01, 0.1, 1.0), 5
 KMEANS_SIZES, KMEANS_STARTS = range(2, 9), 6
 
 
@@ -70,6 +78,42 @@ def fit_linear(spark: SparkSession, data_dir: str) -> tuple[LinearWeights, DataF
     return gradient_descent_least_squares(pts, "features", "label", 8), pts
 
 
+def _fold_moments(points: DataFrame) -> list[tuple]:
+    """Row count, sums and cross products of (features, label) for every fold of ``point_id``."""
+    fold = F.pmod("point_id", F.lit(FOLDS))
+    return [collect_moments(points.where(fold == k), "features", 8, ["label"]) for k in range(FOLDS)]
+
+
+def linear_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error on unseen points of ten linear models, by five-fold cross-validation.
+
+    Each fold is summed up once; training sums are those of the other folds, so no model
+    needs a pass of its own.
+    """
+    folds = _fold_moments(regression_points(spark, data_dir))
+    n, rows = sum(f[0] for f in folds), []
+    for intercept in (False, True) if n else ():
+        for penalty in PENALTIES:
+            error = 0.0
+            for k, held_out in enumerate(folds):
+                rest = [sum(parts) for parts in zip(*(f for i, f in enumerate(folds) if i != k))]
+                error += squared_error(held_out, *ridge_from_moments(rest, penalty, intercept))
+            rows.append((intercept, penalty, math.sqrt(error / n)))
+    best = min(rows, key=lambda r: (round(r[2], 9), -r[1], r[0]), default=None)
+    return spark.createDataFrame([(*r, r is best) for r in rows], "intercept boolean, penalty double, rmse double, chosen boolean")
+
+
+def linear_model_selection_write(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+    """Fit the chosen setting to all points, save the model and reload it."""
+    chosen = linear_model_selection(spark, data_dir).where("chosen").first()
+    moments = [sum(parts) for parts in zip(*_fold_moments(regression_points(spark, data_dir)))]
+    weights, intercept = ridge_from_moments(moments, chosen["penalty"], chosen["intercept"])
+    model = LinearWeights(weights, intercept=intercept)
+    model.save(spark, f"{out_dir}/model")
+    again = LinearWeights.load(spark, f"{out_dir}/model")
+    return {"rmse": chosen["rmse"], "reloaded_equal": (again.weights, again.intercept) == (model.weights, model.intercept)}
+
+
 def score_lines(spark: SparkSession, lines: DataFrame, model_path: str) -> tuple[DataFrame, DataFrame]:
     """Score ``label,f1 ... f8`` lines with a saved linear model; returns (scored, quarantine)."""
     model, parsed = LinearWeights.load(spark, model_path), parse_labeled_points(lines)
@@ -587,6 +631,51 @@ def als_top_items_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return Factorisation.fit(pairs, "user_id", "item_id", "rating").top_unseen(pairs, TOP_ITEMS)
 
 
+def ranking_lists(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Ten items per user from ratings before the cut, by factorisation and by popularity.
+
+    Also returns the relevant pairs: items that a user with earlier ratings first rated
+    after the cut, and liked.
+    """
+    valid = ratings(spark, data_dir).where(valid_rating("rating"))
+    early = F.unix_micros("rated_at") < utc_micros(*RANKING_CUT)
+    train, later = (merge_current(valid.where(part)).select("user_id", "item_id", "rating").checkpoint() for part in (early, ~early))
+    pairs = train.select("user_id", "item_id")
+    relevant = later.where(F.col("rating") >= LIKED).select("user_id", "item_id").join(pairs, ["user_id", "item_id"], "left_anti")
+    relevant = relevant.join(pairs.select("user_id").distinct(), "user_id").checkpoint()
+    model = Factorisation.fit(train, "user_id", "item_id", "rating")
+    return model.top_unseen(pairs, TOP_ITEMS), model.most_rated_unseen(pairs, TOP_ITEMS), relevant
+
+
+def recommender_ranking_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and NDCG of ten recommendations against what users liked later."""
+    checkpoint_root(spark)
+    factorised, popular, relevant = ranking_lists(spark, data_dir)
+    gains = [1 / math.log2(place + 1) for place in range(1, TOP_ITEMS + 1)]
+    best = F.element_at(F.array(*map(F.lit, np.cumsum(gains).tolist())), F.least("relevant", F.lit(TOP_ITEMS)).cast("int"))
+    totals = relevant.groupBy("user_id").agg(F.count("*").alias("relevant"))
+
+    def measured(lists: DataFrame, name: str) -> DataFrame:
+        hits = lists.join(relevant, ["user_id", "item_id"]).groupBy("user_id").agg(
+            F.count("*").alias("hits"), F.sum(1 / F.log2(F.col("position") + 1)).alias("gain"))
+        users = totals.join(hits, "user_id", "left").fillna(0, ["hits", "gain"])
+        return users.agg(
+            F.count("*").alias("users"), F.avg(F.col("hits") / TOP_ITEMS).alias("precision"),
+            F.avg(F.col("hits") / F.col("relevant")).alias("recall"), F.avg(F.col("gain") / best).alias("ndcg"),
+        ).where("users > 0").select(F.lit(name).alias("recommender"), "*")
+
+    return measured(factorised, "factorisation").union(measured(popular, "popularity"))
+
+
+def ranking_lists_write(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write both recommendation lists: recommender, user, position, item and score."""
+    checkpoint_root(spark)
+    factorised, popular, _ = ranking_lists(spark, data_dir)
+    both = factorised.select(F.lit("factorisation").alias("recommender"), "*").union(
+        popular.select(F.lit("popularity").alias("recommender"), "*"))
+    both.write.parquet(f"{out_dir}/recommendations")
+
+
 def als_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Factorisation trained on 80% of current pairs, scored on the rest (unknown ids dropped)."""
     pairs = current_pairs(spark, data_dir)

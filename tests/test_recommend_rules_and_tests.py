@@ -13,7 +13,7 @@ from tablelearn.operators.factorisation import Factorisation, top_unseen
 from tablelearn.operators.learning import kmeans_by_size
 from tablelearn.operators.linalg import solve_moments
 from tablelearn.operators.matrix import random_cells
-from tablelearn.operators.mining import association_rules, frequent_itemsets
+from tablelearn.operators.mining import association_rules, frequent_itemsets, frequent_sequences
 from tablelearn.operators.stats import independence_tests
 from tablelearn.plans import itemsets, learning, statistics
 
@@ -158,3 +158,62 @@ def test_arrived_lines_are_scored_once_and_bad_ones_set_aside(spark, tmp_path):
     got = {r.line_id: (r.label, r.prediction) for r in spark.read.parquet(os.path.join(out, "scored")).collect()}
     assert got == {0: (1.5, 17.0), 1: (2.0, 2.0)}
     assert {r.line_id for r in spark.read.parquet(os.path.join(out, "quarantine")).collect()} == {2, 3, 4, 5}
+
+
+def test_cross_validation_equals_separate_fits(spark, sf0001, tmp_path):
+    points = learning.regression_points(spark, sf0001).collect()
+    x, y = np.array([p["features"] for p in points]), np.array([p["label"] for p in points])
+    fold = np.array([p["point_id"] % 5 for p in points])
+    got = {(r.intercept, r.penalty): r for r in learning.linear_model_selection(spark, sf0001).collect()}
+    for (intercept, penalty), row in got.items():
+        errors = []
+        for k in range(5):
+            a, b = x[fold != k], y[fold != k]
+            middle, mean = (a.mean(axis=0), b.mean()) if intercept else (np.zeros(8), 0.0)
+            a, b = a - middle, b - mean
+            w = np.linalg.pinv(a.T @ a / len(a) + penalty * np.eye(8), rcond=1e-14) @ (a.T @ b / len(a))
+            errors.append((x[fold == k] - middle) @ w + mean - y[fold == k])
+        assert row.rmse == pytest.approx(math.sqrt(np.mean(np.concatenate(errors) ** 2)), rel=1e-6)
+    assert len(got) == 10 and [r.rmse for r in got.values() if r.chosen] == [min(r.rmse for r in got.values())]
+    report = learning.linear_model_selection_write(spark, sf0001, str(tmp_path))
+    assert report["reloaded_equal"]
+
+
+def test_ranking_measures_equal_a_plain_version(spark, sf0001):
+    factorised, popular, relevant = learning.ranking_lists(spark, sf0001)
+    liked = defaultdict(set)
+    for r in relevant.collect():
+        liked[r.user_id].add(r.item_id)
+    got = {r.recommender: r for r in learning.recommender_ranking_evaluation(spark, sf0001).collect()}
+    for name, lists in (("factorisation", factorised), ("popularity", popular)):
+        places = defaultdict(dict)
+        for r in lists.collect():
+            places[r.user_id][r.item_id] = r.position
+        rows = []
+        for user, items in liked.items():
+            hits = [places[user][i] for i in items if i in places[user]]
+            best = sum(1 / math.log2(p + 1) for p in range(1, min(10, len(items)) + 1))
+            rows.append((len(hits) / 10, len(hits) / len(items), sum(1 / math.log2(p + 1) for p in hits) / best))
+        assert got[name].users == len(liked) > 0
+        assert tuple(got[name])[2:] == pytest.approx(tuple(np.mean(rows, axis=0)))
+
+
+def test_purchase_sequences_equal_a_plain_count(spark):
+    draw = np.random.default_rng(7)
+    steps = [(c, d, sorted({"abcd"[i] for i in draw.integers(0, 4, 2)})) for c in range(12) for d in range(3)]
+    table = spark.createDataFrame(steps, "who int, day int, items array<string>")
+    got = {r.sequence: (r.length, r.freq) for r in frequent_sequences(table.repartition(3), "who", "day", "items", 0.4).collect()}
+    sets = [s for n in (1, 2) for s in itertools.combinations("abcd", n)]
+    histories = [[set(i) for c, _, i in steps if c == who] for who in range(12)]
+
+    def follows(history, sequence):
+        left = iter(history)
+        return all(any(set(s) <= step for step in left) for s in sequence)
+
+    want = {}
+    for length in (1, 2, 3):
+        for sequence in itertools.product(sets, repeat=length):
+            freq = sum(follows(h, sequence) for h in histories)
+            if freq >= 12 * 0.4:
+                want[" > ".join(f"[{','.join(s)}]" for s in sequence)] = (length, freq)
+    assert got == want and len(got) > 10
