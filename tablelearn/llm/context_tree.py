@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.llm.word_windows import mixed, word_hashes, word_spans
+from tablelearn.llm.word_windows import word_hashes, word_spans
 from tablelearn.session import checkpoint_root
 
 DEPTH = 4

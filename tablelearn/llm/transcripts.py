@@ -10,7 +10,6 @@ without a marker, or with an ambiguous one, still get a role.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
