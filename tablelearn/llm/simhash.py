@@ -14,7 +14,8 @@ from tablelearn.llm.components import connected_components
 from tablelearn.session import checkpoint_root
 
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
-SEGMENTS, SEGMENT_BITS = 4, 16
+SEGMENTS, SEGMENT_BITS = 2, 32
+CLOSE = "a <> b and bit_count(a ^ b) <= 2"
 BLOCK = 1 << 15
 
 
@@ -50,47 +51,92 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, fp long")
 
 
-def _ball(value: Column) -> Column:
-    """The value, and it with one bit changed, segment by segment."""
-    flips = [
-        F.lit(1 << bit if bit < 63 else -(1 << 63)).cast("long")
-        for segment in range(SEGMENTS)
-        for bit in range(segment * SEGMENT_BITS, (segment + 1) * SEGMENT_BITS)
-    ]
-    return F.transform(F.array(F.lit(0).cast("long"), *flips), lambda f: value.bitwiseXOR(f))
+def _flip(bit: int) -> Column:
+    return F.lit(1 << bit if bit < 63 else -(1 << 63)).cast("long")
 
 
-def close_pairs(fps: DataFrame) -> DataFrame:
-    """Links (``a``, ``b``) that connect all distinct ``fp`` at 2 or fewer differing bits.
+def _segment(value: Column, segment: int) -> Column:
+    """One segment of a fingerprint as a table key; the segment's number keeps tables apart."""
+    mask = (1 << SEGMENT_BITS) - 1
+    part = F.shiftrightunsigned(value, segment * SEGMENT_BITS).bitwiseAND(F.lit(mask).cast("long"))
+    return F.struct(F.lit(segment).alias("segment"), part.alias("value"))
+
 
-    Each fingerprint is entered in the table under every value of the radius-1
-    balls of its segments.  However two differing bits fall on the segments, both
-    balls hold the value halfway between the two fingerprints, so the two meet
-    there.  An entry has at most 65 members, however many near copies there are,
-    and all are within 2 bits of each other: linking them to the smallest one
-    keeps them connected without all pairs.  Every link's whole distance is verified.
+def _probes(value: Column) -> Column:
+    """Keys of the radius-1 balls around the segments.
+
+    Of two segments that differ in one bit, only the one that lacks the bit looks
+    for the other, so the two meet once.
+    """
+    balls = []
+    for segment in range(SEGMENTS):
+        balls.append(_segment(value, segment))
+        for bit in range(segment * SEGMENT_BITS, (segment + 1) * SEGMENT_BITS):
+            lacks = value.bitwiseAND(_flip(bit)) == 0
+            balls.append(F.when(lacks, _segment(value.bitwiseOR(_flip(bit)), segment)))
+    return F.array_compact(F.array(*balls))
+
+
+def _links_in_crowds(fps: DataFrame) -> DataFrame:
+    """Links that connect fingerprints whose segments are shared by very many others.
+
+    All segments take part in the key at once: a fingerprint is entered under itself
+    and every value one bit away, so two that differ in 2 bits meet at the values
+    halfway between them.  An entry has at most 65 members, all within 2 bits of
+    each other; linking them to the smallest one connects them without all pairs.
     """
-    probes = fps.select("fp", F.explode(_ball(F.col("fp"))).alias("key"))
+    flips = F.array(F.lit(0).cast("long"), *map(_flip, range(64)))
+
+    def around(value: str) -> Column:
+        return F.explode(F.transform(flips, lambda f: F.col(value).bitwiseXOR(f)))
+
     met = (
-        probes.groupBy("key")
+        fps.select("fp", around("fp").alias("key"))
+        .groupBy("key")
         .agg(F.min("fp").alias("a"), F.max("fp").alias("b"), F.count("*").alias("n"))
         .where("n > 1")
         .checkpoint()
     )
     more = (
         met.where("n > 2")
-        .select("a", F.explode(_ball(F.col("key"))).alias("fp"))
+        .select("a", around("key").alias("fp"))
         .distinct()
         .join(fps, "fp")
         .select("a", F.col("fp").alias("b"))
     )
-    return (
-        met.where("n = 2")
+    return met.where("n = 2").select("a", "b").union(more).where(CLOSE)
+
+
+def close_pairs(fps: DataFrame, crowd: int = 64) -> DataFrame:
+    """Links (``a``, ``b``) that connect all distinct ``fp`` at 2 or fewer differing bits.
+
+    There is one table per segment, keyed by the segment's value.  Two differing bits
+    leave at least one of the two segments with at most one of them, so looking up
+    the radius-1 ball of every segment finds all partners; whole distances are then
+    verified.  An entry with more than ``crowd`` fingerprints isn't compared pair by
+    pair: those that belong to it or look it up are indexed again by all segments.
+    """
+    parallel = fps.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    fps = fps.repartition(int(parallel), "fp")
+    members = fps.select(
+        F.explode(F.array(*(_segment(F.col("fp"), s) for s in range(SEGMENTS)))).alias("key"),
+        F.col("fp").alias("b"),
+    )
+    crowded = members.groupBy("key").count().where(F.col("count") > crowd).select("key").checkpoint()
+    table = members.join(crowded, "key", "left_anti").unionByName(
+        crowded.withColumn("b", F.lit(None).cast("long"))
+    )
+    found = (
+        fps.select(F.col("fp").alias("a"), F.explode(_probes(F.col("fp"))).alias("key"))
+        .join(table, "key")
+        .where(f"b is null or ({CLOSE})")
         .select("a", "b")
-        .union(more)
-        .where("a <> b and bit_count(a ^ b) <= 2")
         .distinct()
+        .checkpoint()
     )
+    # A null partner stands for a crowded entry.  Its members look it up themselves.
+    in_crowds = found.where("b is null").select(F.col("a").alias("fp"))
+    return found.where("b is not null").union(_links_in_crowds(in_crowds)).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
