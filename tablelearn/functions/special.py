@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,3 +67,12 @@ def chi2_survival_udf(statistic: pd.Series, dof: pd.Series) -> pd.Series:
     out = [chi2_survival(s, d) if pd.notna(s) and pd.notna(d) else None
            for s, d in zip(statistic.tolist(), dof.tolist())]
     return pd.Series(np.array(out, dtype="float64"))
+
+
+def kolmogorov_survival(scaled: Column, terms: int = 30) -> Column:
+    """Upper tail of the Kolmogorov distribution; 1 below 0.2, where the rest is under 1e-12.
+
+    From 0.2 on, 30 terms of the alternating series reach full double precision.
+    """
+    series = sum((-1) ** (k - 1) * F.exp(-2.0 * k * k * scaled * scaled) for k in range(1, terms + 1))
+    return F.when(scaled < 0.2, 1.0).when(2 * series < _TINY, 0.0).otherwise(2 * series)

@@ -12,6 +12,7 @@
 * ``pair_with_previous`` pairs each row with the previous row of its group.
   Ranges of (group, time) split hot groups, so that one key with a third of all
   rows still spreads over many tasks.
+* ``running_sums`` adds up columns along each group's order, split in the same way.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelearn.session import checkpoint_root
@@ -116,6 +117,42 @@ def positions_by_sort(df: DataFrame, order_cols, index_col: str = "position") ->
     )
 
 
+def place_in_time(df: DataFrame, group: str, time: str) -> tuple[int, Column]:
+    """The row count, and a number that never falls along the order of (group, time)."""
+    seconds = F.col(time).cast("double")
+    n, first, last = df.agg(F.count(F.lit(1)), F.min(seconds), F.max(seconds)).first()
+    # Below 1, so that no row of a group lies beyond the next group's first row.
+    share = (seconds - (first or 0.0)) / ((last or 0.0) - (first or 0.0) + 1.0)
+    return n, F.coalesce(F.col(group).cast("double"), F.lit(-1e300)) + F.coalesce(share, F.lit(0.0))
+
+
+def running_sums(df: DataFrame, group: str, order_cols, sums: dict[str, Column], place: Column,
+                 n: int | None = None, rows_per_bucket: int = 1_000_000) -> DataFrame:
+    """Add, per name in ``sums``, the total of its column over the group's rows up to this one.
+
+    ``place`` is a number that never falls along the order of (group, first of
+    ``order_cols``) and is equal for rows that are equal in both.  Rows fall into ranges
+    of it of about equal size; only one row of totals passes from a range to the next.
+    """
+    d = range_bucket(df.withColumns({"_place": place, **sums}), "_place", rows_per_bucket, n).drop("_place")
+    per_group = d.groupBy("_bucket", group).agg(*[F.sum(c).alias(c) for c in sums])
+    ends = per_group.groupBy("_bucket").agg(F.max(F.struct(F.col(group).alias("g"), *sums)).alias("end"))
+    # One row per range: the windows below are over the table of ranges only.
+    so_far = Window.partitionBy("end.g").orderBy("_bucket").rowsBetween(_UNBOUNDED, 0)
+    carried = ends.select(
+        F.lead("_bucket").over(Window.orderBy("_bucket")).alias("_next"),
+        F.col("end.g").alias("_group"),
+        *[F.sum(f"end.{c}").over(so_far).alias(f"_before_{c}") for c in sums],
+    )
+    up_to_here = Window.partitionBy("_bucket", group).orderBy(*order_cols).rowsBetween(_UNBOUNDED, 0)
+    within = d.withColumns({c: F.sum(c).over(up_to_here) for c in sums})
+    j = within.join(carried, (F.col("_bucket") == F.col("_next")) & F.col(group).eqNullSafe(F.col("_group")), "left")
+    return j.select(
+        *[c for c in df.columns if c not in sums],
+        *[(F.col(c) + F.coalesce(f"_before_{c}", F.lit(0))).alias(c) for c in sums],
+    )
+
+
 def pair_with_previous(df: DataFrame, group: str, time: str, order_cols, carry_cols,
                        rows_per_bucket: int = 1_000_000, seq_col: str = "seq", prev_prefix: str = "prev_") -> DataFrame:
     """Attach the previous row's ``carry_cols`` within each group.
@@ -126,11 +163,7 @@ def pair_with_previous(df: DataFrame, group: str, time: str, order_cols, carry_c
     Returns every row with ``seq`` (1-based position in its group) and ``prev_<col>``
     columns, null on the group's first row.
     """
-    seconds = F.col(time).cast("double")
-    n, first, last = df.agg(F.count(F.lit(1)), F.min(seconds), F.max(seconds)).first()
-    # Below 1, so that no row of a group lies beyond the next group's first row.
-    share = (seconds - (first or 0.0)) / ((last or 0.0) - (first or 0.0) + 1.0)
-    place = F.coalesce(F.col(group).cast("double"), F.lit(-1e300)) + F.coalesce(share, F.lit(0.0))
+    n, place = place_in_time(df, group, time)
     d = range_bucket(df.withColumn("_place", place), "_place", rows_per_bucket, n).drop("_place")
     w = Window.partitionBy("_bucket", group).orderBy(*order_cols)
     d = d.withColumns({"_rn": F.row_number().over(w), "_lag": F.lag(F.struct(*carry_cols)).over(w)})

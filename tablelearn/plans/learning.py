@@ -216,10 +216,13 @@ def logistic_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.transform(test).select("point_id", "label", "prediction")
 
 
+def linear_svm(train: DataFrame) -> LinearSVCModel:
+    return LinearSVC(regParam=0.01, fitIntercept=False, standardization=False, maxIter=100).fit(train)
+
+
 def fit_svm(spark, data_dir):
     train, test = _split(sparse_examples(spark, data_dir), "point_id", 0.6)
-    model = LinearSVC(regParam=0.01, fitIntercept=False, standardization=False, maxIter=100).fit(train)
-    return model, test
+    return linear_svm(train), test
 
 
 def svm_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,6 +247,56 @@ def svm_area_under_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(auc, n_test)], "auc double, n_test bigint")
 
 
+CALIBRATION_SPLIT = [0.6, 0.2, 0.2]
+
+
+def fit_calibrated_svm(examples: DataFrame) -> tuple[LinearSVCModel, IsotonicRegressionModel | None, DataFrame]:
+    """A linear SVM, the monotone fit of labels to margins, and the margins of points it has not seen.
+
+    The fit is None when no point fell to the calibration part.
+    """
+    tagged = examples.withColumn("part", split_column("point_id", CALIBRATION_SPLIT, SPLIT_SEED))
+    svm = linear_svm(tagged.where("part = 0"))
+    unseen = svm.transform(tagged.where("part > 0")).select(
+        "point_id", F.when(F.col("part") == 1, "calibration").otherwise("test").alias("part"), "label",
+        vector_to_array("rawPrediction")[1].alias("margin"),
+    )
+    known = unseen.where("part = 'calibration'").select("label", F.col("margin").alias("feature"), F.lit(1.0).alias("weight"))
+    return svm, None if known.isEmpty() else fit_isotonic(known), unseen
+
+
+def calibrated(curve: IsotonicRegressionModel | None, unseen: DataFrame) -> DataFrame:
+    """Add ``probability``; null when there was nothing to calibrate with."""
+    if curve is None:
+        return unseen.withColumn("probability", F.lit(None).cast("double"))
+    scored = curve.transform(unseen.withColumn("feature", F.col("margin"))).drop("feature")
+    return scored.withColumnRenamed("prediction", "probability")
+
+
+def svm_calibrated_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Margins of a linear SVM as probabilities, for the points that it has not seen."""
+    _, curve, unseen = fit_calibrated_svm(sparse_examples(spark, data_dir))
+    return calibrated(curve, unseen)
+
+
+def svm_calibration_write(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+    """Save and reload both models; report the test part's mean squared error and that of the mean label."""
+    svm, curve, unseen = fit_calibrated_svm(sparse_examples(spark, data_dir))
+    if curve is None:
+        raise ValueError("no valid point fell to the calibration part")
+    rows = calibrated(curve, unseen)
+    usual = rows.where("part = 'calibration'").agg(F.avg("label")).first()[0]
+    error = rows.where("part = 'test'").agg(
+        F.avg((F.col("probability") - F.col("label")) ** 2), F.avg((F.lit(usual) - F.col("label")) ** 2)
+    ).first()
+    svm.write().overwrite().save(f"{out_dir}/svm")
+    curve.write().overwrite().save(f"{out_dir}/curve")
+    again = LinearSVCModel.load(f"{out_dir}/svm"), IsotonicRegressionModel.load(f"{out_dir}/curve")
+    equal = (again[0].coefficients, again[1].boundaries, again[1].predictions) == (
+        svm.coefficients, curve.boundaries, curve.predictions)
+    return {"mse": error[0], "mse_of_mean_label": error[1], "reloaded_equal": equal}
+
+
 def fit_tree(spark, data_dir):
     train, test = _split(sparse_examples(spark, data_dir), "point_id", 0.7)
     model = DecisionTreeClassifier(impurity="gini", maxDepth=5, maxBins=32, seed=FIT_SEED).fit(train)

@@ -1,14 +1,16 @@
 """Jobs over labelled points, weighted points and baskets: numbering, zipping,
-stacking, splitting, exploding, cleaning, ranges and generated stand-ins."""
+stacking, splitting, exploding, cleaning, ranges and generated stand-ins; and
+examples made from order lines."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelearn.functions.checks import is_finite
 from tablelearn.functions.text import clean_item_lists
 from tablelearn.operators.joins import zip_by_position as zip_rows
-from tablelearn.operators.rows import index_by_key
+from tablelearn.operators.rows import index_by_key, positions_by_sort
 from tablelearn.operators.sampling import split_column
 from tablelearn.sources import generate
 from tablelearn.sources.tables import read_table
@@ -189,3 +191,97 @@ y AS (SELECT i AS id, CAST(CASE WHEN {_u_sql("'label:' || i::VARCHAR")} < 0.5 TH
       FROM n, range(n.n) t(i))
 SELECT id, label, [{_logistic_features_sql()}] AS features FROM y
 """
+
+
+# ------------------------------------------------------------ examples from order lines
+
+LINE_MEASURES = ["l_quantity", "l_discount"]
+LINE_CATEGORIES = ["p_brand", "p_type", "o_orderpriority", "c_mktsegment"]
+
+
+def returned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines known to be returned or not, with their part, order and customer where found."""
+    part, orders, customer = (read_table(spark, data_dir, t) for t in ("part", "orders", "customer"))
+    placed = orders.join(customer, F.col("o_custkey") == F.col("c_custkey"), "left").select(
+        "o_orderkey", "o_orderpriority", "c_mktsegment")
+    return (
+        read_table(spark, data_dir, "lineitem").where("l_returnflag is not null")
+        .join(part.select("p_partkey", "p_brand", "p_type"), F.col("l_partkey") == F.col("p_partkey"), "left")
+        .join(placed, F.col("l_orderkey") == F.col("o_orderkey"), "left")
+        .select("l_orderkey", "l_linenumber", "l_returnflag", *[F.col(c).cast("double").alias(c) for c in LINE_MEASURES],
+                *LINE_CATEGORIES)
+    )
+
+
+def order_line_dictionary(lines: DataFrame) -> DataFrame:
+    """Positions of the categories that occur: ``position``, ``place`` of the column, ``column`` and ``value``."""
+    found = F.array(*[F.struct(F.lit(k).alias("place"), F.lit(c).alias("column"), F.col(c).alias("value"))
+                      for k, c in enumerate(LINE_CATEGORIES)])
+    values = lines.select(F.inline(found)).where("value is not null").distinct()
+    numbered = positions_by_sort(values, ["place", "value"])
+    return numbered.withColumn("position", (F.col("position") + len(LINE_MEASURES) + 1).cast("int"))
+
+
+def encode_order_lines(lines: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Sparse labelled examples: scaled measures first, then one position per category."""
+    finite = [F.max(F.when(is_finite(c), F.abs(c))) for c in LINE_MEASURES]
+    cells, coded = [], lines
+    for k, (c, largest) in enumerate(zip(LINE_MEASURES, lines.agg(*finite).first())):
+        scaled = F.when(is_finite(c) & (F.col(c) != 0), F.col(c) / F.lit(largest))
+        cells.append(F.struct(F.lit(k + 1).alias("position"), scaled.alias("value")))
+    for c in LINE_CATEGORIES:
+        codes = dictionary.where(F.col("column") == c).select(F.col("value").alias(c), F.col("position").alias(f"{c}_at"))
+        coded = coded.join(codes, c, "left")
+        cells.append(F.struct(F.col(f"{c}_at").alias("position"), F.when(F.col(f"{c}_at").isNotNull(), 1.0).alias("value")))
+    present = F.filter(F.array(*cells), lambda cell: cell["value"].isNotNull())
+    return coded.select(
+        F.col("l_orderkey").cast("bigint").alias("order_key"),
+        F.col("l_linenumber").cast("int").alias("line_number"),
+        F.when(F.col("l_returnflag") == "R", 1.0).otherwise(0.0).alias("label"),
+        present["position"].alias("indices"),
+        present["value"].alias("values"),
+    )
+
+
+def order_line_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines as sparse examples of which lines are returned."""
+    lines = returned_lines(spark, data_dir)
+    return encode_order_lines(lines, order_line_dictionary(lines))
+
+
+def order_line_training_set_write(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the examples as ``label index:value ...`` lines, and the dictionary of positions."""
+    lines = returned_lines(spark, data_dir)
+    dictionary = order_line_dictionary(lines)
+
+    def cell(c: Column) -> Column:
+        # Plain decimals: a double's own text may have an exponent, which readers of the format reject.
+        number = F.regexp_replace(c["values"].cast("decimal(38,20)").cast("string"), r"\.?0+$", "")
+        return F.concat_ws(":", c["indices"].cast("string"), number)
+
+    cells = F.transform(F.arrays_zip("indices", "values"), cell)
+    text = F.concat_ws(" ", F.col("label").cast("int").cast("string"), cells)
+    encode_order_lines(lines, dictionary).select(text.alias("value")).write.mode("overwrite").text(f"{out_dir}/examples")
+    dictionary.select("position", "column", "value").write.mode("overwrite").parquet(f"{out_dir}/dictionary")
+
+
+ORDER_LINE_TRAINING_SET_SQL = """
+WITH j AS (SELECT l_orderkey, l_linenumber, l_returnflag, CAST(l_quantity AS DOUBLE) AS q, CAST(l_discount AS DOUBLE) AS d,
+                  p_brand, p_type, o_orderpriority, c_mktsegment
+           FROM lineitem LEFT JOIN part ON l_partkey = p_partkey LEFT JOIN orders ON l_orderkey = o_orderkey
+           LEFT JOIN customer ON o_custkey = c_custkey WHERE l_returnflag IS NOT NULL),
+v AS (SELECT 0 AS c, p_brand AS value FROM j UNION SELECT 1, p_type FROM j UNION SELECT 2, o_orderpriority FROM j
+      UNION SELECT 3, c_mktsegment FROM j),
+p AS (SELECT c, value, CAST(row_number() OVER (ORDER BY c, value) + 2 AS INTEGER) AS at FROM v WHERE value IS NOT NULL),
+m AS (SELECT max(abs(q)) FILTER (isfinite(q)) AS q, max(abs(d)) FILTER (isfinite(d)) AS d FROM j),
+e AS (SELECT j.*, CASE WHEN isfinite(j.q) AND j.q <> 0 THEN j.q / m.q END AS x1,
+             CASE WHEN isfinite(j.d) AND j.d <> 0 THEN j.d / m.d END AS x2, b.at AS b, t.at AS t, o.at AS o, s.at AS s
+      FROM j CROSS JOIN m LEFT JOIN p b ON b.c = 0 AND b.value = p_brand LEFT JOIN p t ON t.c = 1 AND t.value = p_type
+      LEFT JOIN p o ON o.c = 2 AND o.value = o_orderpriority LEFT JOIN p s ON s.c = 3 AND s.value = c_mktsegment)
+SELECT CAST(l_orderkey AS BIGINT) AS order_key, CAST(l_linenumber AS INTEGER) AS line_number,
+       CASE WHEN l_returnflag = 'R' THEN 1.0::DOUBLE ELSE 0.0 END AS label,
+       list_filter([CASE WHEN x1 IS NOT NULL THEN 1 END, CASE WHEN x2 IS NOT NULL THEN 2 END, b, t, o, s],
+                   lambda i: i IS NOT NULL) AS indices,
+       list_filter([x1, x2, b * 0 + 1.0::DOUBLE, t * 0 + 1.0, o * 0 + 1.0, s * 0 + 1.0], lambda x: x IS NOT NULL) AS values
+FROM e
+"""

@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.checks import finite_vector, is_finite
+from tablelearn.functions.special import kolmogorov_survival
+from tablelearn.functions.timeparts import utc_month
 from tablelearn.operators import linalg, stats
+from tablelearn.operators.rows import running_sums
 from tablelearn.plans.vectors import VALID_VECTORS_CTE, WIDTH, valid_vectors
 from tablelearn.sources.tables import read_table
 
@@ -298,3 +301,47 @@ def least_squares_many(spark: SparkSession, data_dir: str) -> DataFrame:
     x, rank = linalg.solve_moments(z[:half, :half], z[:half, half:])
     rows = [(i, half + j, float(x[i, j]), rank) for i in range(half) for j in range(half) if n]
     return spark.createDataFrame(rows, "dim int, target int, coefficient double, rank int")
+
+
+def vector_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and dimension, how far the month's values stray from those of all earlier months.
+
+    The two-sample Kolmogorov-Smirnov test.  Equal values are counted first; running
+    counts per month along the sorted values then serve the tests of all months at once.
+    """
+    v = valid_vectors(spark, data_dir).select(utc_month("observed_at").alias("month"), "features")
+    sizes = v.groupBy("month").count().orderBy("month").collect()
+    schema = "month date, dim int, n_month bigint, n_earlier bigint, statistic double, p_value double"
+    if len(sizes) < 2:
+        return spark.createDataFrame([], schema)
+    months = [f"m{i}" for i in range(len(sizes))]
+    counted = v.select("month", F.posexplode("features").alias("dim", "x")).groupBy("dim", "x").agg(
+        *[F.count_if(F.col("month") == r["month"]).alias(m) for m, r in zip(months, sizes)]
+    )
+    # Rises with x within a dimension, whatever the scale of its values.
+    place = F.col("dim") + 0.5 + F.atan("x") / np.pi
+    so_far = running_sums(counted, "dim", ["x"], {m: F.col(m) for m in months}, place)
+    tests, earlier, n_earlier = [], F.col(months[0]), sizes[0]["count"]
+    for m, r in zip(months[1:], sizes[1:]):
+        gap = F.max(F.abs(F.col(m) / r["count"] - earlier / n_earlier))
+        tests.append(F.struct(F.lit(r["month"]).alias("month"), F.lit(r["count"]).cast("bigint").alias("n_month"),
+                              F.lit(n_earlier).cast("bigint").alias("n_earlier"), gap.alias("statistic")))
+        earlier, n_earlier = earlier + F.col(m), n_earlier + r["count"]
+    found = so_far.groupBy("dim").agg(F.array(*tests).alias("tests")).select("dim", F.inline("tests"))
+    scaled = F.col("statistic") * F.sqrt(F.col("n_month") / (F.col("n_month") + F.col("n_earlier")) * F.col("n_earlier"))
+    return found.select("month", "dim", "n_month", "n_earlier", "statistic", kolmogorov_survival(scaled).alias("p_value"))
+
+
+VECTOR_DRIFT_REPORT_SQL = f"""WITH {VALID_VECTORS_CTE},
+l AS (SELECT CAST(date_trunc('month', observed_at) AS DATE) AS month, k - 1 AS dim, features[k] AS x
+      FROM dv CROSS JOIN range(1, 7) t(k)),
+g AS (SELECT m.month, dim, x, count(*) FILTER (l.month = m.month) AS a, count(*) FILTER (l.month < m.month) AS b
+      FROM l JOIN (SELECT DISTINCT month FROM l) m ON l.month <= m.month GROUP BY m.month, dim, x),
+c AS (SELECT month, dim, sum(a) OVER w AS a, sum(b) OVER w AS b, sum(a) OVER p AS n, sum(b) OVER p AS e
+      FROM g WINDOW w AS (PARTITION BY month, dim ORDER BY x), p AS (PARTITION BY month, dim)),
+s AS (SELECT month, dim, n, e, max(abs(a / n - b / e)) AS d FROM c WHERE e > 0 GROUP BY month, dim, n, e),
+t AS (SELECT *, d * sqrt(n * e / (n + e)) AS z FROM s)
+SELECT month, CAST(dim AS INTEGER) AS dim, CAST(n AS BIGINT) AS n_month, CAST(e AS BIGINT) AS n_earlier, d AS statistic,
+       CASE WHEN z < 0.2 THEN 1.0
+            ELSE 2 * list_sum(list_transform(range(1, 40), lambda k: (-1) ** (k - 1) * exp(-2 * k * k * z * z))) END AS p_value
+FROM t"""
