@@ -1,12 +1,15 @@
 """Shards of nearly equal size by sampled splitters.
 
 Records are ordered by a key that places equal texts side by side.  A size-weighted
-sample of the keys gives quantile boundaries, the records are range-partitioned by
-them, and exact sizes per range then tell which ranges hold a shard's border.
+sample of the keys gives quantile boundaries, and the records are range-partitioned by
+them; ranges that turn out overfull are sampled again and subdivided.  Large groups of
+equal texts get a shard with room for them; all other records fill up the shards in order.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,37 +28,67 @@ def _key() -> Column:
     return high.bitwiseOR(low)
 
 
-def _boundaries(rows: DataFrame, total: int, ranges: int, draws_per_range: int) -> np.ndarray:
-    """Keys that cut the records into ranges of about the same number of bytes.
+def _interval(cuts: np.ndarray) -> Callable[..., Column]:
+    """A function that numbers the interval between sorted ``cuts`` that a value lies in."""
+
+    @F.pandas_udf("int")
+    def number(values: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(cuts, values.to_numpy(), "right").astype(np.int32))
+
+    return number
+
 
-    A record is drawn with a probability in proportion to its size, about
-    ``ranges * draws_per_range`` records in all, whatever the table's size.  A boundary
-    moves to the start of its group of equal texts, unless the group spans several.
+def _boundaries(rows: DataFrame, range_bytes: float, large: np.ndarray, draws_per_range: int) -> np.ndarray:
+    """Keys that cut the records into ranges of about ``range_bytes``.
+
+    A record is drawn with a probability in proportion to its size, so about
+    ``draws_per_range`` are drawn for each range.  Only groups named in ``large`` are
+    cut; any other boundary moves to the start of its group.
     """
-    step = total / (ranges * draws_per_range)
+    step = range_bytes / draws_per_range
     chance = F.pmod(F.xxhash64("key", "size"), F.lit(1 << 30)) / float(1 << 30)
-    drawn = rows.where(chance * step < F.col("size")).select("key", "size").toPandas()
-    drawn = drawn.sort_values("key")
+    drawn = rows.where(chance * step < F.col("size")).select("key", "size").toPandas().sort_values("key")
     weight = np.maximum(drawn["size"].to_numpy(float), step).cumsum()
-    marks = np.searchsorted(weight, np.arange(1, ranges) * weight[-1] / ranges)
-    keys = drawn["key"].to_numpy(np.int64)[marks]
-    starts = keys >> LOW_BITS << LOW_BITS
-    single = np.bincount(np.unique(starts, return_inverse=True)[1])
-    alone = single[np.unique(starts, return_inverse=True)[1]] == 1
-    return np.unique(np.where(alone, starts, keys))
+    wanted = np.arange(range_bytes, weight[-1] if len(weight) else 0, range_bytes)
+    keys = drawn["key"].to_numpy(np.int64)[np.searchsorted(weight, wanted)]
+    return np.unique(np.where(np.isin(keys >> LOW_BITS, large), keys, keys >> LOW_BITS << LOW_BITS))
+
+
+def _ranges(rows: DataFrame, range_bytes: float, large: np.ndarray, draws_per_range: int) -> np.ndarray:
+    """Boundaries after all overfull ranges that can be cut have been subdivided."""
+    bounds, part = np.zeros(0, np.int64), rows
+    while True:
+        more = np.union1d(bounds, _boundaries(part, range_bytes, large, draws_per_range))
+        if len(more) == len(bounds):
+            return bounds
+        bounds = more
+        sized = rows.withColumn("range", _interval(bounds)("key"))
+        overfull = sized.groupBy("range").agg(F.sum("size").alias("n")).where(F.col("n") > 2 * range_bytes)
+        part = sized.join(F.broadcast(overfull.select("range")), "range", "left_semi")
+
+
+def _homes(groups: list[tuple[int, int]], room: np.ndarray) -> dict[int, int]:
+    """A shard for each (group, bytes) that still fits into one, largest first; takes up ``room``."""
+    homes = {}
+    for group, size in sorted(groups, key=lambda g: (-g[1], g[0])):
+        shard = int(np.argmax(room))
+        if size <= room[shard]:
+            homes[group] = shard
+            room[shard] -= size
+    return homes
 
 
 def assign_shards(
-    docs: DataFrame, shards: int, ranges_per_shard: int = 8, draws_per_range: int = 50
+    docs: DataFrame, shards: int, ranges_per_shard: int = 8, draws_per_range: int = 50, rows_per_range: int = 1_000_000
 ) -> DataFrame:
     """Put every record into one of ``shards`` shards with nearly equal bytes.
 
     Returns one row per input row: ``doc_id``, ``size`` (UTF-8 bytes of the text plus 8),
     ``text_crc32``, ``shard`` and ``slot``, a gapless position within the shard.  Equal
-    texts share a shard, unless they hold over a hundredth of a shard's bytes: such a
-    group is cut like any other range.  Null texts count as empty, null ids and
-    repeated rows are records like any other, and an empty table gives no rows.
-    Columns other than ``doc_id`` and ``text`` are not read.
+    texts share a shard; only a group for which no shard has room left is cut.  Null
+    texts count as empty, null ids and repeated rows are records like any other, a very
+    long text is one record, and an empty table gives no rows.  Columns other than
+    ``doc_id`` and ``text`` are not read.
     """
     checkpoint_root(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
@@ -69,37 +102,50 @@ def assign_shards(
         )
         .checkpoint()
     )
-    total = rows.agg(F.sum("size")).first()[0]
+    total, n = rows.agg(F.sum("size"), F.count("*")).first()
     if total is None:
         return rows.select(
             "doc_id", "size", "text_crc32", F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot")
         )
-    bounds = _boundaries(rows, total, shards * ranges_per_shard, draws_per_range)
+    range_bytes = total / max(shards * ranges_per_shard, n // rows_per_range)
+    group = F.shiftright("key", LOW_BITS)
+    # At most two such groups per range.
+    sizes = rows.groupBy(group.alias("group")).agg(F.sum("size").alias("n")).where(F.col("n") > range_bytes / 2)
+    groups = [tuple(r) for r in sizes.collect()]
+    large, room = np.array(sorted(g for g, _ in groups), np.int64), np.full(shards, total / shards)
+    homes = _homes(groups, room)
+    bounds = _ranges(rows, range_bytes, large, draws_per_range)
+    shard_of = np.array([homes.get(g, -1) for g in large.tolist()], np.int32)
 
     @F.pandas_udf("int")
-    def range_of(keys: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(bounds, keys.to_numpy(), "right").astype(np.int32))
-
-    ranged = rows.withColumn("range", range_of("key"))
-    bytes_of = {r["range"]: r.n for r in ranged.groupBy("range").agg(F.sum("size").alias("n")).collect()}
-    before = np.cumsum([0, *(bytes_of.get(i, 0) for i in range(len(bounds)))]).tolist()
-    offset = F.element_at(F.array(*map(F.lit, before)), F.col("range") + 1)
+    def home(groups: pd.Series) -> pd.Series:
+        """The group's own shard; -1 for a large group to be cut, -2 for all others."""
+        at = np.searchsorted(large, groups.to_numpy())
+        known = np.append(large, 0)[at] == groups.to_numpy()
+        return pd.Series(np.where(known & (at < len(large)), np.append(shard_of, -2)[at], -2).astype(np.int32))
+
+    ranged = rows.withColumns({"range": _interval(bounds)("key"), "home": home(group)}).withColumn(
+        "filling", F.when(F.col("home") < 0, F.col("size")).otherwise(0)
+    )
+    per_range = ranged.groupBy("range").agg(F.sum("filling").alias("n"))
+    # One row per range: the window is over the table of ranges only.
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_range.select("range", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
 
-    in_order = Window.partitionBy("range").orderBy("key", "doc_id", "size")
-    group = Window.partitionBy("range", F.shiftright("key", LOW_BITS))
-    share = total / shards
+    in_order = Window.partitionBy("range").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    together = Window.partitionBy("range", group)
     placed = (
-        ranged.withColumn(
-            "start", offset + F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-        )
-        .withColumns({"group_start": F.min("start").over(group), "group_size": F.sum("size").over(group)})
+        ranged.join(F.broadcast(offsets), "range")
+        .withColumn("start", F.col("offset") + F.sum("filling").over(in_order) - F.col("filling"))
+        .withColumns({"group_start": F.min("start").over(together), "group_size": F.sum("filling").over(together)})
         .withColumn(
             "middle",
-            F.when(F.col("group_size") <= share / 100, F.col("group_start") + F.col("group_size") / 2)
+            F.when(F.col("home") == -2, F.col("group_start") + F.col("group_size") / 2)
             .otherwise(F.col("start") + F.col("size") / 2),
         )
-        .withColumn("shard", F.least(F.lit(shards - 1), F.floor(F.col("middle") / share)).cast("int"))
-        .drop("start", "group_start", "group_size", "middle")
+        .withColumn("filled", _interval(np.cumsum(room)[:-1])("middle"))
+        .withColumn("shard", F.when(F.col("home") >= 0, F.col("home")).otherwise(F.col("filled")))
+        .select("doc_id", "size", "text_crc32", "key", "range", "shard")
         .checkpoint()
     )
     pieces = placed.groupBy("shard", "range").agg(F.count("*").alias("n"))
