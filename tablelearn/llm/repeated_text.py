@@ -111,11 +111,15 @@ class RunLengthIndex:
         sample = first[np.cumsum(new_context)[cuts] - 1]
         self.sample = np.where(context[cuts] < 0, NO_DOCUMENT, sample)
         self.starts = cuts
-        sizes = np.diff(cuts, append=len(rows))
-        self.run_of = np.repeat(np.arange(len(cuts), dtype=np.int32), sizes)
+        self.ends = np.append(cuts[1:], len(rows))
+        sizes = self.ends - cuts
         by_symbol = np.argsort(symbols[cuts], kind="stable")
         self.step = np.empty(len(cuts), np.int64)
         self.step[by_symbol] = np.cumsum(sizes[by_symbol]) - sizes[by_symbol]
+        self.next_run = self._search(self.step)
+
+    def _search(self, rows: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.starts, rows, "right") - 1
 
     def first_documents(self) -> np.ndarray:
         """Earliest document with the 50 bytes from each position of each piece on.
@@ -126,10 +130,13 @@ class RunLengthIndex:
         found = np.full((len(self.lengths), MOST_WINDOWS), NO_DOCUMENT)
         active = np.arange(len(self.lengths))
         row = active.copy()
-        run = self.run_of[row]
+        run = self._search(row)
         for matched in range(1, int(self.lengths.max()) + 1):
             row = self.step[run] + row - self.starts[run]
-            run = self.run_of[row]
+            # Most rows land in the run that the first row of their own run goes to.
+            run = self.next_run[run]
+            beyond = np.flatnonzero(row >= self.ends[run])
+            run[beyond] = self._search(row[beyond])
             if matched >= MATCH:
                 found[active, self.lengths[active] - matched] = self.sample[run]
                 going_on = self.lengths[active] > matched
@@ -163,9 +170,9 @@ def _repeated_pieces(docs: DataFrame, buckets: int) -> DataFrame:
             ordered, order = ordered[~same], order[~same]
             bucket = (ordered >> np.uint64(32)) % np.uint64(buckets)
             by_bucket = np.argsort(bucket, kind="stable")
-            ends = np.searchsorted(bucket[by_bucket], np.arange(buckets + 1))
-            for b in range(buckets):
-                part = by_bucket[ends[b] : ends[b + 1]]
+            # Only buckets that hold hashes: the rows never outnumber the hashes.
+            filled, begins = np.unique(bucket[by_bucket], return_index=True)
+            for b, part in zip(filled.tolist(), np.split(by_bucket, begins[1:])):
                 low = ordered[part].astype(np.uint32)
                 rows.append({"batch": name, "bucket": b, "hashes": low.tobytes(), "places": order[part].tobytes()})
             yield pa.RecordBatch.from_pylist(rows, packed)
