@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.functions.keyed_random import uniform
 from tablelearn.functions.special import chi2_survival, chi2_survival_udf
+from tablelearn.operators.rows import running_sums
 
 SUMMARY_SCHEMA = ["max", "min", "mean", "variance", "l1", "l2", "nonzeros", "n"]
 
@@ -144,13 +145,26 @@ def correlation_from_covariance(cov: np.ndarray | None) -> np.ndarray | None:
     return corr
 
 
-def spearman_matrix(df: DataFrame, vector: str) -> np.ndarray:
-    """Spearman correlation via Spark's distributed rank correlation (ties averaged)."""
-    from pyspark.ml.functions import array_to_vector
-    from pyspark.ml.stat import Correlation
+def average_ranks(df: DataFrame, key: str, vector: str) -> DataFrame:
+    """``key`` and ``ranks``: each element's 1-based rank in its dimension, ties averaged.
 
-    vec = df.select(array_to_vector(vector).alias("_v"))
-    return Correlation.corr(vec, "_v", "spearman").collect()[0][0].toArray()
+    Distinct values are ranked with their counts and joined back, so rows that share a
+    value are never gathered.  ``key`` must be unique.
+    """
+    cells = df.select(key, F.posexplode(vector).alias("dim", "x"))
+    counted = cells.groupBy("dim", "x").agg(F.count("*").alias("n"))
+    place = F.col("dim") + 0.5 + F.atan("x") / math.pi
+    ranked = running_sums(counted, "dim", ["x"], {"upto": F.col("n")}, place).select(
+        "dim", "x", (F.col("upto") - (F.col("n") - 1) / 2).alias("rank"))
+    in_order = F.array_sort(F.collect_list(F.struct("dim", "rank")))
+    return cells.join(ranked, ["dim", "x"]).groupBy(key).agg(in_order["rank"].alias("ranks"))
+
+
+def spearman_matrix(df: DataFrame, key: str, vector: str, d: int) -> np.ndarray | None:
+    """Spearman correlation: the Pearson correlation of average ranks, whose mean is known."""
+    mean = np.full(d, (df.count() + 1) / 2)
+    _, _, products = collect_moments(average_ranks(df, key, vector), "ranks", d, center=mean)
+    return correlation_from_covariance(products)
 
 
 def without_constants(df: DataFrame, vector: str, corr: np.ndarray | None, d: int) -> np.ndarray | None:

@@ -89,7 +89,7 @@ def corr_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
     v = valid_vectors(spark, data_dir)
     if v.limit(2).count() < 2:
         return stats.matrix_cells(spark, None, WIDTH, "corr")
-    m = stats.without_constants(v, "features", stats.spearman_matrix(v, "features"), WIDTH)
+    m = stats.without_constants(v, "features", stats.spearman_matrix(v, "vec_id", "features", WIDTH), WIDTH)
     return stats.matrix_cells(spark, m, WIDTH, "corr")
 
 

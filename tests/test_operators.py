@@ -200,8 +200,8 @@ def test_column_summary_known_values(spark):
 
 
 def test_spearman_known_row(spark):
-    df = spark.createDataFrame([(r,) for r in [[float(x) for x in row] for row in STAT_ROWS]], "f array<double>")
-    m = stats.spearman_matrix(df, "f")
+    df = spark.createDataFrame([(i, [float(x) for x in row]) for i, row in enumerate(STAT_ROWS)], "i int, f array<double>")
+    m = stats.spearman_matrix(df, "i", "f", len(STAT_ROWS[0]))
     assert np.allclose(m[0], [1, 0.632456, -0.5, 0.5, 0.632456], atol=1e-6)
 
 
