@@ -107,6 +107,16 @@ def _links_in_crowds(fps: DataFrame) -> DataFrame:
     return met.where("n = 2").select("a", "b").union(more).where(CLOSE)
 
 
+def _looked_up(fps: DataFrame, table: DataFrame) -> DataFrame:
+    """Every fingerprint ``a`` with each ``b`` that ``table`` has under one of its probes.
+
+    Spark takes the exploded probes for as many rows as there are fingerprints, so
+    without the hint it would gather them on the driver to broadcast them.
+    """
+    probes = fps.select(F.col("fp").alias("a"), F.explode(_probes(F.col("fp"))).alias("key"))
+    return probes.hint("merge").join(table, "key").select("a", "b")
+
+
 def close_pairs(fps: DataFrame, crowd: int = 64) -> DataFrame:
     """Links (``a``, ``b``) that connect all distinct ``fp`` at 2 or fewer differing bits.
 
@@ -126,14 +136,7 @@ def close_pairs(fps: DataFrame, crowd: int = 64) -> DataFrame:
     table = members.join(crowded, "key", "left_anti").unionByName(
         crowded.withColumn("b", F.lit(None).cast("long"))
     )
-    found = (
-        fps.select(F.col("fp").alias("a"), F.explode(_probes(F.col("fp"))).alias("key"))
-        .join(table, "key")
-        .where(f"b is null or ({CLOSE})")
-        .select("a", "b")
-        .distinct()
-        .checkpoint()
-    )
+    found = _looked_up(fps, table).where(f"b is null or ({CLOSE})").distinct().checkpoint()
     # A null partner stands for a crowded entry.  Its members look it up themselves.
     in_crowds = found.where("b is null").select(F.col("a").alias("fp"))
     return found.where("b is not null").union(_links_in_crowds(in_crowds)).distinct()
