@@ -101,6 +101,7 @@ def _links_in_crowds(fps: DataFrame) -> DataFrame:
         met.where("n > 2")
         .select("a", around("key").alias("fp"))
         .distinct()
+        .hint("merge")  # as for the probes, these rows are far more than Spark expects
         .join(fps, "fp")
         .select("a", F.col("fp").alias("b"))
     )
