@@ -141,6 +141,21 @@ def test_best_of_many_starts_finds_the_clusters(spark):
     assert kmeans_by_size(spark.createDataFrame([], "v array<double>"), "v", [2], 2) == {}
 
 
+def test_more_fits_take_no_more_passes(spark):
+    sc = spark.sparkContext
+    points = spark.createDataFrame([([float(i % 3 * 10), i / 90],) for i in range(90)], "v array<double>")
+
+    def jobs(starts):
+        sc.setJobGroup(f"fits-{starts}", "")
+        try:
+            kmeans_by_size(points, "v", [2, 3], starts, iterations=3, tolerance=-1.0)
+        finally:
+            sc.setLocalProperty("spark.jobGroup.id", None)
+        return len(sc.statusTracker().getJobIdsForGroup(f"fits-{starts}"))
+
+    assert 0 < jobs(8) <= jobs(1)
+
+
 def test_cluster_cost_never_rises_with_the_number_of_clusters(spark, sf0001):
     costs = [r.cost for r in learning.kmeans_cost_by_k(spark, sf0001).orderBy("k").collect()]
     assert len(costs) == 7 and costs == sorted(costs, reverse=True)
