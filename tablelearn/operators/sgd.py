@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.functions.keyed_random import uniform
+from tablelearn.operators.learning import one_task_per_core
 
 LOGISTIC = "logistic"
 HINGE = "hinge"
@@ -32,11 +33,13 @@ DIRECT_PARTIALS = 1024
 def _gradient_pass(batch: DataFrame, indices: str, values: str, label: str, w: np.ndarray, loss: str):
     """Summed gradient and row count of one pass over ``batch``.
 
-    Each partition emits one partial gradient.  Up to 1,024 partitions the
-    partials are summed on the driver (width + 1 numbers each, no shuffle
-    stage); beyond that Spark sums them by coordinate first.
+    Each task emits one partial gradient, and there is one task per core however
+    many partitions the table has.  Up to 1,024 partials are summed on the driver
+    (width + 1 numbers each, no shuffle stage); beyond that Spark sums them by
+    coordinate first.
     """
     width = len(w)
+    batch = one_task_per_core(batch)
     direct = batch.rdd.getNumPartitions() <= DIRECT_PARTIALS
 
     def partial(frames):

@@ -5,6 +5,7 @@ import os
 import tempfile
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tablelearn.functions import vectors as V
@@ -114,6 +115,22 @@ def test_sgd_shuffle_and_direct_sums_agree(spark, monkeypatch):
     assert np.allclose(direct, shuffled, atol=1e-12)
 
 
+@pytest.mark.parametrize("loss", [LOGISTIC])
+def test_gradient_passes_have_one_task_per_core(spark, loss):
+    sc = spark.sparkContext
+    df = spark.range(400).selectExpr(
+        "id as k", "array(cast(id % 5 as int)) as idx", "array(1.0D) as v", "cast(id % 2 as double) as y").repartition(50)
+    sc.setJobGroup(f"passes-{loss}", "")
+    try:
+        sgd_fit(df, "k", "idx", "v", "y", 5, loss, iterations=8)
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    tracker = sc.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(f"passes-{loss}") for s in tracker.getJobInfo(j).stageIds]
+    # The first pass also stores the table, with a task per partition.
+    assert 0 < np.median([s.numTasks for s in stages if s]) <= sc.defaultParallelism
+
+
 def test_integer_range_steps(spark):
     import pytest
 
