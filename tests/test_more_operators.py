@@ -115,7 +115,7 @@ def test_sgd_shuffle_and_direct_sums_agree(spark, monkeypatch):
     assert np.allclose(direct, shuffled, atol=1e-12)
 
 
-@pytest.mark.parametrize("loss", [LOGISTIC])
+@pytest.mark.parametrize("loss", [LOGISTIC, HINGE])
 def test_gradient_passes_have_one_task_per_core(spark, loss):
     sc = spark.sparkContext
     df = spark.range(400).selectExpr(
