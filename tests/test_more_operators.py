@@ -159,3 +159,10 @@ def test_column_products_do_not_depend_on_chunks(spark):
             # So few cells are all in the sample.
             assert math.isclose(r["exact"], want[r["c_a"], r["c_b"]], abs_tol=1e-12)
             assert math.isclose(r["sampled"], r["exact"], abs_tol=1e-12)
+
+
+def test_column_products_shuffle_cells_only(spark):
+    cells = spark.range(60).selectExpr("id % 6 as r", "id div 6 as c", "1.0D as x")
+    plan = similarity.column_products(cells, "r", "c", ["x"])._jdf.queryExecution().optimizedPlan().toString()
+    # Products of cells would come from a join and be shuffled to be summed.
+    assert "Join" not in plan and "Aggregate" not in plan
