@@ -38,6 +38,7 @@ from tablelearn.operators.sampling import split_column
 from tablelearn.operators.linalg import ridge_from_moments, squared_error
 from tablelearn.operators.stats import collect_moments, independence_tests
 from tablelearn.operators.sgd import HINGE, LOGISTIC, sgd_fit, sparse_margin
+from tablelearn.operators.topics import topic_mixtures
 from tablelearn.plans.ratings import catalogue, merge_current, normalised_genre, ratings
 from tablelearn.plans.statistics import valid_embeddings
 from tablelearn.plans.vectors import WIDTH, valid_vectors
@@ -638,13 +639,12 @@ def documents_lda_topics(spark: SparkSession, data_dir: str, vocabulary: int = D
         "doc_id", tokens("text").alias("terms"))
     df = docs.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
     vocab = [r["term"] for r in df.orderBy(F.desc("count"), "term").limit(vocabulary).collect()]
-    in_vocabulary = F.array(*[F.lit(t) for t in vocab]) if vocab else F.array().cast("array<string>")
-    kept = docs.where(F.size(F.array_intersect("terms", in_vocabulary)) > 0)
+    if not vocab:
+        return spark.createDataFrame([], "doc_id bigint, mixture array<double>")
     cv = CountVectorizerModel.from_vocabulary(vocab, inputCol="terms", outputCol="features")
-    vectors = cv.transform(kept).select("doc_id", "features").persist()
-    model = fit_lda(vectors)
-    vectors.unpersist()
-    return model.transform(vectors).select("doc_id", vector_to_array("topicDistribution").alias("mixture"))
+    counted = cv.transform(docs).select("doc_id", F.unwrap_udt("features").alias("features")).where(
+        F.size("features.indices") > 0)
+    return topic_mixtures(spread(counted), "doc_id", "features.indices", "features.values", len(vocab), LDA_TOPICS, seed=FIT_SEED)
 
 
 # ------------------------------------------------------------ multinomial logistic regression

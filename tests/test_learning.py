@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from tablelearn.operators.learning import LinearWeights, gradient_descent_least_squares
+from tablelearn.operators.topics import topic_mixtures
 from tablelearn.plans.learning import assign_nearest, fit_isotonic, fit_kmeans, pooled
 
 
@@ -102,3 +103,23 @@ def test_distributed_naive_bayes_matches_spark_ml(spark):
     model = NaiveBayes(smoothing=1.0).fit(vec.where("doc_id % 3 <> 0"))
     want = {r["doc_id"]: int(r["prediction"]) for r in model.transform(vec.where("doc_id % 3 = 0")).collect()}
     assert got == want
+
+
+def test_topic_mixtures_tell_vocabularies_apart(spark):
+    draw = np.random.default_rng(4)
+    counts = draw.integers(0, 4, (40, 12)) * (np.arange(12) // 4 == np.arange(40)[:, None] % 3) + (draw.random((40, 12)) < 0.1)
+    counts[:, 0] += counts.sum(axis=1) == 0
+    rows = [(d, np.flatnonzero(c).tolist(), c[c > 0].astype(float).tolist()) for d, c in enumerate(counts)]
+    docs = spark.createDataFrame(rows, "d long, t array<int>, n array<double>")
+    spark.sparkContext.setJobGroup("topics", "")
+    try:
+        fits = [{r.d: r.mixture for r in topic_mixtures(docs.repartition(p), "d", "t", "n", 12, iterations=12, lean=1.5, smooth=1.5).collect()}
+                for p in (3, 1)]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # A pass per step, and a few more to store leanings.
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("topics")) < 2 * 30
+    got, again = (np.array([f[d] for d in range(40)]) for f in fits)
+    assert np.allclose(got, again, atol=1e-9) and np.allclose(got.sum(axis=1), 1) and (got >= 0).all()
+    kinds = got.argmax(axis=1)
+    assert all(np.bincount(kinds[k::3]).max() >= 11 for k in range(3))
