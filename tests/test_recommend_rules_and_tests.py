@@ -36,6 +36,17 @@ def test_best_unseen_items_equal_a_full_ranking(spark, block, k):
     assert {(r.user, r.position): (r.item, r.score) for r in got} == want
 
 
+def test_best_unseen_items_copy_factors_to_few_blocks(spark):
+    users, items = (spark.range(n).selectExpr("cast(id as int) as id", "array(cast(id % 97 as float), 1F) as features") for n in (30_000, 9_000))
+    plan = top_unseen(users, items, spark.createDataFrame([(0, 96)], "user int, item int"), 3)
+    dealt = plan._jdf.queryExecution().optimizedPlan().toString()
+    # Items lie in one block, so users aren't copied.
+    assert "sequence(0, 4" not in dealt and "[0,1,2,3,4]" not in dealt
+    got = {(r.user, r.position): (r.item, r.score) for r in plan.where("user in (0, 96)").collect()}
+    assert got == {(0, 1): (0, 1.0), (0, 2): (1, 1.0), (0, 3): (2, 1.0),
+                   (96, 1): (96, 96.0 * 96 + 1), (96, 2): (193, 96.0 * 96 + 1), (96, 3): (290, 96.0 * 96 + 1)}
+
+
 def test_factorisation_keeps_wide_ids_and_reloads(spark, tmp_path):
     draw = np.random.default_rng(2)
     rows = [(WIDE + u, -WIDE + i, float(1 + (u * i) % 5)) for u in range(20) for i in range(15) if draw.random() < 0.6]
