@@ -13,6 +13,8 @@
   Ranges of (group, time) split hot groups, so that one key with a third of all
   rows still spreads over many tasks.
 * ``running_sums`` adds up columns along each group's order, split in the same way.
+* ``known_before`` gives each row what its group's other rows had told by then.  It
+  moves every row once, whatever the size of its group.
 """
 
 from __future__ import annotations
@@ -153,6 +155,72 @@ def running_sums(df: DataFrame, group: str, order_cols, sums: dict[str, Column],
     )
 
 
+def known_before(df: DataFrame, table: DataFrame, group: str, asked: str, arrived: str, value: str, prefix: str,
+                 copies: bool = False, rows_per_bucket: int = 1_000_000) -> DataFrame:
+    """Add count and mean of ``value`` over the group's other rows that had ``arrived`` before this row was ``asked``.
+
+    ``table`` holds the rows of ``df`` without columns added since; it is scanned for ranges
+    of (group, time), so that ``df`` itself is worked out only once.  Copies in ``table``
+    count once; say so with ``copies`` if ``df`` has some too.  A row is asked and arrives in the same
+    range unless a border lies between, so only rows at borders are sent twice.
+    """
+    asked_s, arrived_s = (F.col(c).cast("double") for c in (asked, arrived))
+    n, first, last = table.agg(
+        F.count(F.lit(1)), F.least(F.min(asked_s), F.min(arrived_s)), F.greatest(F.max(asked_s), F.max(arrived_s))).first()
+    first, length = first or 0.0, (last or 0.0) - (first or 0.0)
+    start = F.coalesce(F.col(group).cast("double"), F.lit(-1e300))
+
+    def place(seconds: Column) -> Column:
+        # Below 1, so that no row of a group lies beyond the next group's first row.
+        return start + F.coalesce((seconds - first) / (length + 1.0), F.lit(0.0))
+
+    buckets = min(MAX_BUCKETS, max(1, math.ceil(n / rows_per_bucket)))
+    cuts = [] if buckets == 1 else sorted(set(table.select(place(asked_s).alias("p")).approxQuantile(
+        "p", [i / buckets for i in range(1, buckets)], 1.0 / (4 * buckets))))
+
+    def ranged(rows: DataFrame, places: dict[str, Column]) -> DataFrame:
+        if not cuts:
+            return rows.withColumns({c: F.lit(0) for c in places})
+        inputs = [f"{c}_place" for c in places]
+        placed = rows.withColumns(dict(zip(inputs, places.values())))
+        found = Bucketizer(splitsArray=[[-math.inf, *cuts, math.inf]] * len(inputs), inputCols=inputs, outputCols=[*places])
+        # Whole numbers, as Spark doesn't take rows to lie together by a floating-point column.
+        return found.transform(placed).drop(*inputs).withColumns({c: F.col(c).cast("int") for c in places})
+
+    both = {"_asked": place(asked_s), "_arrived": place(F.coalesce(arrived_s, asked_s))}
+    counted = {"_n": F.lit(1).cast("bigint"), "_sum": F.col(value)}
+    moved = ranged(df, both).withColumn("_bucket", F.explode(F.array_distinct(F.array(*both)))).repartition("_bucket", group)
+    moved = moved.distinct() if copies else moved
+    question = F.struct(F.col(asked).alias("at"), F.lit(0).alias("arrival"))
+    arrival = F.struct(F.col(arrived).alias("at"), F.lit(1).alias("arrival"))
+    events = moved.withColumn("_event", F.explode(F.array_compact(F.array(
+        F.when(F.col("_asked") == F.col("_bucket"), question),
+        F.when((F.col("_arrived") == F.col("_bucket")) & F.col(arrived).isNotNull(), arrival)))))
+    # At equal times the question comes before the arrival, so equal isn't earlier.
+    so_far = Window.partitionBy("_bucket", group).orderBy("_event").rowsBetween(_UNBOUNDED, 0)
+    is_arrival = F.col("_event.arrival") == 1
+    found = events.withColumns({c: F.coalesce(F.sum(F.when(is_arrival, x)).over(so_far), F.lit(0)) for c, x in counted.items()})
+    found = found.where(~is_arrival)
+    if cuts:
+        # Only groups with a border inside have anything to carry on: one row per range and such group.
+        ends = {"_from": start, "_to": place(F.lit(last))}
+        cut = ranged(table.distinct(), both | ends).where(F.col("_from") < F.col("_to"))
+        parts = cut.select(group, F.explode(F.array(
+            F.struct(F.col("_asked").alias("b"), F.lit(0).cast("bigint").alias("_n"), F.lit(0.0).alias("_sum")),
+            F.struct(F.col("_arrived").alias("b"), F.col(arrived).isNotNull().cast("bigint").alias("_n"),
+                     F.when(F.col(arrived).isNotNull(), F.col(value)).otherwise(0.0).alias("_sum")))).alias("e"))
+        earlier = Window.partitionBy("_group").orderBy("_bucket").rowsBetween(_UNBOUNDED, -1)
+        carried = parts.groupBy(F.col(group).alias("_group"), F.col("e.b").alias("_bucket")).agg(
+            *[F.sum(f"e.{c}").alias(c) for c in counted]
+        ).select("_group", F.col("_bucket").alias("_range"), *[F.sum(c).over(earlier).alias(f"_before{c}") for c in counted])
+        found = found.join(F.broadcast(carried), (F.col("_bucket") == F.col("_range")) & F.col(group).eqNullSafe(F.col("_group")), "left")
+        found = found.withColumns({c: F.col(c) + F.coalesce(f"_before{c}", F.lit(0)) for c in counted})
+    itself = F.coalesce(F.col(arrived) < F.col(asked), F.lit(False))
+    others = F.col("_n") - itself.cast("bigint")
+    total = F.col("_sum") - F.when(itself, F.col(value)).otherwise(0.0)
+    return found.select(*df.columns, others.alias(f"{prefix}_n"), F.when(others > 0, total / others).alias(f"{prefix}_mean"))
+
+
 def pair_with_previous(df: DataFrame, group: str, time: str, order_cols, carry_cols,
                        rows_per_bucket: int = 1_000_000, seq_col: str = "seq", prev_prefix: str = "prev_") -> DataFrame:
     """Attach the previous row's ``carry_cols`` within each group.

@@ -18,7 +18,7 @@ from tablelearn.operators.intervals import present_by_month
 from tablelearn.operators.keyed import (
     SPREAD, cogroup, combine_by_key, group_values, latest_per_key, reduce_by_key, two_level_aggregate,
 )
-from tablelearn.operators.rows import pair_with_previous, place_in_time, positions_by_sort, running_sums, top_k
+from tablelearn.operators.rows import known_before, pair_with_previous, positions_by_sort, top_k
 from tablelearn.operators.sampling import bernoulli_sample, stored_row_key, take_from_files
 from tablelearn.operators.similarity import column_products, scaled_cells
 from tablelearn.operators.stats import Z_99
@@ -561,34 +561,14 @@ FROM p LEFT JOIN m ON m.user_id = p.user_id AND m.month = p.month GROUP BY p.mon
 """
 
 
-def _known_before(rows: DataFrame, key: str, prefix: str) -> DataFrame:
-    """Add count and mean of the key's other ratings that had arrived when the row was rated."""
-    asked = rows.withColumns({"_at": F.col("rated_at"), "_arrival": F.lit(0)})
-    arrived = rows.where("loaded_at is not null").select(
-        *[F.col(c) if c in (key, "rating") else F.lit(None).cast(t).alias(c) for c, t in rows.dtypes],
-        F.col("loaded_at").alias("_at"),
-        F.lit(1).alias("_arrival"),
-    )
-    both = asked.unionByName(arrived)
-    n, place = place_in_time(both, key, "_at")
-    sums = {"_n": F.col("_arrival").cast("bigint"), "_sum": F.col("_arrival") * F.col("rating")}
-    # At equal times the question comes before the arrival, so equal isn't earlier.
-    known = running_sums(both, key, ["_at", "_arrival"], sums, place, n).where("_arrival = 0")
-    itself = F.coalesce(F.col("loaded_at") < F.col("rated_at"), F.lit(False))
-    others = F.col("_n") - itself.cast("bigint")
-    total = F.col("_sum") - F.when(itself, F.col("rating")).otherwise(0.0)
-    return known.select(
-        *rows.columns, others.alias(f"{prefix}_n"), F.when(others > 0, total / others).alias(f"{prefix}_mean")
-    )
-
-
 def rating_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct valid rating with what was known about its user and item when it was given.
 
     A rating is known from its arrival on, so late rows don't leak into earlier examples.
     """
-    rows = valid_ratings(spark, data_dir).distinct()
-    return _known_before(_known_before(rows, "user_id", "user"), "item_id", "item")
+    rows, known = valid_ratings(spark, data_dir), ("rated_at", "loaded_at", "rating")
+    by_user = known_before(rows, rows, "user_id", *known, "user", copies=True)
+    return known_before(by_user, rows, "item_id", *known, "item")
 
 
 RATING_HISTORY_FEATURES_SQL = """

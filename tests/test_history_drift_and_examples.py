@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablelearn.functions.special import kolmogorov_survival
-from tablelearn.operators.rows import place_in_time, running_sums
-from tablelearn.plans import learning, points
+from tablelearn.operators.rows import known_before, place_in_time, running_sums
+from tablelearn.plans import learning, points, ratings
 from tablelearn.sources.text_lines import parse_libsvm
 from tests.compare import data_root
 
@@ -27,6 +27,25 @@ def test_running_sums_carry_over_ranges(spark, rows_per_bucket):
     assert {(r.g, r.t): r.total for r in got.collect()} == want
 
 
+@pytest.mark.parametrize("rows_per_bucket", [7, 60, 10_000])
+def test_known_before_counts_split_groups_in_full(spark, rows_per_bucket):
+    draw = random.Random(5)
+    rows = [(draw.choice([-3, 1, 2, 2, 2, 2, 3]), t := draw.randint(0, 90), draw.choice([None, t - 2, t, t + 1, t + 40]),
+             float(draw.randint(1, 5))) for _ in range(300)]
+    df = spark.createDataFrame(rows + rows[:50], "g long, asked long, arrived long, x double")
+    got = known_before(df, df, "g", "asked", "arrived", "x", "known", copies=True, rows_per_bucket=rows_per_bucket)
+    once = set(rows)
+    for r in (found := got.collect()):
+        told = [o[3] for o in once if o[0] == r.g and o[2] is not None and o[2] < r.asked and o != tuple(r)[:4]]
+        assert (r.known_n, r.known_mean) == (len(told), pytest.approx(sum(told) / len(told)) if told else None)
+    assert sorted(map(repr, (tuple(r)[:4] for r in found))) == sorted(map(repr, once))
+
+
+def test_rating_histories_move_each_rating_once_for_users_and_once_for_items(spark):
+    plan = ratings.rating_history_features(spark, SMALL)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_kolmogorov_tail(spark):
     values = spark.createDataFrame([(0.0,), (0.19,), (0.2,), (1.0,), (1.36,), (30.0,)], "z double")
     got = [r[0] for r in values.select(kolmogorov_survival(F.col("z"))).collect()]
