@@ -3,6 +3,7 @@
 import itertools
 import math
 import os
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -65,6 +66,17 @@ def test_factorisation_keeps_wide_ids_and_reloads(spark, tmp_path):
         assert best[u] == {n + 1: (i, -s) for n, (s, i) in enumerate(free)}
 
 
+def test_pairs_are_scored_by_their_own_ids_as_the_model_scores_numbers(spark):
+    rows = [(WIDE + u, -WIDE + i, float(1 + (u * i) % 5)) for u in range(12) for i in range(9) if (u + i) % 3]
+    pairs = spark.createDataFrame(rows, "u long, i long, r double")
+    model = Factorisation.fit(pairs, "u", "i", "r", rank=3, iterations=3)
+    scored = model.transform(pairs)
+    # Numbering the pairs first and then looking factors up by number would move them twice as often.
+    assert not re.search(r"\b_user#", scored._jdf.queryExecution().optimizedPlan().toString().split("Join")[1])
+    numbered = model.model.transform(pairs.join(model.users, "u").join(model.items, "i"))
+    assert {(r.u, r.i, r.r, r.prediction) for r in scored.collect()} == {(r.u, r.i, r.r, r.prediction) for r in numbered.collect()}
+
+
 def plain_rules(baskets, support, confidence):
     n, freq = len(baskets), Counter()
     for b in baskets:
