@@ -759,6 +759,13 @@ def _mismatches(a: DataFrame, b: DataFrame, key: list[str], col: str = "predicti
     return r["n"], r["m"]
 
 
+def _rescored(model, again, rows: DataFrame) -> tuple[int, int]:
+    """The number of rows, and of those that ``again`` scores otherwise than ``model``; both score a row by itself."""
+    once = model.transform(rows).select(*rows.columns, F.col("prediction").alias("_first"))
+    differs = ~F.col("_first").eqNullSafe(F.col("prediction"))
+    return tuple(again.transform(once).agg(F.count(F.lit(1)), F.count(F.when(differs, 1))).first())
+
+
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save each of eight model types, reload it and count rows scored differently."""
     root = new_work_dir(spark, "models")
@@ -767,7 +774,7 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     model, pts = fit_linear(spark, data_dir)
     model.save(spark, f"{root}/linear")
     again = LinearWeights.load(spark, f"{root}/linear")
-    results.append(("linear", *_mismatches(model.transform(pts), again.transform(pts), ["point_id"])))
+    results.append(("linear", *_rescored(model, again, pts)))
 
     sparse = sparse_examples(spark, data_dir).persist()
     for name, fitted, loader in [
@@ -776,28 +783,22 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
         ("tree", fit_tree(spark, data_dir)[0], DecisionTreeClassificationModel),
     ]:
         fitted.write().overwrite().save(f"{root}/{name}")
-        results.append((name, *_mismatches(fitted.transform(sparse), loader.load(f"{root}/{name}").transform(sparse),
-                                           ["point_id"])))
+        results.append((name, *_rescored(fitted, loader.load(f"{root}/{name}"), sparse)))
 
     iso_pts = weighted_points(spark, data_dir)
     iso = fit_isotonic(iso_pts)
     iso.write().overwrite().save(f"{root}/isotonic")
-    results.append(("isotonic", *_mismatches(iso.transform(iso_pts),
-                                             IsotonicRegressionModel.load(f"{root}/isotonic").transform(iso_pts),
-                                             ["point_id"])))
+    results.append(("isotonic", *_rescored(iso, IsotonicRegressionModel.load(f"{root}/isotonic"), iso_pts)))
 
     nb, _, _ = fit_naive_bayes(spark, data_dir)
     nb_docs = term_documents(spark, data_dir).select("doc_id", dense_vectors("counts").alias("features"))
     nb.write().overwrite().save(f"{root}/naive_bayes")
-    results.append(("naive_bayes", *_mismatches(nb.transform(nb_docs),
-                                                NaiveBayesModel.load(f"{root}/naive_bayes").transform(nb_docs),
-                                                ["doc_id"])))
+    results.append(("naive_bayes", *_rescored(nb, NaiveBayesModel.load(f"{root}/naive_bayes"), nb_docs)))
 
     vv = valid_vectors(spark, data_dir).select("vec_id", dense_vectors("features").alias("features"))
     km = KMeans(k=4, maxIter=100, tol=1e-9, seed=FIT_SEED).fit(vv)
     km.write().overwrite().save(f"{root}/kmeans")
-    results.append(("kmeans", *_mismatches(km.transform(vv), KMeansModel.load(f"{root}/kmeans").transform(vv),
-                                           ["vec_id"])))
+    results.append(("kmeans", *_rescored(km, KMeansModel.load(f"{root}/kmeans"), vv)))
 
     pairs = current_pairs(spark, data_dir).persist()
     als = Factorisation.fit(pairs, "user_id", "item_id", "rating")

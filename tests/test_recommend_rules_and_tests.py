@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablelearn.operators.factorisation import Factorisation, top_unseen
-from tablelearn.operators.learning import kmeans_by_size
+from tablelearn.operators.learning import LinearWeights, kmeans_by_size
 from tablelearn.operators.linalg import solve_moments
 from tablelearn.operators.matrix import random_cells
 from tablelearn.operators.mining import association_rules, frequent_itemsets, frequent_sequences
@@ -77,6 +77,12 @@ def test_pairs_are_scored_by_their_own_ids_as_the_model_scores_numbers(spark):
     assert {(r.u, r.i, r.r, r.prediction) for r in scored.collect()} == {(r.u, r.i, r.r, r.prediction) for r in numbered.collect()}
 
 
+def test_models_are_compared_in_one_pass_over_the_rows(spark):
+    rows = spark.createDataFrame([(1, [1.0]), (2, [0.0]), (3, None)], "point_id long, features array<double>")
+    assert learning._rescored(LinearWeights([2.0]), LinearWeights([2.0]), rows) == (3, 0)
+    assert learning._rescored(LinearWeights([2.0]), LinearWeights([3.0]), rows) == (3, 1)
+
+
 def plain_rules(baskets, support, confidence):
     n, freq = len(baskets), Counter()
     for b in baskets:
