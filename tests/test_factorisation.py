@@ -59,3 +59,9 @@ def test_ratings_that_are_no_numbers_are_refused(spark, value):
 def test_no_pairs_give_no_scores(spark):
     pairs = spark.createDataFrame([], "u long, i long, r double")
     assert learning.als_predictions(pairs, pairs, "u", "i", "r").count() == 0
+
+
+def test_training_pairs_are_scored_without_joining_them_to_factors(spark):
+    pairs = spark.range(90).selectExpr("id % 10 as u", "id div 10 as i", "cast(id % 5 as double) as r")
+    scored = learning.als_predictions(pairs, pairs, "u", "i", "r")
+    assert "Join" not in scored._jdf.queryExecution().optimizedPlan().toString() and scored.count() == 90
